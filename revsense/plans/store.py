@@ -1,14 +1,15 @@
-"""Append-only Parquet tables with per-batch commit markers.
+"""Append-only Parquet tables that commit together, one numbered batch at a time.
 
-A table is a folder::
+A store is a folder holding several tables and one commit log::
 
-    data/batch=<N>/attempt=<id>/part-*.parquet   rows written by batch N
-    _commits/<N, 12 digits>/part-*.json         one row: batch, attempt, last_id
+    <table>/batch=<N>/attempt=<id>/part-*.parquet   rows of <table> written by batch N
+    _commits/<N, 12 digits>/part-*.json            batch, last_id, attempts per table
 
-A batch is visible once its marker exists, and only the attempt the marker
-names is read, so a batch that failed half-way leaves nothing visible and a
-replayed batch (same N, marker present) is skipped. Nothing is ever deleted
-or overwritten: every attempt writes to a fresh folder.
+A batch becomes visible when its marker is written, and readers take only
+the attempts the markers name. So the tables of one batch appear together
+or not at all, a batch that failed half-way leaves nothing visible, and a
+replayed batch whose marker exists is skipped. Nothing is ever deleted or
+overwritten: each attempt writes to a fresh folder.
 """
 
 from __future__ import annotations
@@ -17,14 +18,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MARKER = T.StructType(
     [
         T.StructField("batch", T.LongType()),
-        T.StructField("attempt", T.StringType()),
         T.StructField("last_id", T.LongType()),
+        T.StructField("attempts", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -33,70 +33,71 @@ def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new folder and return the stored copy.
 
     Reading back the written files cuts the lineage, so later steps never
-    recompute the inputs, and the source path is never overwritten.
+    recompute the inputs, and no source path is ever overwritten.
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-class BatchTable:
-    """An append-only table fed one numbered batch at a time."""
+class BatchStore:
+    """Tables fed by numbered batches with one shared commit log."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, T.StructType]):
         self.spark = spark
         self.root = root
-        self.schema = schema
+        self.tables = tables
 
     @property
     def _commits(self) -> str:
         return os.path.join(self.root, "_commits")
 
-    def _data(self, batch: int, attempt: str) -> str:
-        return os.path.join(self.root, "data", f"batch={batch}", f"attempt={attempt}")
+    def _marker(self, batch: int) -> str:
+        return os.path.join(self._commits, f"{batch:012d}")
 
-    def markers(self) -> DataFrame:
-        """Committed batches (batch, attempt, last_id)."""
-        if not os.path.isdir(self._commits):
-            return self.spark.createDataFrame([], _MARKER)
-        return self.spark.read.schema(_MARKER).json(self._commits)
+    def _data(self, table: str, batch: int, attempt: str) -> str:
+        return os.path.join(self.root, table, f"batch={batch}", f"attempt={attempt}")
 
-    def committed(self) -> list[tuple[int, str, int | None]]:
-        """The commit markers, one small row per batch."""
-        return sorted((r.batch, r.attempt, r.last_id) for r in self.markers().collect())
+    def committed(self) -> list:
+        """The commit markers (batch, last_id, attempts), one small row per batch."""
+        if not os.path.isdir(self._commits):
+            return []
+        rows = self.spark.read.option("recursiveFileLookup", "true").schema(_MARKER).json(self._commits).collect()
+        return sorted(rows, key=lambda r: r.batch)
 
     def is_committed(self, batch: int) -> bool:
-        return os.path.isdir(os.path.join(self._commits, f"{batch:012d}"))
+        return os.path.isdir(self._marker(batch))
 
     def last_id(self) -> int | None:
-        """The largest ``last_id`` recorded by a committed batch."""
-        ids = [m[2] for m in self.committed() if m[2] is not None]
-        return max(ids) if ids else None
+        """The ``last_id`` of the newest committed batch that recorded one."""
+        ids = [r.last_id for r in self.committed() if r.last_id is not None]
+        return ids[-1] if ids else None
 
-    def stage(self, batch: int, df: DataFrame) -> str:
-        """Write a batch's rows to a fresh attempt folder (not yet visible)."""
+    def stage(self, table: str, batch: int, df: DataFrame) -> str:
+        """Write a batch's rows of ``table`` to a fresh attempt folder (not yet visible)."""
         attempt = uuid.uuid4().hex[:12]
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(
-            self._data(batch, attempt)
-        )
+        names = [f.name for f in self.tables[table].fields]
+        df.select(*names).write.mode("errorifexists").parquet(self._data(table, batch, attempt))
         return attempt
 
-    def commit(self, batch: int, attempt: str, last_id: int | None = None) -> None:
-        """Make a staged attempt visible by writing its marker."""
-        marker = self.spark.createDataFrame([(batch, attempt, last_id)], _MARKER)
-        marker.coalesce(1).write.mode("errorifexists").json(os.path.join(self._commits, f"{batch:012d}"))
+    def commit(self, batch: int, attempts: dict[str, str], last_id: int | None = None) -> None:
+        """Make the staged attempts of one batch visible together."""
+        marker = self.spark.createDataFrame([(batch, last_id, attempts)], _MARKER)
+        marker.coalesce(1).write.mode("errorifexists").json(self._marker(batch))
 
-    def read_with_batch(self) -> DataFrame:
-        """All committed rows with the number of the batch that wrote them."""
-        paths = [self._data(b, a) for b, a, _ in self.committed()]
+    def read(self, table: str, with_batch: bool = False) -> DataFrame:
+        """Committed rows of ``table``, optionally with the batch that wrote them."""
+        schema = self.tables[table]
+        paths = [self._data(table, r.batch, r.attempts[table]) for r in self.committed() if table in r.attempts]
         if not paths:
-            return self.spark.createDataFrame([], T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())]))
+            empty = self.spark.createDataFrame([], schema)
+            return empty.selectExpr("*", "CAST(NULL AS BIGINT) AS batch") if with_batch else empty
+        full = T.StructType(
+            schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+        )
         df = (
-            self.spark.read.option("basePath", os.path.join(self.root, "data"))
-            .schema(T.StructType(self.schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]))
+            self.spark.read.option("basePath", os.path.join(self.root, table))
+            .schema(full)
             .parquet(*paths)
+            .drop("attempt")
         )
-        return df.drop("attempt")
-
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        return self.read_with_batch().drop("batch")
+        return df if with_batch else df.drop("batch")

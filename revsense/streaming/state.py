@@ -1,0 +1,91 @@
+"""Per-product running counters carried across micro-batches.
+
+Used with ``groupBy("product_id").applyInPandasWithState``: the state of a
+product is (total, negative) after its latest review. Each call receives
+that product's rows of one micro-batch, sorts them into arrival order and
+extends the counters review by review, so the spike rule sees exactly the
+sequence a single uninterrupted pass would. A product seen for the first
+time starts from the stored counters that ride along on its rows
+(``base_total``, ``base_negative``), or from zero.
+
+The size of one call is bounded by the micro-batch size (the source's
+per-trigger limit), not by the product's total volume.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+from revsense.functions.metrics import SPIKE_MIN_REVIEWS, SPIKE_THRESHOLD
+
+# Python workers receive this module's code by value; executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType()), T.StructField("negative", T.LongType())])
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("broker_ts", T.TimestampType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("review", T.StringType()),
+        T.StructField("is_neg", T.IntegerType()),
+        T.StructField("total_reviews", T.LongType()),
+        T.StructField("negative_count", T.LongType()),
+        T.StructField("prev_rate", T.DoubleType()),
+        T.StructField("rate", T.DoubleType()),
+        T.StructField("fired", T.BooleanType()),
+    ]
+)
+
+
+def _start(pdf: pd.DataFrame, state) -> tuple[int, int]:
+    if state.exists:
+        total, negative = state.get
+        return int(total), int(negative)
+    base_total = pdf["base_total"].dropna()
+    if len(base_total):
+        return int(base_total.iloc[0]), int(pdf["base_negative"].dropna().iloc[0])
+    return 0, 0
+
+
+def advance(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Extend one product's counters over its rows of this micro-batch."""
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["broker_ts", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+    total0, neg0 = _start(pdf, state)
+    is_neg = pdf["is_neg"].to_numpy(dtype=np.int64)
+    total = total0 + np.arange(1, len(pdf) + 1, dtype=np.int64)
+    negative = neg0 + np.cumsum(is_neg)
+    rate = negative.astype(np.float64) / total.astype(np.float64)
+    prev_total = total - 1
+    prev_neg = negative - is_neg
+    safe = np.where(prev_total > 0, prev_total, 1).astype(np.float64)
+    prev = np.where(prev_total > 0, prev_neg.astype(np.float64) / safe, 0.0)
+    fired = (total >= SPIKE_MIN_REVIEWS) & ((rate - prev) > SPIKE_THRESHOLD)
+    state.update((int(total[-1]), int(negative[-1])))
+    yield pd.DataFrame(
+        {
+            "partition": pdf["partition"].astype("int32"),
+            "offset": pdf["offset"].astype("int64"),
+            "broker_ts": pdf["broker_ts"],
+            "product_id": pdf["product_id"],
+            "review": pdf["review"],
+            "is_neg": is_neg.astype(np.int32),
+            "total_reviews": total,
+            "negative_count": negative,
+            "prev_rate": prev,
+            "rate": rate,
+            "fired": fired,
+        }
+    )
