@@ -130,3 +130,17 @@ def lookup_product_counts(spark: SparkSession, tables_dir: str, product_id: str
             return stats.lookup_product_counts(stored, "")
         product_id = top[0]
     return stats.lookup_product_counts(stored, product_id)
+
+
+# DuckDB SQL over the stored tables that states what the history and
+# lookup jobs return.
+
+PRODUCT_LAST_UPDATED_SQL = """
+SELECT product_id, max(timestamp) AS last_updated, count(*) AS reviews
+FROM review_history GROUP BY product_id
+"""
+
+LOOKUP_PRODUCT_COUNTS_SQL = """
+SELECT product_id, total_reviews, positive_count, negative_count
+FROM product_stats ORDER BY total_reviews DESC, product_id LIMIT 1
+"""

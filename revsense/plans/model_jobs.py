@@ -246,3 +246,46 @@ def evaluate_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same AUC from a curve of at most 1,000 points, the evaluator's default."""
     rows = _corpus_rows(spark, tables_dir).withColumn("score", F.char_length("text"))
     return auc_table(spark, rows, "score", num_bins=1000)
+
+
+# DuckDB SQL over the stored tables that states what the corpus jobs return.
+
+LOAD_TRAINING_CORPUS_SQL = """
+SELECT CAST(polarity - 1 AS DOUBLE) AS label, text FROM training_reviews WHERE text IS NOT NULL
+"""
+
+CORPUS_OR_FALLBACK_SQL = """
+WITH c AS (SELECT CAST(polarity - 1 AS DOUBLE) AS label, text FROM training_reviews WHERE text IS NOT NULL)
+SELECT label, text, 'corpus' AS source FROM c
+UNION ALL
+SELECT f.label, f.text, 'fallback' AS source
+FROM fallback_examples f, (SELECT unnest(range(200)) AS copy) r
+WHERE NOT EXISTS (SELECT 1 FROM c)
+"""
+
+BUILD_FALLBACK_CORPUS_SQL = """
+SELECT e.label, e.text, r.copy
+FROM (SELECT 1.0 AS label, text FROM fallback_examples WHERE label = 1.0
+      UNION ALL
+      SELECT 0.0 AS label, text FROM fallback_examples WHERE label = 0.0) e,
+     (SELECT CAST(unnest(range(200)) AS BIGINT) AS copy) r
+"""
+
+# Rank-sum AUC with mean ranks for ties, of text length against the label.
+EVALUATE_AUC_SQL = """
+WITH r AS (
+  SELECT CAST(polarity - 1 AS DOUBLE) AS label, length(text) AS s
+  FROM training_reviews WHERE text IS NOT NULL AND polarity IN (1, 2)
+), ranked AS (
+  SELECT label, rank() OVER (ORDER BY s) + (count(*) OVER (PARTITION BY s) - 1) / 2.0 AS mean_rank FROM r
+), n AS (
+  SELECT sum(CASE WHEN label = 1.0 THEN mean_rank ELSE 0 END) AS rank_sum,
+         CAST(count(*) FILTER (WHERE label = 1.0) AS BIGINT) AS n_pos,
+         CAST(count(*) FILTER (WHERE label = 0.0) AS BIGINT) AS n_neg
+  FROM ranked
+)
+SELECT CASE WHEN n_pos = 0 OR n_neg = 0 THEN NULL
+            ELSE (rank_sum - n_pos * (n_pos + 1) / 2.0) / (n_pos * n_neg) END AS auc,
+       n_pos, n_neg
+FROM n
+"""

@@ -43,3 +43,17 @@ def rekey_review_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = msg.decode_review_messages(read_topic_archive(spark, table_path(tables_dir, "review_messages")))
     return _publish_and_read(spark, pub.rekeyed_messages(decoded), "topic-rekeyed", ["partition", "offset"])
 
+
+
+# DuckDB SQL over the stored tables that states what the form cleaning
+# returns: Python's str.strip() white space, blank reviews dropped.
+
+CLEAN_FORM_SUBMISSIONS_SQL = """
+SELECT submission_id, product_id, r AS review, submitted_at FROM (
+  SELECT *, trim(review, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30)
+                 || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193)
+                 || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200)
+                 || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)) AS r
+  FROM form_submissions
+) WHERE length(r) > 0
+"""
