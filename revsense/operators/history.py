@@ -27,7 +27,7 @@ def sentiment_label(prediction: F.Column) -> F.Column:
 
 
 def number_in_arrival_order(
-    scored: DataFrame, first_id: int, bucket_seconds: int = ID_BUCKET_SECONDS
+    scored: DataFrame, first_id: int, bucket_seconds: int = ID_BUCKET_SECONDS, materialize: bool = True
 ) -> DataFrame:
     """History rows for scored reviews, with ids ``first_id``, ``first_id + 1``, ...
 
@@ -40,6 +40,7 @@ def number_in_arrival_order(
         buckets=[(time_bucket(F.col("broker_ts"), bucket_seconds), True)],
         order=[F.col("broker_ts").asc(), F.col("partition").asc(), F.col("offset").asc()],
         position="_rank",
+        materialize=materialize,
     )
     return ranked.select(
         (F.lit(first_id - 1).cast("long") + F.col("_rank")).alias("id"),

@@ -36,30 +36,55 @@ def _value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def spread_for_parsing(envelopes: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer splits than the cluster has cores.
+
+    JSON decoding is the costliest step per message. A large archive has
+    far more file splits than cores and is left as it is; a small one (a
+    single file or row group) is spread round-robin so that every core
+    parses. Streaming inputs are left as they are.
+    """
+    if envelopes.isStreaming:
+        return envelopes
+    cores = envelopes.sparkSession.sparkContext.defaultParallelism
+    if envelopes.rdd.getNumPartitions() < cores:
+        return envelopes.repartition(cores)
+    return envelopes
+
+
 def parse_envelopes(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Add the decoded fields to every envelope of ``topic``.
 
     Output: topic, partition, offset, broker_ts, value, malformed,
     product_id, review, event_time. Works on batch and streaming frames.
+    The payload is parsed once per message: the parsed struct is expanded
+    by a generator, which keeps the optimizer from re-parsing the JSON for
+    each field it reads.
     """
     text = _value_text(F.col("value"))
-    parsed = F.from_json(text, schemas.MESSAGE)
-    # json_object_keys is NULL unless the text is one well-formed JSON object.
-    malformed = F.json_object_keys(text).isNull()
-    ts = parsed.getField("timestamp")
-    return envelopes.where(F.col("topic") == F.lit(topic)).select(
+    parsed = envelopes.where(F.col("topic") == F.lit(topic)).select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("broker_ts"),
         "value",
-        malformed.alias("malformed"),
-        F.when(~malformed, parsed.getField("product_id")).alias("product_id"),
-        F.when(~malformed, parsed.getField("review")).alias("review"),
+        # json_object_keys is NULL unless the text is one well-formed JSON object.
+        F.json_object_keys(text).isNull().alias("malformed"),
+        F.inline(F.array(F.from_json(text, schemas.MESSAGE))),
+    )
+    ts = F.col("timestamp")
+    ok = ~F.col("malformed")
+    return parsed.select(
+        "topic",
+        "partition",
+        "offset",
+        "broker_ts",
+        "value",
+        "malformed",
+        F.when(ok, F.col("product_id")).alias("product_id"),
+        F.when(ok, F.col("review")).alias("review"),
         # A quoted "NaN" or "Infinity" is not a JSON number.
-        F.when(~malformed & ~F.isnan(ts) & (F.abs(ts) != F.lit(float("inf"))), ts).alias(
-            "event_time"
-        ),
+        F.when(ok & ~F.isnan(ts) & (F.abs(ts) != F.lit(float("inf"))), ts).alias("event_time"),
     )
 
 

@@ -35,6 +35,7 @@ def running_totals(
     order: Sequence[Column],
     sums: dict[str, Column] | None = None,
     position: str = "position",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add a 1-based ``position`` and running sums in ``order`` within ``by``.
 
@@ -42,8 +43,16 @@ def running_totals(
     with ``order``: a row in an earlier bucket always comes earlier. Each
     entry of ``sums`` adds a column with the inclusive running sum of that
     expression. Bucket values must not be NULL.
+
+    The input is read twice (bucket totals, then rows). With
+    ``materialize`` it is first written once with ``checkpoint()`` to the
+    session's checkpoint folder, so an expensive input (JSON decoding, a
+    shuffle) is not computed twice; pass False for an input that is already
+    cached or cheap to read.
     """
     sums = sums or {}
+    if materialize and not df.isStreaming:
+        df = df.checkpoint(eager=True)
     bnames = [f"_bucket{i}" for i in range(len(buckets))]
     keys = list(by) + bnames
     src = [f"_v_{name}" for name in sums]

@@ -16,8 +16,14 @@ TOPIC = "product-reviews"
 
 
 def read_topic_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived envelopes (a Parquet file or folder) as a batch DataFrame."""
-    return spark.read.schema(schemas.ENVELOPE).parquet(path)
+    """Archived envelopes (a Parquet file or folder) as a batch DataFrame.
+
+    Small archives with fewer file splits than cores are spread over all
+    cores, because decoding the JSON payload dominates the cost.
+    """
+    from revsense.operators.messages import spread_for_parsing
+
+    return spread_for_parsing(spark.read.schema(schemas.ENVELOPE).parquet(path))
 
 
 def read_review_stream(

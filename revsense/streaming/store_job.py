@@ -154,7 +154,7 @@ class StoreWriter:
             if n:
                 scored = batch.withColumn("prediction", (F.lit(1) - F.col("is_neg")).cast("double"))
                 attempts["review_history"] = self.store.stage(
-                    "review_history", batch_id, hist.number_in_arrival_order(scored, first)
+                    "review_history", batch_id, hist.number_in_arrival_order(scored, first, materialize=False)
                 )
                 attempts["product_stats"] = self.store.stage("product_stats", batch_id, _stats_of_batch(batch))
                 attempts["spike_events"] = self.store.stage(
