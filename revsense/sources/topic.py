@@ -62,6 +62,9 @@ def read_review_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
         # A streaming file source watches a folder; keep to the one file.
+        # One file is read by few tasks, so spread its rows over all cores
+        # before the JSON decoding; a folder of many files needs no spreading.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+        stream = reader.parquet(os.path.dirname(path))
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)

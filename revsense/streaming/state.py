@@ -51,36 +51,42 @@ def _start(pdf: pd.DataFrame, state) -> tuple[int, int]:
     if state.exists:
         total, negative = state.get
         return int(total), int(negative)
-    base_total = pdf["base_total"].dropna()
-    if len(base_total):
-        return int(base_total.iloc[0]), int(pdf["base_negative"].dropna().iloc[0])
+    base_total = pdf["base_total"].to_numpy()
+    known = ~pd.isna(base_total)
+    if known.any():
+        first = int(np.argmax(known))
+        return int(base_total[first]), int(pdf["base_negative"].to_numpy()[first])
     return 0, 0
 
 
 def advance(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Extend one product's counters over its rows of this micro-batch."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
     if pdf.empty:
         return
-    pdf = pdf.sort_values(["broker_ts", "partition", "offset"], kind="mergesort").reset_index(drop=True)
+    ts = pdf["broker_ts"].to_numpy()
+    part = pdf["partition"].to_numpy()
+    off = pdf["offset"].to_numpy()
+    order = np.lexsort((off, part, ts))
     total0, neg0 = _start(pdf, state)
-    is_neg = pdf["is_neg"].to_numpy(dtype=np.int64)
-    total = total0 + np.arange(1, len(pdf) + 1, dtype=np.int64)
+    is_neg = pdf["is_neg"].to_numpy(dtype=np.int64)[order]
+    n = len(order)
+    total = total0 + np.arange(1, n + 1, dtype=np.int64)
     negative = neg0 + np.cumsum(is_neg)
-    rate = negative.astype(np.float64) / total.astype(np.float64)
+    rate = negative / total.astype(np.float64)
     prev_total = total - 1
     prev_neg = negative - is_neg
-    safe = np.where(prev_total > 0, prev_total, 1).astype(np.float64)
-    prev = np.where(prev_total > 0, prev_neg.astype(np.float64) / safe, 0.0)
+    prev = np.where(prev_total > 0, prev_neg / np.maximum(prev_total, 1).astype(np.float64), 0.0)
     fired = (total >= SPIKE_MIN_REVIEWS) & ((rate - prev) > SPIKE_THRESHOLD)
     state.update((int(total[-1]), int(negative[-1])))
     yield pd.DataFrame(
         {
-            "partition": pdf["partition"].astype("int32"),
-            "offset": pdf["offset"].astype("int64"),
-            "broker_ts": pdf["broker_ts"],
-            "product_id": pdf["product_id"],
-            "review": pdf["review"],
+            "partition": part[order].astype(np.int32),
+            "offset": off[order].astype(np.int64),
+            "broker_ts": ts[order],
+            "product_id": pdf["product_id"].to_numpy()[order],
+            "review": pdf["review"].to_numpy()[order],
             "is_neg": is_neg.astype(np.int32),
             "total_reviews": total,
             "negative_count": negative,
