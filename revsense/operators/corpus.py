@@ -111,6 +111,28 @@ def train_flag(text: Column, seed: int = DEFAULT_SEED, fraction: float = TRAIN_F
     return slot < F.lit(int(fraction * _SPLIT_SLOTS))
 
 
-def split_corpus(df: DataFrame, seed: int = DEFAULT_SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Every row with ``is_train``."""
-    return df.withColumn("is_train", train_flag(F.col("text"), seed, fraction))
+def split_corpus(
+    df: DataFrame, seed: int = DEFAULT_SEED, fraction: float = TRAIN_FRACTION, method: str = "hash"
+) -> DataFrame:
+    """Every row with ``is_train``.
+
+    ``method="hash"`` (default) decides by the text, so equal texts share a
+    side and the result ignores partitioning. ``method="random"`` is
+    ``randomSplit``: per row, approximately ``fraction``, but it depends on
+    the input's partitioning and may put equal texts on both sides.
+    """
+    if method == "hash":
+        return df.withColumn("is_train", train_flag(F.col("text"), seed, fraction))
+    if method == "random":
+        train, test = df.randomSplit([fraction, 1.0 - fraction], seed=seed)
+        return train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
+    raise ValueError(f"unknown split method {method!r}")
+
+
+def split_sizes(split: DataFrame) -> DataFrame:
+    """One row: rows of the corpus, of the training side and of the test side."""
+    return split.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("is_train")).alias("n_train"),
+        F.count_if(~F.col("is_train")).alias("n_test"),
+    )

@@ -23,8 +23,15 @@ from pyspark.sql import functions as F
 
 
 def time_bucket(ts: Column, seconds: int) -> Column:
-    """Index of the ``seconds``-wide interval, aligned to the epoch, holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
+    """Index of the ``seconds``-wide interval, aligned to the epoch, holding ``ts``.
+
+    Integer arithmetic only: the microseconds minus their non-negative
+    remainder divide exactly, so no rounding can move a row across a
+    bucket boundary.
+    """
+    micros = F.unix_micros(ts)
+    width = F.lit(seconds * 1_000_000).cast("long")
+    return ((micros - F.pmod(micros, width)) / width).cast("long")
 
 
 def running_totals(

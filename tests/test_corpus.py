@@ -65,3 +65,12 @@ def test_fallback_used_only_when_corpus_empty(spark, sf001):
     assert {r.source for r in out.select("source").distinct().collect()} == {"fallback"}
     fb = cp.build_fallback_corpus(examples)
     assert fb.select("text", "copy").distinct().count() == fb.count() == 6000
+
+
+def test_split_sizes_and_random_option(spark, sf001):
+    rows = model_jobs.load_training_corpus(spark, sf001)
+    sizes = cp.split_sizes(cp.split_corpus(rows)).first()
+    assert sizes.n_train + sizes.n_test == sizes.n_rows == rows.count()
+    rnd = cp.split_corpus(rows, method="random")
+    assert rnd.count() == rows.count()
+    assert 0.7 < rnd.where("is_train").count() / rows.count() < 0.9
