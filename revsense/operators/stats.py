@@ -257,3 +257,38 @@ def lookup_product_counts(stats: DataFrame, product_id: str) -> DataFrame:
     return stats.where(F.col("product_id") == F.lit(product_id)).select(
         "product_id", "total_reviews", "positive_count", "negative_count"
     )
+
+
+DAY_SECONDS = 24 * 3600
+
+
+def daily_product_sentiment(scored: DataFrame) -> DataFrame:
+    """Reviews, negatives and negative share per product and UTC day of broker time.
+
+    The day is an epoch-aligned bucket of broker time, so the result does
+    not depend on the session time zone.
+    """
+    day = F.timestamp_seconds(time_bucket(F.col("broker_ts"), DAY_SECONDS) * F.lit(DAY_SECONDS))
+    g = scored.groupBy("product_id", day.alias("day_start")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("is_neg").cast("long").alias("negative_count"),
+    )
+    return g.withColumn(
+        "negative_share", F.col("negative_count").cast("double") / F.col("reviews").cast("double")
+    )
+
+
+def scorer_agreement(scored: DataFrame) -> DataFrame:
+    """Per product: how often the model's prediction and the keyword scorer agree.
+
+    Input columns: product_id, prediction (model, 1.0 positive), is_neg
+    (keyword scorer, 1 negative).
+    """
+    model_neg = F.when(F.col("prediction") == F.lit(1.0), F.lit(0)).otherwise(F.lit(1))
+    g = scored.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(model_neg).cast("long").alias("model_negative"),
+        F.sum("is_neg").cast("long").alias("keyword_negative"),
+        F.count_if(model_neg == F.col("is_neg")).cast("long").alias("agree"),
+    )
+    return g.withColumn("agreement", F.col("agree").cast("double") / F.col("reviews").cast("double"))

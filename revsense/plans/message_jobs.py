@@ -116,6 +116,11 @@ def append_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.unionByName(appended)
 
 
+def daily_product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews, negatives and negative share per product per UTC day, the series of a trend chart."""
+    return stats.daily_product_sentiment(_scored(spark, tables_dir))
+
+
 def product_last_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest stored review time and number of stored reviews per product."""
     return stats.product_last_updated(read_table(spark, tables_dir, "review_history"))

@@ -22,7 +22,9 @@ from revsense.operators import features as ft
 from revsense.operators import messages as msg
 from revsense.operators import model as mdl
 from revsense.operators.evaluation import auc_table
+from revsense.functions import is_negative_standin
 from revsense.operators.history import sentiment_label
+from revsense.operators.stats import scorer_agreement
 from revsense.plans import workspace
 from revsense.sources import read_table, read_topic_archive, table_path
 from revsense.sources.corpus import read_labelled_text, read_training_corpus
@@ -221,6 +223,17 @@ def score_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_messages(model, read_topic_archive(spark, table_path(tables_dir, "review_messages")))
 
 
+def model_keyword_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, how often the saved model agrees with the keyword scorer on archived reviews.
+
+    A falling agreement on obvious complaints ('bad', 'broke', 'refund') is
+    an early sign that the model drifted from the reviews it scores.
+    """
+    model = ensure_model(spark, tables_dir)
+    scored = score_messages(model, read_topic_archive(spark, table_path(tables_dir, "review_messages")))
+    return scorer_agreement(scored.withColumn("is_neg", is_negative_standin(F.col("review"))))
+
+
 def score_messages(model, envelopes: DataFrame) -> DataFrame:
     """Decode, validate and score envelopes: partition, offset, product_id, review, event_time, prediction, sentiment."""
     decoded = msg.decode_review_messages(envelopes)

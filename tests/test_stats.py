@@ -182,3 +182,31 @@ def test_time_bucket_is_epoch_aligned(spark):
 
     r = spark.range(1).select(time_bucket(F.lit(datetime(1970, 1, 1, 0, 2, 30, tzinfo=timezone.utc)), 60).alias("b")).first()
     assert r.b == 2
+
+
+def test_daily_sentiment_equals_python_grouping(spark, sf001):
+    from collections import Counter
+
+    d = sf001
+    decoded = msg.valid_messages(spark.read.parquet(f"{d}/review_messages.parquet"), with_text=False).collect()
+    want = Counter()
+    neg = Counter()
+    for r in decoded:
+        day = int(r.broker_ts.timestamp() // 86400)
+        want[(r.product_id, day)] += 1
+        neg[(r.product_id, day)] += r.is_neg
+    got = message_jobs.daily_product_sentiment(spark, d).collect()
+    assert len(got) == len(want)
+    for r in got:
+        k = (r.product_id, int(r.day_start.timestamp() // 86400))
+        assert r.day_start.timestamp() % 86400 == 0
+        assert (r.reviews, r.negative_count) == (want[k], neg[k])
+        assert r.negative_share == neg[k] / want[k]
+
+
+def test_scorer_agreement_counts(spark):
+    df = spark.createDataFrame(
+        [("A", 1.0, 0), ("A", 0.0, 1), ("A", 1.0, 1), ("B", 0.0, 0)], "product_id string, prediction double, is_neg int"
+    )
+    got = {r.product_id: (r.reviews, r.model_negative, r.keyword_negative, r.agree) for r in stats.scorer_agreement(df).collect()}
+    assert got == {"A": (3, 1, 2, 2), "B": (1, 1, 0, 0)}
