@@ -106,8 +106,7 @@ def running_product_stats(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     )
 
 
-def negative_rate_changes(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Cumulative negative rate after each review, the rate one review earlier and the change."""
+def _rate_changes(scored: DataFrame, bucket_seconds: int) -> DataFrame:
     r = running_counts(scored, bucket_seconds)
     total, neg = F.col("total_reviews"), F.col("negative_count")
     rate = neg.cast("double") / total.cast("double")
@@ -124,9 +123,16 @@ def negative_rate_changes(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     )
 
 
+def negative_rate_changes(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Cumulative negative rate after each review, the rate one review earlier and the change."""
+    return _rate_changes(scored, bucket_seconds).select(
+        "partition", "offset", "product_id", "total_reviews", "rate", "prev_rate", "change"
+    )
+
+
 def negative_spike_events(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Every review at which the spike rule fires (at least 5 reviews, rate up > 0.15)."""
-    ch = negative_rate_changes(scored, bucket_seconds)
+    ch = _rate_changes(scored, bucket_seconds)
     return ch.where(spike_fires(F.col("total_reviews"), F.col("rate"), F.col("prev_rate"))).select(
         "partition", "offset", "product_id", "total_reviews", "negative_count", "prev_rate", "rate"
     )

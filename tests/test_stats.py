@@ -78,9 +78,9 @@ def test_reviews_spread_over_many_buckets_keep_order(spark):
         events.append((1, 5000 + i, T0 + timedelta(seconds=i * 601), f"P{i % 4}", i % 2))
     df = spark.createDataFrame(events, SCORED)
     per_review, final = sequential(events)
-    got = {(r.partition, r.offset): (r.product_id, r.total_reviews, r.negative_count, r.prev_rate, r.rate)
+    got = {(r.partition, r.offset): (r.product_id, r.total_reviews, r.prev_rate, r.rate, r.change)
            for r in stats.negative_rate_changes(df).collect()}
-    assert got == {k: v[:5] for k, v in per_review.items()}
+    assert got == {k: (v[0], v[1], v[3], v[4], v[4] - v[3]) for k, v in per_review.items()}
     fired = {(r.partition, r.offset) for r in stats.negative_spike_events(df).collect()}
     assert fired == {k for k, v in per_review.items() if v[5]}
     built = {r.product_id: (r.total_reviews, r.negative_count, r.alert != "") for r in stats.build_product_stats(df).collect()}
