@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from revsense import schemas
 from revsense.functions.text import is_negative_standin
+from revsense.operators.partitioning import spread_small
 from revsense.sources.topic import TOPIC
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -39,17 +40,10 @@ def _value_text(value: Column) -> Column:
 def spread_for_parsing(envelopes: DataFrame) -> DataFrame:
     """Spread a batch input that has fewer splits than the cluster has cores.
 
-    JSON decoding is the costliest step per message. A large archive has
-    far more file splits than cores and is left as it is; a small one (a
-    single file or row group) is spread round-robin so that every core
-    parses. Streaming inputs are left as they are.
+    JSON decoding is the costliest step per message; see
+    :func:`revsense.operators.partitioning.spread_small`.
     """
-    if envelopes.isStreaming:
-        return envelopes
-    cores = envelopes.sparkSession.sparkContext.defaultParallelism
-    if envelopes.rdd.getNumPartitions() < cores:
-        return envelopes.repartition(cores)
-    return envelopes
+    return spread_small(envelopes)
 
 
 def parse_envelopes(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
