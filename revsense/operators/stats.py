@@ -23,6 +23,7 @@ from revsense.functions import (
     whole_percent,
 )
 from revsense.operators.prefix import running_totals, time_bucket
+from revsense.operators.ranking import top_k_per_group
 
 STATS_COLUMNS = [
     "product_id",
@@ -298,3 +299,30 @@ def scorer_agreement(scored: DataFrame) -> DataFrame:
         F.count_if(model_neg == F.col("is_neg")).cast("long").alias("agree"),
     )
     return g.withColumn("agreement", F.col("agree").cast("double") / F.col("reviews").cast("double"))
+
+
+WEEK_SECONDS = 7 * DAY_SECONDS
+
+
+def weekly_top_negative_products(scored: DataFrame, k: int = 10, min_reviews: int = 20) -> DataFrame:
+    """Per seven-day window of broker time, the ``k`` products with the highest negative share.
+
+    Only products with at least ``min_reviews`` reviews in the window are
+    ranked; ties go to more reviews, then to the smaller product id. Windows
+    are epoch-aligned like every other seven-day window here.
+    """
+    week = F.timestamp_seconds(time_bucket(F.col("broker_ts"), WEEK_SECONDS) * F.lit(WEEK_SECONDS))
+    counts = scored.groupBy(week.alias("window_start"), "product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("is_neg").cast("long").alias("negative_count"),
+    )
+    ranked = counts.where(F.col("reviews") >= min_reviews).withColumn(
+        "negative_share", F.col("negative_count").cast("double") / F.col("reviews").cast("double")
+    )
+    return top_k_per_group(
+        ranked,
+        ["window_start"],
+        [F.col("negative_share").desc(), F.col("reviews").desc(), F.col("product_id").asc()],
+        k,
+        "product_id",
+    ).select("window_start", "rank", "product_id", "reviews", "negative_count", "negative_share")

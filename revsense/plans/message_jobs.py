@@ -121,6 +121,11 @@ def daily_product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.daily_product_sentiment(_scored(spark, tables_dir))
 
 
+def weekly_top_negative_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seven-day window, the ten products with the highest negative share (at least 20 reviews)."""
+    return stats.weekly_top_negative_products(_scored(spark, tables_dir))
+
+
 def product_last_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest stored review time and number of stored reviews per product."""
     return stats.product_last_updated(read_table(spark, tables_dir, "review_history"))

@@ -210,3 +210,31 @@ def test_scorer_agreement_counts(spark):
     )
     got = {r.product_id: (r.reviews, r.model_negative, r.keyword_negative, r.agree) for r in stats.scorer_agreement(df).collect()}
     assert got == {"A": (3, 1, 2, 2), "B": (1, 1, 0, 0)}
+
+
+def test_top_k_per_group_equals_full_ranking(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from revsense.operators.ranking import top_k_per_group
+
+    data = [(g, f"p{i:04d}", (i * 37 + g) % 101) for g in range(3) for i in range(700)]
+    df = spark.createDataFrame(data, "g int, p string, v int")
+    order = [F.col("v").desc(), F.col("p").asc()]
+    got = {(r.g, r.rank, r.p) for r in top_k_per_group(df, ["g"], order, 25, "p", salts=8).collect()}
+    full = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 25")
+    assert got == {(r.g, r.rank, r.p) for r in full.collect()}
+
+
+def test_weekly_top_negative_products(spark, sf001):
+    out = message_jobs.weekly_top_negative_products(spark, sf001).collect()
+    by_week = {}
+    for r in out:
+        by_week.setdefault(r.window_start, []).append(r)
+        assert r.reviews >= 20
+    for rows in by_week.values():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+        shares = [r.negative_share for r in rows]
+        assert shares == sorted(shares, reverse=True)
+        assert len(rows) <= 10
