@@ -86,6 +86,7 @@ def test_score_band_edges(spark):
 
 
 def test_feed_line_always_ends_with_ellipsis(spark):
+    # Made-up stored reviews: one short, one longer than the 90-character cut.
     hist = spark.createDataFrame(
         [(1, "X1", "Lovely lid", "positive", None), (2, "X2", "y" * 200, "negative", None)],
         "id long, product_id string, review string, sentiment string, timestamp timestamp",
