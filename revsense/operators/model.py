@@ -5,9 +5,11 @@ LogisticRegression(maxIter=20, regParam=0.01). Every stage is fitted on
 the training side only.
 
 Saved models are never overwritten in place: each save writes a new
-version folder under the model root, and loading takes the newest one, so
-a reader never sees a half-written model and saving replaces the earlier
-model without deleting anything.
+version folder under the model root and then records it in a small
+``_versions`` index; loading takes the newest recorded version. A reader
+never sees a half-written model, saving replaces the earlier model
+without deleting anything, and every step goes through Spark's file
+system layer, so the root may be local, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -16,11 +18,12 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.operators.features import NUM_FEATURES
@@ -76,19 +79,32 @@ def area_under_roc(predictions: DataFrame, num_bins: int = 1000, score_col: str
     return ev.evaluate(predictions)
 
 
+def _versions(root: str) -> str:
+    return os.path.join(root, "_versions")
+
+
 def save(model: PipelineModel, root: str) -> str:
-    """Save as the newest version under ``root``; returns the version folder."""
+    """Save as the newest version under ``root``; returns the version folder.
+
+    The model is written completely before its name is added to the
+    ``_versions`` index, so a reader never picks up a half-written model.
+    """
     version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = os.path.join(root, version)
     model.write().save(path)
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").json(_versions(root))
     return path
 
 
 def latest_version(root: str) -> str | None:
-    if not os.path.isdir(root):
+    """The newest completely saved version under ``root``, or None."""
+    spark = SparkSession.getActiveSession()
+    try:
+        newest = spark.read.schema("version string").json(_versions(root)).agg(F.max("version")).first()[0]
+    except AnalysisException:
         return None
-    versions = sorted(d for d in os.listdir(root) if d.startswith("v-") and os.path.isdir(os.path.join(root, d, "stages")))
-    return os.path.join(root, versions[-1]) if versions else None
+    return os.path.join(root, newest) if newest else None
 
 
 def load(root: str) -> PipelineModel:

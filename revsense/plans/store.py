@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,14 +59,23 @@ class BatchStore:
         return os.path.join(self.root, table, f"batch={batch}", f"attempt={attempt}")
 
     def committed(self) -> list:
-        """The commit markers (batch, last_id, attempts), one small row per batch."""
-        if not os.path.isdir(self._commits):
+        """The commit markers (batch, last_id, attempts), one small row per batch.
+
+        Read through Spark, so the store works on any file system Spark
+        can write to (local, HDFS, object stores).
+        """
+        try:
+            reader = self.spark.read.option("recursiveFileLookup", "true").schema(_MARKER)
+            rows = reader.json(self._commits).collect()
+        except AnalysisException:
             return []
-        rows = self.spark.read.option("recursiveFileLookup", "true").schema(_MARKER).json(self._commits).collect()
         return sorted(rows, key=lambda r: r.batch)
 
     def is_committed(self, batch: int) -> bool:
-        return os.path.isdir(self._marker(batch))
+        try:
+            return len(self.spark.read.schema(_MARKER).json(self._marker(batch)).take(1)) > 0
+        except AnalysisException:
+            return False
 
     def last_id(self) -> int | None:
         """The ``last_id`` of the newest committed batch that recorded one."""
