@@ -284,13 +284,14 @@ def stream_windowed_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return win.compare_adjacent_windows(store.read("windows"))
 
 
-def _store_run(spark: SparkSession, tables_dir: str, kind: str, *, continue_tables: bool, model=None):
+def _store_run(spark: SparkSession, tables_dir: str, kind: str, *, continue_tables: bool, model=None, outputs=None):
     stats = read_table(spark, tables_dir, "product_stats") if continue_tables else None
     history = read_table(spark, tables_dir, "review_history")
     last_id = (history.agg(F.max("id")).first()[0] or 0) if continue_tables else 0
     root = workspace.new_folder(spark, kind)
     store = sj.run_store_stream(
-        spark, _topic(spark, tables_dir), root, stored_stats=stats, last_stored_id=last_id, model=model
+        spark, _topic(spark, tables_dir), root, stored_stats=stats, last_stored_id=last_id, model=model,
+        outputs=outputs,
     )
     return store, stats, history
 
@@ -310,17 +311,19 @@ def score_and_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history followed by one streamed row per valid message, ids continuing."""
-    store, _, history = _store_run(spark, tables_dir, "stream-history", continue_tables=True)
+    store, _, history = _store_run(
+        spark, tables_dir, "stream-history", continue_tables=True, outputs={"review_history", "product_stats"}
+    )
     return sj.current_history(store, history)
 
 
 def stream_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spike events of the per-review rule with counters carried across micro-batches."""
-    store, _, _ = _store_run(spark, tables_dir, "stream-spikes", continue_tables=False)
+    store, _, _ = _store_run(spark, tables_dir, "stream-spikes", continue_tables=False, outputs={"spike_events"})
     return store.read("spike_events")
 
 
 def stream_batch_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch: batch id, reviews processed and one sign per review in arrival order."""
-    store, _, _ = _store_run(spark, tables_dir, "stream-log", continue_tables=False)
+    store, _, _ = _store_run(spark, tables_dir, "stream-log", continue_tables=False, outputs={"batch_log"})
     return store.read("batch_log")

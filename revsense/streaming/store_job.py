@@ -148,6 +148,7 @@ class StoreWriter:
 
     store: BatchStore
     last_stored_id: int = 0
+    outputs: frozenset = frozenset(STORE_TABLES)
     _last_id: list = field(default_factory=list)
 
     def next_id(self) -> int:
@@ -156,6 +157,16 @@ class StoreWriter:
             self._last_id.append(self.last_stored_id if committed is None else committed)
         return self._last_id[0] + 1
 
+    def _rows(self, table: str, batch: DataFrame, batch_id: int, first: int) -> DataFrame:
+        if table == "review_history":
+            scored = batch.withColumn("prediction", (F.lit(1) - F.col("is_neg")).cast("double"))
+            return hist.number_in_arrival_order(scored, first, materialize=False)
+        if table == "product_stats":
+            return _stats_of_batch(batch)
+        if table == "spike_events":
+            return batch.where(F.col("fired")).select(*SPIKE_EVENTS.fieldNames())
+        return _log_line(batch, batch_id)
+
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
@@ -165,15 +176,8 @@ class StoreWriter:
             n = batch.count()
             attempts = {}
             if n:
-                scored = batch.withColumn("prediction", (F.lit(1) - F.col("is_neg")).cast("double"))
-                attempts["review_history"] = self.store.stage(
-                    "review_history", batch_id, hist.number_in_arrival_order(scored, first, materialize=False)
-                )
-                attempts["product_stats"] = self.store.stage("product_stats", batch_id, _stats_of_batch(batch))
-                attempts["spike_events"] = self.store.stage(
-                    "spike_events", batch_id, batch.where(F.col("fired")).select(*SPIKE_EVENTS.fieldNames())
-                )
-                attempts["batch_log"] = self.store.stage("batch_log", batch_id, _log_line(batch, batch_id))
+                for table in sorted(self.outputs):
+                    attempts[table] = self.store.stage(table, batch_id, self._rows(table, batch, batch_id, first))
             self.store.commit(batch_id, attempts, first - 1 + n)
             self._last_id[:] = [first - 1 + n]
         finally:
@@ -195,16 +199,19 @@ def start_store_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
     dedup_horizon: str | None = None,
+    outputs: frozenset | set | None = None,
 ) -> StreamingQuery:
     """Start the scoring-and-storing query; its checkpoint and tables live under ``root``.
 
     ``stored_stats`` are the counters to continue (products absent there
     start at zero) and ``last_stored_id`` the largest id of the stored
     history. ``trigger`` is passed to ``DataStreamWriter.trigger``
-    (default: process what is available, then stop).
+    (default: process what is available, then stop). ``outputs`` names the
+    tables to write (default all four); ids and the commit log are kept
+    either way.
     """
     running = running_state(scored_stream(envelopes, model, dedup_horizon), stored_stats)
-    writer = StoreWriter(open_store(spark, root), last_stored_id)
+    writer = StoreWriter(open_store(spark, root), last_stored_id, frozenset(outputs or STORE_TABLES))
     w = running.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(root, "checkpoint"))
     if query_name:
         w = w.queryName(query_name)
