@@ -120,3 +120,24 @@ def test_bounded_dedup_state_gives_same_counts_on_time_ordered_input(spark, arch
     )
     want = stats.upsert_product_stats(stored, msg.valid_messages(env, with_text=False))
     assert bag(sj.current_stats(store, stored), STATS_COLS) == bag(want, STATS_COLS)
+
+
+def test_live_trigger_picks_up_files_as_they_arrive(spark, archive):
+    d, env, stored = archive
+    root = workspace.new_folder(spark, "stream-live-test")
+    src = os.path.join(root, "source")
+    stage_files(spark, env, src, CUTS[:1])
+    q = sj.start_store_stream(
+        spark, read_review_stream(spark, src), root, stored_stats=stored, last_stored_id=1500,
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        q.processAllAvailable()
+        stage_files(spark, env.where(F.col("timestamp") >= F.lit(CUTS[0]).cast("timestamp")), src, [])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    store = sj.open_store(spark, root)
+    assert len(store.committed()) >= 2
+    want = stats.upsert_product_stats(stored, msg.valid_messages(env, with_text=False))
+    assert bag(sj.current_stats(store, stored), STATS_COLS) == bag(want, STATS_COLS)
