@@ -9,7 +9,10 @@ A batch becomes visible when its marker is written, and readers take only
 the attempts the markers name. So the tables of one batch appear together
 or not at all, a batch that failed half-way leaves nothing visible, and a
 replayed batch whose marker exists is skipped. Nothing is ever deleted or
-overwritten: each attempt writes to a fresh folder.
+overwritten: each attempt writes to a fresh folder. A table needs no
+creating: before its first commit it reads as an empty frame of its schema,
+and stored rows that a store continues (a stored history, stored counters)
+stay where they are and are read beside it.
 """
 
 from __future__ import annotations
