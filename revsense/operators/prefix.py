@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revsense.workspace import stage_table
+
 
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Index of the ``seconds``-wide interval, aligned to the epoch, holding ``ts``.
@@ -49,17 +51,17 @@ def running_totals(
     ``buckets`` are (expression, ascending) pairs whose order must agree
     with ``order``: a row in an earlier bucket always comes earlier. Each
     entry of ``sums`` adds a column with the inclusive running sum of that
-    expression. Bucket values must not be NULL.
+    expression. Bucket values must not be NULL. ``order`` must refer to
+    columns by name (``F.col``), since the input may be re-read from storage.
 
     The input is read twice (bucket totals, then rows). With
-    ``materialize`` it is first written once with ``checkpoint()`` to the
-    session's checkpoint folder, so an expensive input (JSON decoding, a
-    shuffle) is not computed twice; pass False for an input that is already
-    cached or cheap to read.
+    ``materialize`` it is first written once as a Parquet table under the
+    session's work root, so an expensive input (JSON decoding, a shuffle)
+    is not computed twice and the bucket-total pass reads only the columns
+    it needs; pass False for an input that is already cached or cheap to
+    read.
     """
     sums = sums or {}
-    if materialize and not df.isStreaming:
-        df = df.checkpoint(eager=True)
     bnames = [f"_bucket{i}" for i in range(len(buckets))]
     keys = list(by) + bnames
     src = [f"_v_{name}" for name in sums]
@@ -68,6 +70,8 @@ def running_totals(
         *[expr.alias(n) for (expr, _), n in zip(buckets, bnames)],
         *[expr.alias(s) for expr, s in zip(sums.values(), src)],
     )
+    if materialize and not df.isStreaming:
+        staged = stage_table(staged, "running-input")
 
     totals = staged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_bucket_n"),

@@ -41,8 +41,8 @@ STATS_COLUMNS = [
 DEFAULT_BUCKET_SECONDS = 60
 
 
-def _arrival(df: DataFrame) -> list[Column]:
-    return [df["broker_ts"].asc(), df["partition"].asc(), df["offset"].asc()]
+def _arrival() -> list[Column]:
+    return [F.col("broker_ts").asc(), F.col("partition").asc(), F.col("offset").asc()]
 
 
 def _last_key() -> Column:
@@ -84,7 +84,7 @@ def running_counts(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
         scored,
         by=["product_id"],
         buckets=[(time_bucket(F.col("broker_ts"), bucket_seconds), True)],
-        order=_arrival(scored),
+        order=_arrival(),
         sums={"negative_count": F.col("is_neg").cast("long")},
         position="total_reviews",
     )

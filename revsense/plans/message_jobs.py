@@ -19,7 +19,7 @@ from revsense.functions import standin_sentiment
 from revsense.operators import history as hist
 from revsense.operators import messages as msg
 from revsense.operators import stats, windows
-from revsense.plans import workspace
+from revsense import workspace
 from revsense.plans.store import write_snapshot
 from revsense.sources import read_table, read_topic_archive, table_path
 

@@ -25,7 +25,7 @@ from revsense.operators.evaluation import auc_table
 from revsense.functions import is_negative_standin
 from revsense.operators.history import sentiment_label
 from revsense.operators.stats import scorer_agreement
-from revsense.plans import workspace
+from revsense import workspace
 from revsense.sources import read_table, read_topic_archive, table_path
 from revsense.sources.corpus import read_labelled_text, read_training_corpus
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revsense.operators import messages as msg
 from revsense.operators import publish as pub
-from revsense.plans import workspace
+from revsense import workspace
 from revsense.sources import read_table, read_topic_archive, table_path
 
 

@@ -21,7 +21,7 @@ from revsense.functions.text import is_negative_standin
 from revsense.operators import messages as msg
 from revsense.operators import model as mdl
 from revsense.operators import windows as win
-from revsense.plans import workspace
+from revsense import workspace
 from revsense.plans.model_jobs import ensure_model
 from revsense.plans.store import BatchStore
 from revsense.sources import read_review_stream, read_table, table_path

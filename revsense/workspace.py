@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -37,3 +37,16 @@ def new_folder(spark: SparkSession, kind: str) -> str:
 def stable_folder(spark: SparkSession, kind: str, *parts: str) -> str:
     """A folder that several runs share (a model, a long-lived table)."""
     return os.path.join(work_root(spark), "revsense", kind, *parts)
+
+
+def stage_table(df: DataFrame, kind: str = "staged") -> DataFrame:
+    """Write ``df`` once as Parquet under the work root and return the stored copy.
+
+    Used where a plan reads the same expensive input more than once: the
+    input is computed once, the lineage is cut (a lost executor re-reads
+    the files instead of recomputing), and each later pass reads only the
+    columns it needs.
+    """
+    folder = new_folder(df.sparkSession, kind)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from revsense.operators import corpus as cp
 from revsense.operators import model as mdl
 from revsense.operators.evaluation import auc_table
-from revsense.plans import model_jobs, workspace
+from revsense import workspace
+from revsense.plans import model_jobs
 
 
 def brute_auc(pairs):

@@ -6,7 +6,8 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from revsense.operators import publish as pub
-from revsense.plans import publish_jobs, workspace
+from revsense import workspace
+from revsense.plans import publish_jobs
 
 
 def test_form_messages_round_trip(spark, sf001):

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from revsense.functions import ALERT_TEXT
 from revsense.operators import messages as msg
@@ -108,7 +109,7 @@ def test_prefix_totals_equal_single_window(spark):
     data = [(k, i, (i * 31) % 97) for k in ("a", "b") for i in range(500)]
     df = spark.createDataFrame(data, "k string, t long, v long")
     out = running_totals(
-        df, by=["k"], buckets=[((df.t / 37).cast("long"), True)], order=[df.t.asc()], sums={"run": df.v}
+        df, by=["k"], buckets=[((df.t / 37).cast("long"), True)], order=[F.col("t").asc()], sums={"run": df.v}
     )
     got = {(r.k, r.t): (r.position, r.run) for r in out.collect()}
     for k in ("a", "b"):
@@ -178,7 +179,6 @@ def test_windowed_spikes_catch_late_rise(spark):
 
 
 def test_time_bucket_is_epoch_aligned(spark):
-    from pyspark.sql import functions as F
 
     r = spark.range(1).select(time_bucket(F.lit(datetime(1970, 1, 1, 0, 2, 30, tzinfo=timezone.utc)), 60).alias("b")).first()
     assert r.b == 2
@@ -214,7 +214,6 @@ def test_scorer_agreement_counts(spark):
 
 def test_top_k_per_group_equals_full_ranking(spark):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     from revsense.operators.ranking import top_k_per_group
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from revsense import schemas
 from revsense.operators import messages as msg
 from revsense.operators import stats
-from revsense.plans import workspace
+from revsense import workspace
 from revsense.sources import read_review_stream
 from revsense.streaming import store_job as sj
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revsense.operators import messages as msg
 from revsense.operators import stats
-from revsense.plans import workspace
+from revsense import workspace
 from revsense.sources import read_review_stream
 from revsense.streaming import jobs as sjobs
 from revsense.streaming import store_job as sj
