@@ -312,7 +312,7 @@ def score_and_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history followed by one streamed row per valid message, ids continuing."""
     store, _, history = _store_run(
-        spark, tables_dir, "stream-history", continue_tables=True, outputs={"review_history", "product_stats"}
+        spark, tables_dir, "stream-history", continue_tables=True, outputs={"review_history"}
     )
     return sj.current_history(store, history)
 

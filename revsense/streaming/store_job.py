@@ -57,6 +57,9 @@ STORE_TABLES = {
     "spike_events": SPIKE_EVENTS,
     "batch_log": BATCH_LOG,
 }
+# Tables that need each product's counters carried across micro-batches;
+# history rows and the batch log need only the arrival order.
+STATEFUL_TABLES = frozenset({"product_stats", "spike_events"})
 
 
 def scored_stream(
@@ -208,10 +211,14 @@ def start_store_stream(
     history. ``trigger`` is passed to ``DataStreamWriter.trigger``
     (default: process what is available, then stop). ``outputs`` names the
     tables to write (default all four); ids and the commit log are kept
-    either way.
+    either way. Without product_stats and spike_events the per-product
+    state step is left out of the plan; a checkpoint must be restarted
+    with the same ``outputs``.
     """
-    running = running_state(scored_stream(envelopes, model, dedup_horizon), stored_stats)
-    writer = StoreWriter(open_store(spark, root), last_stored_id, frozenset(outputs or STORE_TABLES))
+    wanted = frozenset(outputs or STORE_TABLES)
+    scored = scored_stream(envelopes, model, dedup_horizon)
+    running = running_state(scored, stored_stats) if wanted & STATEFUL_TABLES else scored
+    writer = StoreWriter(open_store(spark, root), last_stored_id, wanted)
     w = running.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(root, "checkpoint"))
     if query_name:
         w = w.queryName(query_name)

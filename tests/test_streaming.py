@@ -141,3 +141,21 @@ def test_live_trigger_picks_up_files_as_they_arrive(spark, archive):
     assert len(store.committed()) >= 2
     want = stats.upsert_product_stats(stored, msg.valid_messages(env, with_text=False))
     assert bag(sj.current_stats(store, stored), STATS_COLS) == bag(want, STATS_COLS)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_streamed_history_equals_batch_append(spark, scale):
+    from revsense.plans import message_jobs
+
+    d = tables_dir(scale)
+    cols = ["id", "product_id", "review", "sentiment", "timestamp"]
+    assert bag(sjobs.stream_review_history(spark, d), cols) == bag(message_jobs.append_review_history(spark, d), cols)
+
+
+def test_batch_log_counts_every_valid_message_once(spark, archive):
+    d, _, _ = archive
+    log = sjobs.stream_batch_summaries(spark, d).collect()
+    valid = msg.valid_messages(spark.read.parquet(f"{d}/review_messages.parquet"), with_text=False).count()
+    assert sum(r.reviews for r in log) == valid
+    assert all(len(r.signs) == r.reviews and set(r.signs) <= {"+", "-"} for r in log)
+    assert len({r.batch_id for r in log}) == len(log)
