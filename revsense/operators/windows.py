@@ -56,22 +56,32 @@ def compare_adjacent_windows(
     """Windows whose negative rate rose by more than ``threshold`` over the one just before.
 
     Both windows need ``min_reviews``; windows that are not adjacent are never
-    compared. An equi-join on the shifted start keeps a product's windows
-    spread over tasks.
+    compared. Each window is emitted twice, as itself and as the "previous"
+    of the window after it, and one aggregation on (product, window start)
+    pairs them up: the counts are read once, and grouping on the window as
+    well as the product keeps a product's windows spread over tasks.
     """
-    cur = counts.where(F.col("reviews") >= min_reviews)
-    prev = cur.select(
-        "product_id",
-        (F.col("window_start") + F.make_interval(secs=F.lit(window_seconds))).alias("window_start"),
-        F.col("negative_rate").alias("prev_rate"),
+    step = F.make_interval(secs=F.lit(window_seconds))
+    rate = F.col("negative_rate")
+    cur = F.struct(
+        F.col("window_start").alias("start"), F.lit(True).alias("is_cur"), F.col("reviews").alias("n"), rate.alias("r")
     )
-    j = cur.join(prev, ["product_id", "window_start"])
-    return j.where((F.col("negative_rate") - F.col("prev_rate")) > F.lit(threshold)).select(
-        "product_id",
-        "window_start",
-        "reviews",
-        "prev_rate",
-        F.col("negative_rate").alias("rate"),
+    nxt = F.struct(
+        (F.col("window_start") + step).alias("start"),
+        F.lit(False).alias("is_cur"),
+        F.col("reviews").alias("n"),
+        rate.alias("r"),
+    )
+    both = counts.where(F.col("reviews") >= min_reviews).select(
+        "product_id", F.inline(F.array(cur, nxt))
+    )
+    paired = both.groupBy("product_id", F.col("start").alias("window_start")).agg(
+        F.max(F.when(F.col("is_cur"), F.col("n"))).alias("reviews"),
+        F.max(F.when(~F.col("is_cur"), F.col("r"))).alias("prev_rate"),
+        F.max(F.when(F.col("is_cur"), F.col("r"))).alias("rate"),
+    )
+    return paired.where((F.col("rate") - F.col("prev_rate")) > F.lit(threshold)).select(
+        "product_id", "window_start", "reviews", "prev_rate", "rate"
     )
 
 

@@ -178,6 +178,36 @@ def test_windowed_spikes_catch_late_rise(spark):
     assert len(got) == 1 and got[0].prev_rate == 0.0 and got[0].rate == 1.0 and got[0].reviews == 5
 
 
+def test_adjacent_window_pairs_equal_brute_force(spark):
+    import random
+
+    from revsense.operators.windows import compare_adjacent_windows
+
+    rng = random.Random(7)
+    week = timedelta(days=7)
+    start = datetime(2025, 1, 2, tzinfo=timezone.utc)
+    rows = []
+    for p in range(12):
+        weeks = sorted(rng.sample(range(30), rng.randint(1, 20)))  # gaps make some windows non-adjacent
+        for w in weeks:
+            n = rng.randint(1, 12)
+            neg = rng.randint(0, n)
+            rows.append((f"P{p}", start + w * week, n, neg, neg / n))
+    counts = spark.createDataFrame(rows, "product_id string, window_start timestamp, reviews long, "
+                                         "negative_count long, negative_rate double")
+    by_key = {(r[0], r[1]): r for r in rows}
+    want = set()
+    for (p, ws), r in by_key.items():
+        prev = by_key.get((p, ws - week))
+        if prev and r[2] >= 5 and prev[2] >= 5 and r[4] - prev[4] > 0.15:
+            want.add((p, ws, r[2], prev[4], r[4]))
+    got = {
+        (r.product_id, r.window_start.replace(tzinfo=timezone.utc), r.reviews, r.prev_rate, r.rate)
+        for r in compare_adjacent_windows(counts).collect()
+    }
+    assert got == want and want
+
+
 def test_time_bucket_is_epoch_aligned(spark):
 
     r = spark.range(1).select(time_bucket(F.lit(datetime(1970, 1, 1, 0, 2, 30, tzinfo=timezone.utc)), 60).alias("b")).first()
