@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revsense.operators.ranking import cutoff_keeping, lowest_hash_cutoffs
+
 # Rows kept by the training cap, and repeats of each fallback example.
 DEFAULT_CAP = 60_000
 FALLBACK_REPEATS = 200
 DEFAULT_SEED = 42
+# Most rows a top-n may send to its single merge task before the cap
+# filters by a hash cutoff first.
+MERGE_ROWS_LIMIT = 2_000_000
 TRAIN_FRACTION = 0.8
 # Resolution of the hash split: a row trains when its hash falls in the
 # first TRAIN_FRACTION of this many slots.
@@ -74,29 +79,43 @@ def content_hash(seed: int, *cols: str) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
-def cap_rows(df: DataFrame, n: int = DEFAULT_CAP, seed: int = DEFAULT_SEED) -> DataFrame:
-    """At most ``n`` rows, the same ones on every run.
+def _lowest(df: DataFrame, h: Column, cutoff: int, n: int) -> DataFrame:
+    return df.where(h <= F.lit(cutoff)).orderBy(h, "text", "label").limit(n)
+
+
+def cap_rows(
+    df: DataFrame, n: int = DEFAULT_CAP, seed: int = DEFAULT_SEED, merge_limit: int = MERGE_ROWS_LIMIT
+) -> DataFrame:
+    """At most ``n`` rows, the same ones on every run: the ``n`` smallest content hashes.
 
-    A top-n by content hash runs as a partial top-n in every task followed
-    by one merge of at most n rows per task.
+    A top-n sends up to n rows from every input partition to one merge
+    task. While partitions x n stays within ``merge_limit`` that is the
+    cheapest plan; beyond it a counting pass first finds a hash cutoff
+    that keeps about 2n rows, so the merge stays bounded however many
+    tasks read the corpus. Both give the same rows.
     """
-    return df.orderBy(content_hash(seed, "label", "text"), "text", "label").limit(n)
+    h = content_hash(seed, "label", "text")
+    if df.rdd.getNumPartitions() * n <= merge_limit:
+        return df.orderBy(h, "text", "label").limit(n)
+    counts = lowest_hash_cutoffs(df, h).get(None)
+    return _lowest(df, h, cutoff_keeping(counts, n), n)
 
 
 def balanced_sample(df: DataFrame, n: int = DEFAULT_CAP, seed: int = DEFAULT_SEED) -> DataFrame:
     """Equally many rows of label 0.0 and 1.0, at most ``n`` in all.
 
-    ``k = min(n // 2, rows of each label)``; each label's k rows are a
-    seeded top-k by content hash, so each label is its own bounded top-k
-    and no label's rows meet in one task.
+    ``k = min(n // 2, rows of each label)``; each label's k rows are its k
+    smallest content hashes. One counting pass gives both label totals and
+    each label's hash cutoff, so no label's rows meet in one task.
     """
     rows = df.where(binary_labels()).select("label", "text")
-    counts = rows.agg(
-        F.count_if(F.col("label") == F.lit(0.0)).alias("neg"),
-        F.count_if(F.col("label") == F.lit(1.0)).alias("pos"),
-    ).first()
-    k = min(n // 2, counts["neg"], counts["pos"])
-    parts = [cap_rows(rows.where(F.col("label") == F.lit(v)), k, seed) for v in (0.0, 1.0)]
+    h = content_hash(seed, "label", "text")
+    counts = lowest_hash_cutoffs(rows, h, "label")
+    neg, pos = counts.get(0.0), counts.get(1.0)
+    k = min(n // 2, neg[-1] if neg else 0, pos[-1] if pos else 0)
+    parts = [
+        _lowest(rows.where(F.col("label") == F.lit(v)), h, cutoff_keeping(c, k), k) for v, c in ((0.0, neg), (1.0, pos))
+    ]
     return parts[0].unionByName(parts[1])
 
 

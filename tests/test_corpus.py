@@ -74,3 +74,27 @@ def test_split_sizes_and_random_option(spark, sf001):
     rnd = cp.split_corpus(rows, method="random")
     assert rnd.count() == rows.count()
     assert 0.7 < rnd.where("is_train").count() / rows.count() < 0.9
+
+
+def test_cap_equals_plain_top_n(spark):
+    # Made-up corpus with many exact copies, a NULL label and an empty text.
+    data = [(float(i % 2), f"text {i % 97}") for i in range(3000)] + [(None, "no label"), (1.0, "")]
+    rows = spark.createDataFrame(data, "label double, text string").repartition(9)
+    h = cp.content_hash(cp.DEFAULT_SEED, "label", "text")
+    for n in (0, 1, 7, 150, 2999, 3002, 5000):
+        want = sorted(rows.orderBy(h, "text", "label").limit(n).collect(), key=repr)
+        for merge_limit in (0, 10**9):  # the cutoff route and the plain top-n
+            got = cp.cap_rows(rows, n, merge_limit=merge_limit).collect()
+            assert sorted(got, key=repr) == want, (n, merge_limit)
+    assert cp.cap_rows(rows.limit(0), 10).count() == 0
+
+
+def test_hash_cutoff_keeps_about_twice_n(spark):
+    from revsense.operators.ranking import cutoff_keeping, lowest_hash_cutoffs
+
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("h"))
+    counts = lowest_hash_cutoffs(rows, F.col("h"))[None]
+    assert counts[-1] == 200_000 and counts == sorted(counts)
+    t = cutoff_keeping(counts, 1000)
+    kept = rows.where(F.col("h") <= t).count()
+    assert 1000 <= kept <= 4000
