@@ -101,3 +101,29 @@ def test_dashboard_report_has_every_product(spark, sf001):
     stats = spark.read.parquet(f"{sf001}/product_stats.parquet")
     assert out.count() == stats.count()
     assert out.where(F.col("banner").isNotNull()).count() == stats.where(F.col("alert") != "").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_recent_slice_gives_the_same_newest_rows(spark, scale):
+    hist = spark.read.parquet(f"{tables_dir(scale)}/review_history.parquet")
+    cols = ["id", "product_id", "review", "sentiment", "timestamp", "position"]
+    for n in (1, 15, 100, 10**7):
+        plain = reports.recent_reviews(hist, n, merge_limit=10**12).select(*cols).collect()
+        sliced = reports.recent_reviews(hist, n, merge_limit=0).select(*cols).collect()
+        assert sorted(sliced, key=repr) == sorted(plain, key=repr), n
+
+
+def test_recent_slice_keeps_ties_at_the_cutoff(spark):
+    from datetime import datetime, timedelta
+
+    t0 = datetime(2025, 3, 1, 12, 0, 0)
+    rows = [(i, "P", "r", "positive", t0 - timedelta(hours=3 * (i // 50))) for i in range(500)]
+    rows.append((999, "P", "r", "negative", None))
+    hist = spark.createDataFrame(rows, "id long, product_id string, review string, sentiment string, timestamp timestamp")
+    part = reports.recent_slice(hist, 120, first_span_seconds=1)
+    # 120 rows need at least three whole 50-row time groups; none is split, and the
+    # row without a time is only kept when the slice is the whole table.
+    n = part.count()
+    assert n >= 150 and n % 50 == 0
+    got = [r.id for r in reports.recent_reviews(hist, 120, merge_limit=0).orderBy("position").collect()]
+    assert got == sorted(range(150), key=lambda i: (i // 50, -i))[:120]
