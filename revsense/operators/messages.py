@@ -18,7 +18,7 @@ empty and white-space reviews are valid and nothing is trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsense import schemas
@@ -31,6 +31,7 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 REASON_MALFORMED = "malformed"
 REASON_NO_PRODUCT = "missing_product_id"
 REASON_NO_REVIEW = "missing_review"
+STATUS_VALID = "valid"
 
 
 def _value_text(value: Column) -> Column:
@@ -145,3 +146,23 @@ def invalid_review_messages(envelopes: DataFrame, topic: str = TOPIC) -> DataFra
         "topic", "partition", "offset", "broker_ts", "value", rejection_reason(parsed).alias("reason")
     )
     return dedupe_messages(rejected).drop("topic")
+
+
+def daily_message_quality(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
+    """Distinct messages per UTC day of broker time and decoding outcome.
+
+    Columns: day_start, status ('valid' or the rejection reason), messages,
+    share (of that day's distinct messages). The live job drops invalid
+    messages without a trace; this is the series that shows when a producer
+    starts sending bad payloads. Only the message key, broker time and
+    outcome are shuffled to remove copies, the counts are partial per task,
+    and the share is a window over the few outcome rows of each day.
+    """
+    parsed = parse_envelopes(envelopes, topic)
+    status = F.coalesce(rejection_reason(parsed), F.lit(STATUS_VALID))
+    rows = dedupe_messages(parsed.select(*MESSAGE_KEY, "broker_ts", status.alias("status")))
+    g = rows.groupBy(F.window("broker_ts", "1 day").alias("d"), "status").agg(F.count(F.lit(1)).alias("messages"))
+    per_day = Window.partitionBy("day_start")
+    return g.select(F.col("d.start").alias("day_start"), "status", "messages").withColumn(
+        "share", F.col("messages").cast("double") / F.sum("messages").over(per_day).cast("double")
+    )

@@ -43,6 +43,11 @@ def invalid_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_snapshot(rejected, workspace.new_folder(spark, "quarantine"))
 
 
+def daily_message_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of broker time: distinct messages by decoding outcome and each outcome's share."""
+    return msg.daily_message_quality(_envelopes(spark, tables_dir))
+
+
 def product_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counters, positive share, score and negative rate per product."""
     return stats.product_review_counts(_scored(spark, tables_dir))

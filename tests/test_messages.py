@@ -84,3 +84,49 @@ def test_valid_messages_keyword_flag(spark):
     env = envelopes(spark, [b'{"product_id":"A","review":"So BAD"}', b'{"product_id":"A","review":"nice"}'])
     got = rows(msg.valid_messages(env), ["offset", "is_neg"])
     assert got == [(0, 1), (1, 0)]
+
+
+def test_daily_quality_counts_each_message_once_per_outcome(spark):
+    from datetime import timedelta
+
+    # Made-up payloads on two days: copies of one message, a re-send, and every rejection kind.
+    good = b'{"product_id":"A","review":"fine"}'
+    day2 = TS + timedelta(days=1, hours=23)
+    data = [
+        (None, good, "product-reviews", 0, 1, TS, 0),
+        (None, good, "product-reviews", 0, 1, TS, 0),
+        (None, good, "product-reviews", 1, 1, TS, 0),
+        (None, b"{bad", "product-reviews", 0, 2, TS, 0),
+        (None, b'{"review":"x"}', "product-reviews", 0, 3, day2, 0),
+        (None, b'{"product_id":"A"}', "product-reviews", 0, 4, day2, 0),
+        (None, good, "product-reviews", 0, 5, day2, 0),
+        (None, good, "other-topic", 0, 6, day2, 0),
+    ]
+    env = spark.createDataFrame(data, schemas.ENVELOPE)
+    got = {(r.day_start.replace(tzinfo=timezone.utc), r.status): (r.messages, r.share)
+           for r in msg.daily_message_quality(env).collect()}
+    d1, d2 = TS, TS + timedelta(days=1)
+    assert got == {
+        (d1, "valid"): (2, 2 / 3),
+        (d1, "malformed"): (1, 1 / 3),
+        (d2, "missing_product_id"): (1, 1 / 3),
+        (d2, "missing_review"): (1, 1 / 3),
+        (d2, "valid"): (1, 1 / 3),
+    }
+
+
+def test_daily_quality_equals_decoded_and_quarantined(spark, sf001):
+    from collections import Counter
+
+    env = spark.read.parquet(f"{sf001}/review_messages.parquet")
+    want = Counter()
+    for r in msg.decode_review_messages(env).collect():
+        want[(int(r.broker_ts.timestamp() // 86400), "valid")] += 1
+    for r in msg.invalid_review_messages(env).collect():
+        want[(int(r.broker_ts.timestamp() // 86400), r.reason)] += 1
+    got = msg.daily_message_quality(env).collect()
+    assert {(int(r.day_start.timestamp() // 86400), r.status): r.messages for r in got} == dict(want)
+    per_day = Counter()
+    for r in got:
+        per_day[r.day_start] += r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in per_day.values())
