@@ -15,6 +15,12 @@ from revsense.functions import SPIKE_MIN_REVIEWS, SPIKE_THRESHOLD
 
 WEEK = "7 days"
 WEEK_SECONDS = 7 * 24 * 3600
+# The streaming detector trusts event times within 30 days of broker time
+# and waits 2 days for late messages before closing a window.
+EVENT_TIME_SLACK_SECONDS = 30 * 24 * 3600
+WATERMARK_SECONDS = 2 * 24 * 3600
+# Rank accuracy of the lag percentiles (rank error at most rows / accuracy).
+LAG_ACCURACY = 10_000
 # Largest magnitude of epoch seconds a microsecond TIMESTAMP can represent.
 MAX_EPOCH_SECONDS = 9.2e12
 
@@ -88,3 +94,43 @@ def compare_adjacent_windows(
 def windowed_spikes(scored: DataFrame, window: str = WEEK, window_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Adjacent-window negative spikes per product."""
     return compare_adjacent_windows(windowed_product_counts(scored, window), window_seconds)
+
+
+def event_time_lag(
+    scored: DataFrame,
+    watermark_seconds: int = WATERMARK_SECONDS,
+    slack_seconds: int = EVENT_TIME_SLACK_SECONDS,
+    accuracy: int = LAG_ACCURACY,
+) -> DataFrame:
+    """Per UTC day of broker time: how far behind their event time messages arrive.
+
+    ``lag_seconds = broker time - event time``. Columns: day_start, messages
+    (with an event time), median/p95/p99 lag from a mergeable quantile
+    sketch (partial per task), max lag, ``late`` (trusted, but arriving more
+    than the watermark delay after their event time: the streaming detector
+    drops these whenever the stream is otherwise current, since its
+    watermark trails the newest event time) and ``untrusted`` (event time
+    more than the slack away from broker time, ignored by the stream). Read
+    it to choose the watermark: a p99 well below it means few drops.
+    """
+    lag = (F.unix_micros(F.col("broker_ts")).cast("double") / F.lit(1e6)) - F.col("event_time")
+    rows = scored.where(F.col("event_time").isNotNull()).select("broker_ts", lag.alias("lag"))
+    trusted = F.abs(F.col("lag")) <= F.lit(float(slack_seconds))
+    q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
+    g = rows.groupBy(F.window("broker_ts", "1 day").alias("d")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        q.alias("q"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.count_if(trusted & (F.col("lag") > F.lit(float(watermark_seconds)))).alias("late"),
+        F.count_if(~trusted).alias("untrusted"),
+    )
+    return g.select(
+        F.col("d.start").alias("day_start"),
+        "messages",
+        F.col("q")[0].alias("median_lag_seconds"),
+        F.col("q")[1].alias("p95_lag_seconds"),
+        F.col("q")[2].alias("p99_lag_seconds"),
+        "max_lag_seconds",
+        "late",
+        "untrusted",
+    )

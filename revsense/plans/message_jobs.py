@@ -94,6 +94,11 @@ def windowed_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.windowed_product_counts(_scored(spark, tables_dir))
 
 
+def event_time_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of broker time: lag of broker time behind event time, and what the watermark would drop."""
+    return windows.event_time_lag(_scored(spark, tables_dir))
+
+
 def windowed_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent seven-day windows whose negative rate jumped by more than 0.15."""
     return windows.windowed_spikes(_scored(spark, tables_dir))

@@ -69,9 +69,9 @@ WINDOWS = T.StructType(
 # Event times further than this before or after the broker time are not
 # trusted for event-time windows: one message stamped in milliseconds would
 # otherwise move the watermark thousands of years ahead and close every window.
-EVENT_TIME_SLACK = "30 days"
+EVENT_TIME_SLACK = f"{win.EVENT_TIME_SLACK_SECONDS} seconds"
 # How long a window waits for late messages before it is closed and emitted.
-WINDOW_WATERMARK = "2 days"
+WINDOW_WATERMARK = f"{win.WATERMARK_SECONDS} seconds"
 
 
 def _await(q: StreamingQuery) -> None:

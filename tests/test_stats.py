@@ -267,3 +267,31 @@ def test_weekly_top_negative_products(spark, sf001):
         shares = [r.negative_share for r in rows]
         assert shares == sorted(shares, reverse=True)
         assert len(rows) <= 10
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_event_time_lag_equals_python(spark, scale):
+    from collections import defaultdict
+
+    from revsense.operators.windows import EVENT_TIME_SLACK_SECONDS, WATERMARK_SECONDS, event_time_lag
+
+    d = tables_dir(scale)
+    scored = msg.valid_messages(spark.read.parquet(f"{d}/review_messages.parquet"), with_text=False)
+    lags = defaultdict(list)
+    for r in scored.collect():
+        if r.event_time is not None:
+            lags[int(r.broker_ts.timestamp() // 86400)].append(r.broker_ts.timestamp() - r.event_time)
+    got = {int(r.day_start.timestamp() // 86400): r for r in event_time_lag(scored).collect()}
+    assert set(got) == set(lags)
+    for day, xs in lags.items():
+        r, xs = got[day], sorted(xs)
+        assert r.messages == len(xs)
+        assert r.max_lag_seconds == pytest.approx(xs[-1], abs=1e-3)
+        trusted = [x for x in xs if abs(x) <= EVENT_TIME_SLACK_SECONDS]
+        assert r.late == sum(1 for x in trusted if x > WATERMARK_SECONDS)
+        assert r.untrusted == len(xs) - len(trusted)
+        for p, v in ((0.5, r.median_lag_seconds), (0.95, r.p95_lag_seconds), (0.99, r.p99_lag_seconds)):
+            # Fewer rows than the sketch's accuracy: the value is within one rank of the exact one.
+            i = p * (len(xs) - 1)
+            lo, hi = xs[max(0, int(i) - 1)], xs[min(len(xs) - 1, int(i) + 2)]
+            assert lo - 1e-3 <= v <= hi + 1e-3

@@ -159,3 +159,25 @@ def test_batch_log_counts_every_valid_message_once(spark, archive):
     assert sum(r.reviews for r in log) == valid
     assert all(len(r.signs) == r.reviews and set(r.signs) <= {"+", "-"} for r in log)
     assert len({r.batch_id for r in log}) == len(log)
+
+
+def test_window_stream_emits_closed_windows_equal_to_batch(spark, archive):
+    from revsense.operators import windows as win
+
+    d, env, _ = archive
+    root = workspace.new_folder(spark, "stream-windows-test")
+    sjobs.start_window_stream(read_review_stream(spark, f"{d}/review_messages.parquet"), root).awaitTermination()
+    store = sjobs.BatchStore(spark, os.path.join(root, "tables"), {"windows": sjobs.WINDOWS})
+    got = store.read("windows")
+
+    rows = msg.valid_messages(env, with_text=False).where(F.col("event_time").isNotNull())
+    lag = F.unix_micros(F.col("broker_ts")).cast("double") / F.lit(1e6) - F.col("event_time")
+    trusted = rows.where(F.abs(lag) <= F.lit(float(win.EVENT_TIME_SLACK_SECONDS)))
+    newest = trusted.agg(F.max("event_time")).first()[0]
+    closed_by = F.timestamp_seconds(F.lit(newest - win.WATERMARK_SECONDS))
+    want = win.windowed_product_counts(trusted).where(
+        F.col("window_start") + F.make_interval(secs=F.lit(win.WEEK_SECONDS)) <= closed_by
+    )
+    cols = ["product_id", "window_start", "reviews", "negative_count", "negative_rate"]
+    assert bag(got, cols) == bag(want, cols)
+    assert got.count() > 0
