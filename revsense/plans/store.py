@@ -4,6 +4,8 @@ A store is a folder holding several tables and one commit log::
 
     <table>/batch=<N>/attempt=<id>/part-*.parquet   rows of <table> written by batch N
     _commits/<N, 12 digits>/part-*.json            batch, last_id, attempts per table
+    _base/<table>/upto=<N>-<id>/part-*.parquet     compacted rows of batches up to N
+    _bases/<table>-<N>-<id>/part-*.json            table, upto, path of a compacted base
 
 A batch becomes visible when its marker is written, and readers take only
 the attempts the markers name. So the tables of one batch appear together
@@ -13,6 +15,11 @@ overwritten: each attempt writes to a fresh folder. A table needs no
 creating: before its first commit it reads as an empty frame of its schema,
 and stored rows that a store continues (a stored history, stored counters)
 stay where they are and are read beside it.
+
+A long-running stream adds one folder per batch and table; ``compact``
+writes every committed batch of a table as one base snapshot and records
+it with its own marker, and later reads start from the newest base. The
+batch folders stay in place; only reading skips them.
 """
 
 from __future__ import annotations
@@ -32,6 +39,14 @@ _MARKER = T.StructType(
     ]
 )
 
+_BASE = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("upto", T.LongType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
 
 def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new folder and return the stored copy.
@@ -97,20 +112,62 @@ class BatchStore:
         marker = self.spark.createDataFrame([(batch, last_id, attempts)], _MARKER)
         marker.coalesce(1).write.mode("errorifexists").json(self._marker(batch))
 
+    def base(self, table: str):
+        """The newest compacted base of ``table`` (table, upto, path), or None."""
+        try:
+            reader = self.spark.read.option("recursiveFileLookup", "true").schema(_BASE)
+            rows = reader.json(os.path.join(self.root, "_bases")).where(f"table = '{table}'").collect()
+        except AnalysisException:
+            return None
+        return max(rows, key=lambda r: r.upto, default=None)
+
+    def compact(self, table: str) -> int | None:
+        """Write every committed batch of ``table`` as one base; returns the last batch it covers.
+
+        The base keeps each row's batch number, so readers that take the
+        latest row per key by batch give the same answer as before.
+        """
+        upto = max((r.batch for r in self.committed() if table in r.attempts), default=None)
+        current = self.base(table)
+        if upto is None or (current is not None and current.upto >= upto):
+            return None if current is None else current.upto
+        path = os.path.join(self.root, "_base", table, f"upto={upto}-{uuid.uuid4().hex[:12]}")
+        self._read_upto(table, upto).write.mode("errorifexists").parquet(path)
+        marker = self.spark.createDataFrame([(table, upto, path)], _BASE)
+        marker.coalesce(1).write.mode("errorifexists").json(
+            os.path.join(self.root, "_bases", f"{table}-{upto:012d}-{uuid.uuid4().hex[:12]}")
+        )
+        return upto
+
     def read(self, table: str, with_batch: bool = False) -> DataFrame:
         """Committed rows of ``table``, optionally with the batch that wrote them."""
-        schema = self.tables[table]
-        paths = [self._data(table, r.batch, r.attempts[table]) for r in self.committed() if table in r.attempts]
-        if not paths:
-            empty = self.spark.createDataFrame([], schema)
-            return empty.selectExpr("*", "CAST(NULL AS BIGINT) AS batch") if with_batch else empty
-        full = T.StructType(
-            schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
-        )
-        df = (
-            self.spark.read.option("basePath", os.path.join(self.root, table))
-            .schema(full)
-            .parquet(*paths)
-            .drop("attempt")
-        )
+        df = self._read_upto(table, None)
         return df if with_batch else df.drop("batch")
+
+    def _read_upto(self, table: str, upto: int | None) -> DataFrame:
+        schema = self.tables[table]
+        with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+        base = self.base(table)
+        after = -1 if base is None else base.upto
+        paths = [
+            self._data(table, r.batch, r.attempts[table])
+            for r in self.committed()
+            if table in r.attempts and r.batch > after and (upto is None or r.batch <= upto)
+        ]
+        frames = []
+        if base is not None:
+            frames.append(self.spark.read.schema(with_batch).parquet(base.path))
+        if paths:
+            full = T.StructType(with_batch.fields + [T.StructField("attempt", T.StringType())])
+            frames.append(
+                self.spark.read.option("basePath", os.path.join(self.root, table))
+                .schema(full)
+                .parquet(*paths)
+                .drop("attempt")
+            )
+        if not frames:
+            return self.spark.createDataFrame([], with_batch)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
