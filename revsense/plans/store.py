@@ -4,8 +4,8 @@ A store is a folder holding several tables and one commit log::
 
     <table>/batch=<N>/attempt=<id>/part-*.parquet   rows of <table> written by batch N
     _commits/<N, 12 digits>/part-*.json            batch, last_id, attempts per table
-    _base/<table>/upto=<N>-<id>/part-*.parquet     compacted rows of batches up to N
-    _bases/<table>-<N>-<id>/part-*.json            table, upto, path of a compacted base
+    _base/<table>/upto=<N>-<id>/part-*.parquet     compacted rows of batches after M up to N
+    _bases/<table>-<N>-<id>/part-*.json            table, from_batch M, upto N, path
 
 A batch becomes visible when its marker is written, and readers take only
 the attempts the markers name. So the tables of one batch appear together
@@ -17,9 +17,12 @@ and stored rows that a store continues (a stored history, stored counters)
 stay where they are and are read beside it.
 
 A long-running stream adds one folder per batch and table; ``compact``
-writes every committed batch of a table as one base snapshot and records
-it with its own marker, and later reads start from the newest base. The
-batch folders stay in place; only reading skips them.
+writes the committed batches since the last compaction as one segment and
+records it with its own marker. Segments chain by their batch ranges, so
+each compaction reads only new batches, and readers take the chain of
+segments and then the batches after it. The batch folders stay in place;
+only reading skips them. Compaction runs from one process at a time; a
+segment written twice for the same range is read once.
 """
 
 from __future__ import annotations
@@ -42,6 +45,7 @@ _MARKER = T.StructType(
 _BASE = T.StructType(
     [
         T.StructField("table", T.StringType()),
+        T.StructField("from_batch", T.LongType()),
         T.StructField("upto", T.LongType()),
         T.StructField("path", T.StringType()),
     ]
@@ -112,28 +116,35 @@ class BatchStore:
         marker = self.spark.createDataFrame([(batch, last_id, attempts)], _MARKER)
         marker.coalesce(1).write.mode("errorifexists").json(self._marker(batch))
 
-    def base(self, table: str):
-        """The newest compacted base of ``table`` (table, upto, path), or None."""
+    def segments(self, table: str) -> list:
+        """The chain of compacted segments of ``table``, oldest first (rows: from_batch, upto, path)."""
         try:
             reader = self.spark.read.option("recursiveFileLookup", "true").schema(_BASE)
             rows = reader.json(os.path.join(self.root, "_bases")).where(f"table = '{table}'").collect()
         except AnalysisException:
-            return None
-        return max(rows, key=lambda r: r.upto, default=None)
+            return []
+        chain, end = [], -1
+        for r in sorted(rows, key=lambda r: (r.from_batch, r.path)):
+            if r.from_batch == end:
+                chain.append(r)
+                end = r.upto
+        return chain
 
     def compact(self, table: str) -> int | None:
-        """Write every committed batch of ``table`` as one base; returns the last batch it covers.
+        """Write the committed batches of ``table`` since the last segment as a new segment.
 
-        The base keeps each row's batch number, so readers that take the
-        latest row per key by batch give the same answer as before.
+        Returns the last batch the segments cover (None before any commit).
+        Rows keep their batch number, so readers that take the latest row
+        per key by batch give the same answer as before.
         """
+        chain = self.segments(table)
+        after = chain[-1].upto if chain else -1
         upto = max((r.batch for r in self.committed() if table in r.attempts), default=None)
-        current = self.base(table)
-        if upto is None or (current is not None and current.upto >= upto):
-            return None if current is None else current.upto
+        if upto is None or upto <= after:
+            return chain[-1].upto if chain else None
         path = os.path.join(self.root, "_base", table, f"upto={upto}-{uuid.uuid4().hex[:12]}")
-        self._read_upto(table, upto).write.mode("errorifexists").parquet(path)
-        marker = self.spark.createDataFrame([(table, upto, path)], _BASE)
+        self._batches(table, after, upto).write.mode("errorifexists").parquet(path)
+        marker = self.spark.createDataFrame([(table, after, upto, path)], _BASE)
         marker.coalesce(1).write.mode("errorifexists").json(
             os.path.join(self.root, "_bases", f"{table}-{upto:012d}-{uuid.uuid4().hex[:12]}")
         )
@@ -141,33 +152,30 @@ class BatchStore:
 
     def read(self, table: str, with_batch: bool = False) -> DataFrame:
         """Committed rows of ``table``, optionally with the batch that wrote them."""
-        df = self._read_upto(table, None)
-        return df if with_batch else df.drop("batch")
-
-    def _read_upto(self, table: str, upto: int | None) -> DataFrame:
-        schema = self.tables[table]
-        with_batch = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-        base = self.base(table)
-        after = -1 if base is None else base.upto
+        schema = self._with_batch(table)
+        chain = self.segments(table)
+        out = self._batches(table, chain[-1].upto if chain else -1, None)
+        if chain:
+            out = self.spark.read.schema(schema).parquet(*[r.path for r in chain]).unionByName(out)
+        return out if with_batch else out.drop("batch")
+
+    def _with_batch(self, table: str) -> T.StructType:
+        return T.StructType(self.tables[table].fields + [T.StructField("batch", T.LongType())])
+
+    def _batches(self, table: str, after: int, upto: int | None) -> DataFrame:
+        """Committed batch folders of ``table`` with ``after < batch <= upto``."""
+        schema = self._with_batch(table)
         paths = [
             self._data(table, r.batch, r.attempts[table])
             for r in self.committed()
             if table in r.attempts and r.batch > after and (upto is None or r.batch <= upto)
         ]
-        frames = []
-        if base is not None:
-            frames.append(self.spark.read.schema(with_batch).parquet(base.path))
-        if paths:
-            full = T.StructType(with_batch.fields + [T.StructField("attempt", T.StringType())])
-            frames.append(
-                self.spark.read.option("basePath", os.path.join(self.root, table))
-                .schema(full)
-                .parquet(*paths)
-                .drop("attempt")
-            )
-        if not frames:
-            return self.spark.createDataFrame([], with_batch)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
+        return (
+            self.spark.read.option("basePath", os.path.join(self.root, table))
+            .schema(full)
+            .parquet(*paths)
+            .drop("attempt")
+        )

@@ -37,6 +37,7 @@ def test_compaction_keeps_rows_and_batches(spark):
     after = bag(store.read("t", with_batch=True))
     assert after == before + Counter({("a", 40, 4): 1})
     assert store.compact("t") == 4
+    assert [(r.from_batch, r.upto) for r in store.segments("t")] == [(-1, 2), (2, 4)]
     assert bag(store.read("t", with_batch=True)) == after
     latest = store.read("t", with_batch=True).groupBy("k").agg(F.max_by("v", "batch").alias("v"))
     assert {r.k: r.v for r in latest.collect()} == {"a": 40, "b": 20}
@@ -55,3 +56,16 @@ def test_compacted_stream_tables_give_the_same_stats(spark):
         assert store.compact(table) is not None
     assert bag(sj.current_stats(store, stats).select(*cols)) == before
     assert bag(sj.current_history(store)) == history
+
+
+def test_a_segment_written_twice_is_read_once(spark):
+    store = BatchStore(spark, workspace.new_folder(spark, "store-twice-test"), {"t": SCHEMA})
+    commit_batch(spark, store, 0, [("a", 1)])
+    before = bag(store.read("t", with_batch=True))
+    # Two compactions that both saw no earlier segment, as two processes racing would.
+    segments = store.segments
+    store.segments = lambda table: []
+    assert store.compact("t") == 0 and store.compact("t") == 0
+    store.segments = segments
+    assert len(store.segments("t")) == 1
+    assert bag(store.read("t", with_batch=True)) == before
