@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.llm import language, quality, toxicity
+from revsense.llm import contamination, language, near_duplicates, quality, toxicity
 from revsense.llm.samples import labelled_sample
 from revsense.sources.tables import table_path
 
@@ -59,3 +59,22 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(labelled_sample(docs, docs.where(~held_out(5, 0)), "lang", LANGUAGE_SAMPLE))
     found = language.predict(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of near-duplicates of every document, and whether it is the one to keep."""
+    found = near_duplicates.components(read(spark, tables_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and a digest of those items."""
+    found = contamination.contaminated(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
