@@ -32,7 +32,7 @@ def words(text: Column) -> Column:
 
 def n_words(text: Column) -> Column:
     """Number of words of a text; null has none."""
-    found = F.split(text, _BETWEEN)
+    found = F.split(F.lower(text), _BETWEEN)
     ends = (F.get(found, F.lit(0)) == "").cast("long") + (F.element_at(found, -1) == "").cast("long")
     return F.greatest(F.coalesce(F.size(found) - ends, F.lit(0)), F.lit(0)).cast("long")
 
