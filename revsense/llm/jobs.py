@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.llm import contamination, language, near_duplicates, quality, toxicity
+from revsense.llm import contamination, language, mixing, near_duplicates, page_templates, quality, token_files, toxicity
 from revsense.llm.samples import labelled_sample
 from revsense.sources.tables import table_path
+from revsense.workspace import new_folder
 
 # Labelled documents that a model is fitted on, at most.
 QUALITY_SAMPLE = 3000
@@ -78,3 +81,25 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    return page_templates.extract(read(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long")
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and its source's target."""
+    mixed = mixing.mix(read(spark, tables_dir, "documents"))
+    taken = (F.col("size") * F.col("times")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def token_spans(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids and return, from the files, where each lies and its checksum."""
+    folder = new_folder(spark, "token-files")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write(read(spark, tables_dir, "documents"), folder, path)
+    return token_files.checksums(token_files.read(spark, folder))

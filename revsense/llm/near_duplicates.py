@@ -122,10 +122,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Component of each set with a partner: id and component."""
     need = F.ceil(F.col("n") * percent / 100)
-    members = stage_table(
-        _rarest_shared(sets, need).select("id", "n", "alone", F.explode("values").alias("v")), "inverted-lists"
-    )
-    close = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
+    members = _rarest_shared(sets, need).select("id", "n", "alone", F.explode("values").alias("v"))
+    members = stage_table(members, "inverted-lists")
+
+    def close(n: Column, alone: Column, m: Column, other: Column) -> Column:
+        """Whether two sets may be similar enough, given their sizes and the values that no other set has."""
+        return (100 + percent) * F.least(n - alone, m - other) >= percent * (n + m)
+
+    # Heavily changed copies fit none of their list, not even its smallest set.
+    smallest = members.groupBy("v").agg(F.min("n").alias("low"))
+    members = members.join(smallest, "v").where(close(F.col("n"), F.col("alone"), F.col("low"), F.lit(0))).drop("low")
+    members = stage_table(members, "possible-partners")
     known = members.select("id").distinct().withColumn("component", F.col("id"))
     links = None
     for turn in range(STAR_ROUNDS + 1):
@@ -140,13 +147,17 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             # In turn, the most typical member of the lowest, the highest and the lowest component.
             end = F.col("component") if turn % 2 == 0 else -F.col("component")
             order = F.struct("alone", "id") if not turn else F.struct(end, F.col("alone"), F.col("id"))
-            hubs = lists.groupBy("v").agg(F.min_by(F.struct("id", "n", "component"), order).alias("hub"))
+            hubs = lists.groupBy("v").agg(F.min_by(F.struct("id", "n", "alone", "component"), order).alias("hub"))
             pairs = lists.join(hubs, "v").where(F.col("component") != F.col("hub.component"))
-            pairs = pairs.where(close(F.col("n"), F.col("hub.n"))).select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
+            pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("hub.n"), F.col("hub.alone"))).select(
+                F.col("hub.id").alias("a"), F.col("id").alias("b")
+            )
         else:
-            other = lists.select("v", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
+            other = lists.select(
+                "v", F.col("id").alias("b"), F.col("n").alias("m"), F.col("alone").alias("o"), F.col("component").alias("c")
+            )
             pairs = lists.join(other, "v").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("c")))
-            pairs = pairs.where(close(F.col("n"), F.col("m"))).select(F.col("id").alias("a"), "b")
+            pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("m"), F.col("o"))).select(F.col("id").alias("a"), "b")
         found = stage_table(_similar(pairs.distinct(), sets, percent), "links")
         links = found if links is None else links.union(found)
         known = connected(known.select("id"), links)
