@@ -7,9 +7,10 @@ values: inverted lists over just those values find every document that may
 have a partner. For these few the full sets are made, narrowed down in the
 same way, and links are confirmed on the full sets.
 
-No list is expanded into all of its pairs. Equal sets count as one document.
-In each list, the most typical member is compared with all others first;
-later only members that are still in different components are compared.
+Equal sets count as one document. In each list, the most typical member is
+compared with all others first, then the least changed copy with those changed
+at the same place. Only members that are still in different components, and
+may be similar by their sizes, are compared in pairs.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ SKETCH_SHARED = 40
 PERCENT = 85
 # Document ids are broadcast up to this number, about 16 MB; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-STAR_ROUNDS = 3
 
 _KINDS = np.ones(256, np.uint8)
 _KINDS[[0x20, *range(9, 14)]] = 0
@@ -110,13 +110,14 @@ def _rarest_shared(sets: DataFrame, need: Column) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs a, b whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs a, b with what their full sets share, what their union holds, and what b lacks of a."""
     left = sets.select(F.col("id").alias("a"), F.col("values").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("values").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    union = F.size("x") + F.size("y") - both
-    return pairs.join(right, "b").join(left, "a").where(100 * both >= percent * union).select("a", "b")
+    lacks = F.array_except("x", "y")
+    found = pairs.join(right, "b").join(left, "a").select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), lacks.alias("lacks"))
+    both = F.col("n") - F.size("lacks")
+    return found.select("a", "b", both.alias("both"), (F.col("n") + F.col("m") - both).alias("union"), "lacks")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -133,35 +134,37 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     smallest = members.groupBy("v").agg(F.min("n").alias("low"))
     members = members.join(smallest, "v").where(close(F.col("n"), F.col("alone"), F.col("low"), F.lit(0))).drop("low")
     members = stage_table(members, "possible-partners")
-    known = members.select("id").distinct().withColumn("component", F.col("id"))
-    links = None
-    for turn in range(STAR_ROUNDS + 1):
-        lists = members.join(known, "id") if turn else members.withColumn("component", F.col("id"))
-        if turn:
-            mixed_lists = lists.groupBy("v").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            lists = lists.join(mixed_lists.where("low < high").select("v"), "v")
-            lists = stage_table(lists, "open-lists")
-            if lists.isEmpty():
-                break
-        if turn < STAR_ROUNDS:
-            # In turn, the most typical member of the lowest, the highest and the lowest component.
-            end = F.col("component") if turn % 2 == 0 else -F.col("component")
-            order = F.struct("alone", "id") if not turn else F.struct(end, F.col("alone"), F.col("id"))
-            hubs = lists.groupBy("v").agg(F.min_by(F.struct("id", "n", "alone", "component"), order).alias("hub"))
-            pairs = lists.join(hubs, "v").where(F.col("component") != F.col("hub.component"))
-            pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("hub.n"), F.col("hub.alone"))).select(
-                F.col("hub.id").alias("a"), F.col("id").alias("b")
-            )
-        else:
-            other = lists.select(
-                "v", F.col("id").alias("b"), F.col("n").alias("m"), F.col("alone").alias("o"), F.col("component").alias("c")
-            )
-            pairs = lists.join(other, "v").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("c")))
-            pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("m"), F.col("o"))).select(F.col("id").alias("a"), "b")
-        found = stage_table(_similar(pairs.distinct(), sets, percent), "links")
-        links = found if links is None else links.union(found)
-        known = connected(known.select("id"), links)
-    return known
+    ids = stage_table(members.select("id").distinct(), "members")
+    alike = 100 * F.col("both") >= percent * F.col("union")
+
+    # The most typical member of each list, with the fewest values of its own, is compared with all others.
+    hubs = members.groupBy("v").agg(F.min_by(F.struct("id", "n", "alone"), F.struct("alone", "id")).alias("hub"))
+    pairs = members.join(hubs, "v").where(F.col("id") != F.col("hub.id"))
+    pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("hub.n"), F.col("hub.alone")))
+    pairs = pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+    stars = stage_table(_compared(pairs, sets), "stars")
+    links = stars.where(alike).select("a", "b")
+
+    # Copies changed at the same place lack the same values of the hub. There, the least changed one is the next hub.
+    changed = stars.where(2 * F.col("both") >= F.col("union"))
+    changed = changed.select("a", "b", F.size("lacks").alias("size"), F.explode("lacks").alias("v"))
+    least = changed.groupBy("a", "v").agg(F.min_by("b", F.struct("size", "b")).alias("hub"))
+    pairs = changed.join(least, ["a", "v"]).where("b != hub").select(F.col("hub").alias("a"), "b").distinct()
+    links = links.union(stage_table(_compared(pairs, sets).where(alike).select("a", "b"), "links"))
+    known = connected(ids, links)
+
+    # What is left may only link members of one list that lie in different components.
+    lists = members.join(known, "id")
+    ends = lists.groupBy("v").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    lists = stage_table(lists.join(ends.where("low < high").select("v"), "v"), "open-lists")
+    other = lists.select(
+        "v", F.col("id").alias("b"), F.col("n").alias("m"), F.col("alone").alias("o"), F.col("component").alias("c")
+    )
+    pairs = lists.join(other, "v").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("c")))
+    pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("m"), F.col("o")))
+    pairs = stage_table(pairs.select(F.col("id").alias("a"), "b").distinct(), "open-pairs")
+    found = stage_table(_compared(pairs, sets).where(alike).select("a", "b"), "links")
+    return known if found.isEmpty() else connected(ids, links.union(found))
 
 
 def components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
