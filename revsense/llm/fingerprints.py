@@ -25,18 +25,19 @@ KEPT = 64
 _DIGITS = 8
 
 
-def _tossed(symbols: np.ndarray) -> np.ndarray:
-    """Labels below 6 from symbols of which no two neighbours are equal; neighbours stay different.
+def _tossed(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Small labels from symbols of which no two neighbours are equal; neighbours stay different.
 
     A label is the place of the lowest bit in which a symbol differs from the
-    one before it, and that bit.
+    one before it, and that bit. The ``first`` symbol of each part counts as
+    different in its lowest bit, so that no part depends on another.
     """
     labels = symbols
     for _ in range(4):
-        if len(labels) < 2:
-            break
         kind = labels.dtype.type
-        before = np.concatenate([labels[:1] ^ kind(1), labels[:-1]])
+        before = np.empty_like(labels)
+        before[1:] = labels[:-1]
+        before[first] = labels[first] ^ kind(1)
         changed = labels ^ before
         place = np.bitwise_count((changed & (~changed + kind(1))) - kind(1))
         labels = (2 * place + ((labels >> place.astype(labels.dtype)) & kind(1)).astype(np.uint8)).astype(np.uint8)
@@ -51,7 +52,7 @@ def _phrases(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     n = len(symbols)
     first = np.ones(n, bool)
     np.not_equal(symbols[1:], symbols[:-1], out=first[1:])
-    first[starts[:-1][starts[:-1] < n]] = True
+    first[starts[:-1]] = True
     at = np.flatnonzero(first)
     length = np.diff(np.append(at, n))
     once = symbols[at]
@@ -59,24 +60,28 @@ def _phrases(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     once[many] = mixed(once[many] + length[many].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     starts = np.searchsorted(at, starts)
 
-    labels = _tossed(once)
-    begins = np.zeros(len(once), bool)
-    begins[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
-    begins[starts[:-1][starts[:-1] < len(once)]] = True
+    labels = _tossed(once, starts[:-1])
+    after = np.zeros_like(labels)
+    after[:-1] = labels[1:]
+    after[starts[1:] - 1] = 0
+    begins = labels >= after
+    begins[1:] &= labels[1:] > labels[:-1]
+    begins[starts[:-1]] = True
     begin = np.flatnonzero(begins)
     names = run_hashes(once, begin, np.append(begin[1:], len(once)))
     return names, np.searchsorted(begin, starts)
 
 
 def phrase_names(column: pa.Array) -> list[np.ndarray]:
-    """The distinct names of each text's phrases, in order, without the finest level if there are others."""
+    """The distinct names of each text's phrases above the finest level, in order."""
     data, starts = flat_texts(column)
     found: list[list[np.ndarray]] = [[] for _ in range(len(column))]
     for owner, cuts, block in blocks(data, starts):
         symbols = byte_codes()[block]
         for level in range(LEVELS):
             symbols, cuts = _phrases(symbols, cuts)
-            if level or len(symbols) == len(owner):
+            # The finest phrases are common to most texts.
+            if level:
                 for i, text in enumerate(owner):
                     found[text].append(symbols[cuts[i] : cuts[i + 1]])
     return [np.unique(np.concatenate(x)) if x else np.zeros(0, np.uint64) for x in found]
