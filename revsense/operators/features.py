@@ -1,131 +1,18 @@
 """Text features of the sentiment model: tokens, stop words, hashed counts, IDF.
 
-The model's own stages are MLlib's (``Tokenizer``, ``StopWordsRemover``,
-``HashingTF``, ``IDF``). For per-bucket tables - term counts and document
-frequencies as rows - the bucket of each token is computed by a vectorised
-pandas UDF that uses the same hash as ``HashingTF``: MurmurHash3 x86 32-bit
-with seed 42 over the token's UTF-8 bytes, read as a signed integer and
-taken non-negative modulo the number of buckets. Counting happens inside
-the UDF per document, so no per-token rows are shuffled.
+All stages are MLlib's (``Tokenizer``, ``StopWordsRemover``, ``HashingTF``,
+``IDF``). Per-bucket tables, term counts and document frequencies as rows, are
+read from the vectors that ``HashingTF`` makes, so no per-token rows are
+shuffled.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Python workers receive this module's UDF code by value, so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NUM_FEATURES = 10_000
-HASH_SEED = 42
-
-# MurmurHash3 x86 32-bit constants.
-_C1 = np.uint32(0xCC9E2D51)
-_C2 = np.uint32(0x1B873593)
-_M5 = np.uint32(5)
-_N1 = np.uint32(0xE6546B64)
-_F1 = np.uint32(0x85EBCA6B)
-_F2 = np.uint32(0xC2B2AE35)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
-
-
-def _mix_k1(k: np.ndarray) -> np.ndarray:
-    k = k * _C1
-    k = _rotl(k, 15)
-    return k * _C2
-
-
-def murmur3_32(tokens: list[bytes], seed: int = HASH_SEED) -> np.ndarray:
-    """MurmurHash3 x86 32-bit of each byte string, as signed int32.
-
-    Tokens of one byte length are hashed together as a matrix, one
-    4-byte block column at a time.
-    """
-    out = np.zeros(len(tokens), dtype=np.int32)
-    if not tokens:
-        return out
-    lengths = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=len(tokens))
-    for length in np.unique(lengths):
-        idx = np.nonzero(lengths == length)[0]
-        length = int(length)
-        h = np.full(len(idx), seed, dtype=np.uint32)
-        if length:
-            raw = np.frombuffer(b"".join(tokens[i] for i in idx), dtype=np.uint8).reshape(len(idx), length)
-        else:
-            raw = np.zeros((len(idx), 0), dtype=np.uint8)
-        nblocks = length // 4
-        if nblocks:
-            blocks = np.ascontiguousarray(raw[:, : nblocks * 4]).view("<u4").reshape(len(idx), nblocks)
-            for j in range(nblocks):
-                h ^= _mix_k1(blocks[:, j].astype(np.uint32))
-                h = _rotl(h, 13)
-                h = h * _M5 + _N1
-        tail = length - nblocks * 4
-        if tail:
-            k = np.zeros(len(idx), dtype=np.uint32)
-            for i in range(tail):
-                k ^= raw[:, nblocks * 4 + i].astype(np.uint32) << np.uint32(8 * i)
-            h ^= _mix_k1(k)
-        h ^= np.uint32(length)
-        h ^= h >> np.uint32(16)
-        h = h * _F1
-        h ^= h >> np.uint32(13)
-        h = h * _F2
-        h ^= h >> np.uint32(16)
-        out[idx] = h.view(np.int32)
-    return out
-
-
-def bucket_of(tokens: list[str], num_features: int = NUM_FEATURES) -> np.ndarray:
-    """The HashingTF bucket of each token."""
-    h = murmur3_32([t.encode("utf-8") for t in tokens]).astype(np.int64)
-    return np.mod(h, num_features)
-
-
-def _flatten(words: pd.Series) -> tuple[list[str], np.ndarray]:
-    sizes = np.fromiter((0 if w is None else len(w) for w in words), dtype=np.int64, count=len(words))
-    flat = [t for w in words if w is not None for t in w]
-    return flat, sizes
-
-
-def term_count_udf(num_features: int = NUM_FEATURES):
-    """A pandas UDF: token array -> struct(buckets array<int>, tf array<long>), buckets ascending."""
-
-    @F.pandas_udf(
-        T.StructType(
-            [
-                T.StructField("buckets", T.ArrayType(T.IntegerType())),
-                T.StructField("tf", T.ArrayType(T.LongType())),
-            ]
-        )
-    )
-    def term_counts(words: pd.Series) -> pd.DataFrame:
-        if len(words) == 0:
-            return pd.DataFrame({"buckets": [], "tf": []})
-        flat, sizes = _flatten(words)
-        row = np.repeat(np.arange(len(words), dtype=np.int64), sizes)
-        keys = row * num_features + bucket_of(flat, num_features)
-        uniq, counts = np.unique(keys, return_counts=True)
-        urow = uniq // num_features
-        ubucket = (uniq % num_features).astype(np.int32)
-        cuts = np.searchsorted(urow, np.arange(1, len(words)))
-        buckets = np.split(ubucket, cuts)
-        tfs = np.split(counts.astype(np.int64), cuts)
-        return pd.DataFrame({"buckets": buckets, "tf": tfs})
-
-    return term_counts
 
 
 def tokenize(df: DataFrame, text_col: str, out: str = "words") -> DataFrame:
@@ -144,14 +31,20 @@ def remove_stop_words(df: DataFrame, words_col: str = "words", out: str = "filte
     return remover.transform(df)
 
 
+def _term_vectors(docs: DataFrame, words_col: str, num_features: int, *columns: Column) -> DataFrame:
+    """``columns`` and ``tf``, a struct with the used bucket ``indices`` and their ``values``."""
+    hashed = hashing_tf(num_features, words_col, "_tf").transform(docs)
+    return hashed.select(*columns, F.unwrap_udt("_tf").alias("tf"))
+
+
 def hashed_term_counts(docs: DataFrame, id_col: str = "id", words_col: str = "words",
                        num_features: int = NUM_FEATURES) -> DataFrame:
     """(id, bucket, tf): tokens per hash bucket per document, one row per used bucket."""
-    tc = term_count_udf(num_features)(F.col(words_col))
-    per_doc = docs.select(F.col(id_col).alias("id"), tc.alias("tc"))
-    return per_doc.select(
-        "id", F.explode(F.arrays_zip(F.col("tc.buckets").alias("bucket"), F.col("tc.tf").alias("tf"))).alias("p")
-    ).select("id", F.col("p.bucket").alias("bucket"), F.col("p.tf").alias("tf"))
+    per_doc = _term_vectors(docs, words_col, num_features, F.col(id_col).alias("id"))
+    used = F.arrays_zip(F.col("tf.indices").alias("bucket"), F.col("tf.values").alias("tf"))
+    return per_doc.select("id", F.explode(used).alias("p")).select(
+        "id", F.col("p.bucket").alias("bucket"), F.col("p.tf").cast("long").alias("tf")
+    )
 
 
 def idf_weights(docs: DataFrame, words_col: str = "words", num_features: int = NUM_FEATURES) -> DataFrame:
@@ -160,10 +53,8 @@ def idf_weights(docs: DataFrame, words_col: str = "words", num_features: int = N
     Each document contributes its distinct buckets once; the per-bucket
     count is a partial aggregate of at most ``num_features`` rows per task.
     """
-    tc = term_count_udf(num_features)(F.col(words_col))
-    per_doc = docs.select(tc.getField("buckets").alias("b"))
     n_docs = docs.count()
-    used = per_doc.select(F.explode("b").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    used = _term_vectors(docs, words_col, num_features).select(F.explode("tf.indices").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     every = docs.sparkSession.range(num_features).select(F.col("id").cast("int").alias("bucket"))
     out = every.join(used, "bucket", "left").select("bucket", F.coalesce("df", F.lit(0)).cast("long").alias("df"))
     return out.select(

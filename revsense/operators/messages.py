@@ -38,6 +38,18 @@ def _value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _is_one_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON object.
+
+    As the first of two items of an array, it can't be followed by anything.
+    An object that names a field twice isn't well-formed.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    end = F.try_variant_get(items, "$[1]", "string") == F.lit("#end")
+    more = F.try_variant_get(items, "$[2]", "string").isNotNull()
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & end & ~more, F.lit(False))
+
+
 def spread_for_parsing(envelopes: DataFrame) -> DataFrame:
     """Spread a batch input that has fewer splits than the cluster has cores.
 
@@ -63,8 +75,7 @@ def parse_envelopes(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
         "offset",
         F.col("timestamp").alias("broker_ts"),
         "value",
-        # json_object_keys is NULL unless the text is one well-formed JSON object.
-        F.json_object_keys(text).isNull().alias("malformed"),
+        (~_is_one_object(text)).alias("malformed"),
         F.inline(F.array(F.from_json(text, schemas.MESSAGE))),
     )
     ts = F.col("timestamp")

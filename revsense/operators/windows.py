@@ -8,7 +8,7 @@ reviews at any age. Windows are tumbling and aligned to the Unix epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revsense.functions import SPIKE_MIN_REVIEWS, SPIKE_THRESHOLD
@@ -25,28 +25,31 @@ LAG_ACCURACY = 10_000
 MAX_EPOCH_SECONDS = 9.2e12
 
 
-def with_event_ts(scored: DataFrame) -> DataFrame:
-    """Rows with a decoded event time, as a TIMESTAMP column ``event_ts``.
+def window_start(event_time: Column, seconds: int = WEEK_SECONDS) -> Column:
+    """Start of the epoch-aligned window that holds ``event_time``, in epoch seconds.
 
-    Event times are taken as given, late or far off; only values outside the
-    range a TIMESTAMP can hold (beyond about 290,000 years) are left out.
+    Event times are taken as given, late or far off. NULL for values that no
+    TIMESTAMP can hold (beyond about 290,000 years).
     """
-    t = F.col("event_time")
-    return scored.where(t.isNotNull() & (F.abs(t) < F.lit(MAX_EPOCH_SECONDS))).withColumn(
-        "event_ts", F.timestamp_seconds(t)
-    )
+    micros = F.unix_micros(F.timestamp_seconds(F.when(F.abs(event_time) < F.lit(MAX_EPOCH_SECONDS), event_time)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000).cast("long")))
+
 
+def windowed_product_counts(scored: DataFrame, seconds: int = WEEK_SECONDS) -> DataFrame:
+    """Reviews, negatives and negative rate per product and event-time window.
 
-def windowed_product_counts(scored: DataFrame, window: str = WEEK) -> DataFrame:
-    """Reviews, negatives and negative rate per product and event-time window."""
-    w = with_event_ts(scored)
-    g = w.groupBy("product_id", F.window("event_ts", window).alias("w")).agg(
+    Reviews whose event time no TIMESTAMP can hold, such as one sent in
+    microseconds, are counted in a row with a NULL ``window_start``.
+    """
+    w = scored.where(F.col("event_time").isNotNull())
+    w = w.withColumn("window_start", window_start(F.col("event_time"), seconds))
+    g = w.groupBy("product_id", "window_start").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.sum("is_neg").cast("long").alias("negative_count"),
     )
     return g.select(
         "product_id",
-        F.col("w.start").alias("window_start"),
+        "window_start",
         "reviews",
         "negative_count",
         (F.col("negative_count").cast("double") / F.col("reviews").cast("double")).alias("negative_rate"),
@@ -78,7 +81,8 @@ def compare_adjacent_windows(
         F.col("reviews").alias("n"),
         rate.alias("r"),
     )
-    both = counts.where(F.col("reviews") >= min_reviews).select(
+    dated = counts.where((F.col("reviews") >= min_reviews) & F.col("window_start").isNotNull())
+    both = dated.select(
         "product_id", F.inline(F.array(cur, nxt))
     )
     paired = both.groupBy("product_id", F.col("start").alias("window_start")).agg(
@@ -91,9 +95,9 @@ def compare_adjacent_windows(
     )
 
 
-def windowed_spikes(scored: DataFrame, window: str = WEEK, window_seconds: int = WEEK_SECONDS) -> DataFrame:
+def windowed_spikes(scored: DataFrame, window_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Adjacent-window negative spikes per product."""
-    return compare_adjacent_windows(windowed_product_counts(scored, window), window_seconds)
+    return compare_adjacent_windows(windowed_product_counts(scored, window_seconds), window_seconds)
 
 
 def event_time_lag(

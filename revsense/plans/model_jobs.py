@@ -164,12 +164,9 @@ def train_fallback_model(spark: SparkSession, tables_dir: str, root: str | None
     return spark.createDataFrame([(n_train + n_test, n_train, n_test, auc)], FALLBACK_SUMMARY)
 
 
-def ensure_model(spark: SparkSession, tables_dir: str):
-    """The saved model of ``tables_dir``, training it first if none was saved yet."""
-    root = model_root(spark, tables_dir)
-    if mdl.latest_version(root) is None:
-        train_sentiment_model(spark, tables_dir, root=root)
-    return mdl.load(root)
+def saved_model(spark: SparkSession, tables_dir: str):
+    """The newest saved model of ``tables_dir``; raises ``ModelNotFound`` if none was trained."""
+    return mdl.load(model_root(spark, tables_dir))
 
 
 def fit_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +206,7 @@ def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_predictions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Ten test-side rows with shortened text, label and the saved model's prediction."""
-    model = ensure_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir)
     split, _ = _labelled_split(spark, tables_dir)
     test = split.where(~F.col("is_train"))
     picked = test.orderBy(cp.content_hash(cp.DEFAULT_SEED, "label", "text"), "text", "label").limit(n)
@@ -219,7 +216,7 @@ def sample_predictions(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
 
 def score_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid archived message with the saved model."""
-    model = ensure_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir)
     return score_messages(model, read_topic_archive(spark, table_path(tables_dir, "review_messages")))
 
 
@@ -229,7 +226,7 @@ def model_keyword_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     A falling agreement on obvious complaints ('bad', 'broke', 'refund') is
     an early sign that the model drifted from the reviews it scores.
     """
-    model = ensure_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir)
     scored = score_messages(model, read_topic_archive(spark, table_path(tables_dir, "review_messages")))
     return scorer_agreement(scored.withColumn("is_neg", is_negative_standin(F.col("review"))))
 

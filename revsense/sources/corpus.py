@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from revsense import schemas
 
 
-def read_training_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_training_corpus(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """The labelled corpus as (polarity INT, title STRING, text STRING).
 
     ``fmt="csv"`` reads a headerless CSV by position with RFC 4180 quoting
-    (a doubled quote inside a quoted field is a quote) and multi-line
-    fields. The schema is always explicit, so there is no inference pass.
+    (a doubled quote inside a quoted field is a quote). ``multi_line`` allows
+    line breaks in fields, but one task then reads a whole file. The schema is always explicit, so there is no inference pass.
     """
     reader = spark.read.schema(schemas.TRAINING_REVIEWS)
     if fmt == "csv":
@@ -20,7 +20,7 @@ def read_training_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -
             path,
             header=False,
             escape='"',
-            multiLine=True,
+            multiLine=multi_line,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )

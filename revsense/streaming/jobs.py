@@ -22,7 +22,7 @@ from revsense.operators import messages as msg
 from revsense.operators import model as mdl
 from revsense.operators import windows as win
 from revsense import workspace
-from revsense.plans.model_jobs import ensure_model
+from revsense.plans.model_jobs import saved_model
 from revsense.plans.store import BatchStore
 from revsense.sources import read_review_stream, read_table, table_path
 from revsense.streaming import store_job as sj
@@ -253,7 +253,7 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the topic as a stream with the saved model; the scored rows."""
-    model = ensure_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir)
     root = workspace.new_folder(spark, "stream-score")
     _await(start_score_stream(_topic(spark, tables_dir), model, root))
     return spark.read.schema(SCORED).parquet(os.path.join(root, "scored")).select(
@@ -304,7 +304,7 @@ def stream_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_and_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic, score with the saved model, continue the stored tables; the final product_stats."""
-    model = ensure_model(spark, tables_dir)
+    model = saved_model(spark, tables_dir)
     store, stats, _ = _store_run(spark, tables_dir, "stream-live", continue_tables=True, model=model)
     return sj.current_stats(store, stats)
 

@@ -62,29 +62,19 @@ STORE_TABLES = {
 STATEFUL_TABLES = frozenset({"product_stats", "spike_events"})
 
 
-def scored_stream(
-    envelopes: DataFrame, model: PipelineModel | None = None, dedup_horizon: str | None = None
-) -> DataFrame:
+def scored_stream(envelopes: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Valid, de-duplicated messages with ``is_neg`` from the model or the keyword scorer.
 
     Columns: partition, offset, broker_ts, product_id, review, event_time, is_neg.
 
-    By default every (topic, partition, offset) ever seen stays in the
-    checkpointed state, which is exact. With ``dedup_horizon`` (for example
-    "7 days") keys expire once the broker-time watermark passes them, which
-    bounds the state; a copy arriving later than that is counted again and
-    a message older than the watermark is dropped.
+    Every (topic, partition, offset) ever seen stays in the checkpointed
+    state, so a copy is left out however late it arrives.
     """
     parsed = msg.parse_envelopes(envelopes)
     valid = parsed.where(msg.is_valid(parsed)).select(
         "topic", "partition", "offset", "broker_ts", "product_id", "review", "event_time"
     )
-    if dedup_horizon:
-        rows = (
-            valid.withWatermark("broker_ts", dedup_horizon).dropDuplicatesWithinWatermark(msg.MESSAGE_KEY).drop("topic")
-        )
-    else:
-        rows = msg.dedupe_messages(valid).drop("topic")
+    rows = msg.dedupe_messages(valid).drop("topic")
     if model is None:
         return rows.withColumn("is_neg", is_negative_standin(F.col("review")))
     scored = mdl.predict(model, rows, "review")
@@ -201,7 +191,6 @@ def start_store_stream(
     model: PipelineModel | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
-    dedup_horizon: str | None = None,
     outputs: frozenset | set | None = None,
 ) -> StreamingQuery:
     """Start the scoring-and-storing query; its checkpoint and tables live under ``root``.
@@ -216,7 +205,7 @@ def start_store_stream(
     with the same ``outputs``.
     """
     wanted = frozenset(outputs or STORE_TABLES)
-    scored = scored_stream(envelopes, model, dedup_horizon)
+    scored = scored_stream(envelopes, model)
     running = running_state(scored, stored_stats) if wanted & STATEFUL_TABLES else scored
     writer = StoreWriter(open_store(spark, root), last_stored_id, wanted)
     w = running.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(root, "checkpoint"))

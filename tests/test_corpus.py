@@ -11,7 +11,7 @@ def test_csv_reads_by_position_with_doubled_quotes(spark, tmp_path):
     # Made-up corpus lines: a field with doubled quotes and a comma, an empty text.
     path = tmp_path / "train.csv"
     path.write_text('"2","t","he said ""fine"", then left"\n"1","t",""\n"1","x","multi\nline"\n', encoding="utf-8")
-    df = cp.training_rows(read_training_corpus(spark, str(path), fmt="csv"))
+    df = cp.training_rows(read_training_corpus(spark, str(path), fmt="csv", multi_line=True))
     got = sorted((r.label, r.text) for r in df.collect())
     assert got == [(0.0, "multi\nline"), (1.0, 'he said "fine", then left')]
 

@@ -8,19 +8,9 @@ from revsense.operators import features as ft
 from revsense.plans import model_jobs
 
 
-def test_bucket_examples():
-    words = ["good", "bad", "great", "terrible", "é", ""]
-    assert list(ft.bucket_of(words)) == [6168, 7956, 750, 3932, 7903, 3372]
-
-
-def test_buckets_equal_hashingtf_on_varied_tokens(spark):
-    # Made-up tokens of every byte length from 0 to 40, with multi-byte characters.
-    tokens = ["".join(chr(33 + (i * 7 + j) % 90) for j in range(n)) for n in range(41) for i in range(3)]
-    tokens += ["日本語", "naïve", "🙂x", "a" * 1000]
-    df = spark.createDataFrame([(i, [t]) for i, t in enumerate(tokens)], "id long, w array<string>")
-    v = HashingTF(inputCol="w", outputCol="v", numFeatures=10000).transform(df).collect()
-    want = [int(r.v.indices[0]) for r in sorted(v, key=lambda r: r.id)]
-    assert list(ft.bucket_of(tokens)) == want
+def test_hashed_counts_stay_in_the_engine(spark, sf001, capsys):
+    model_jobs.hashed_term_counts(spark, sf001).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

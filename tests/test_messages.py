@@ -29,6 +29,11 @@ CASES = [
     (b"{bad", None, "malformed"),
     (b'{"product_id":"A","review":"ok"', None, "malformed"),
     (b"[]", None, "malformed"),
+    (b'{"product_id":"A","review":"ok"} and more', None, "malformed"),
+    (b'{"product_id":"A","review":"ok"}{"product_id":"B","review":"no"}', None, "malformed"),
+    (b'{"product_id":"A","review":"ok"},"#end"', None, "malformed"),
+    (b"{'product_id':'A','review':'ok'}", None, "malformed"),
+    (b'{"product_id":"A","review":"a\nb"}', None, "malformed"),
     (b"null", None, "malformed"),
     (b"", None, "malformed"),
     (None, None, "malformed"),

@@ -8,6 +8,12 @@ from revsense.operators import model as mdl
 from revsense.operators.evaluation import auc_table
 from revsense import workspace
 from revsense.plans import model_jobs
+from revsense.streaming import jobs as stream_jobs
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sf001):
+    model_jobs.train_sentiment_model(spark, sf001)
 
 
 def brute_auc(pairs):
@@ -67,7 +73,13 @@ def test_model_reproduces_separable_labels(spark, sf001):
     assert wrong == 0
 
 
-def test_sample_predictions_shape(spark, sf001):
+def test_scoring_stops_without_a_model(spark, tmp_path):
+    for job in (model_jobs.score_review_messages, stream_jobs.stream_score_reviews, stream_jobs.score_and_store_stream):
+        with pytest.raises(mdl.ModelNotFound):
+            job(spark, str(tmp_path))
+
+
+def test_sample_predictions_shape(spark, sf001, trained):
     out = model_jobs.sample_predictions(spark, sf001).collect()
     assert len(out) == 10
     assert all(len(r.text_shown) <= 55 for r in out)
@@ -76,7 +88,7 @@ def test_sample_predictions_shape(spark, sf001):
     assert sorted(out, key=repr) == sorted(again, key=repr)
 
 
-def test_score_messages_labels(spark, sf001):
+def test_score_messages_labels(spark, sf001, trained):
     out = model_jobs.score_review_messages(spark, sf001)
     bad = out.where(~(((F.col("prediction") == 1.0) & (F.col("sentiment") == "positive"))
                       | ((F.col("prediction") == 0.0) & (F.col("sentiment") == "negative"))))

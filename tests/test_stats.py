@@ -295,3 +295,15 @@ def test_event_time_lag_equals_python(spark, scale):
             i = p * (len(xs) - 1)
             lo, hi = xs[max(0, int(i) - 1)], xs[min(len(xs) - 1, int(i) + 2)]
             assert lo - 1e-3 <= v <= hi + 1e-3
+
+
+def test_windowed_counts_hold_every_review_whatever_the_unit(spark):
+    from revsense.operators.windows import windowed_product_counts, windowed_spikes
+
+    # Made-up event times in seconds, milliseconds and microseconds.
+    rows = [("A", t, 0) for t in (1.7e9, 1.7e12, 1.7e15, -1.7e9)] + [("A", 1.7e15, 1)] * 6
+    df = spark.createDataFrame(rows, "product_id string, event_time double, is_neg int")
+    counts = windowed_product_counts(df)
+    assert counts.groupBy().sum("reviews").first()[0] == len(rows)
+    assert counts.where("window_start is null").first().reviews == 7
+    assert windowed_spikes(df).count() == 0

@@ -103,25 +103,13 @@ def test_stream_scoring_equals_batch_scoring(spark, archive):
     from revsense.plans import model_jobs
 
     d, _, _ = archive
+    model_jobs.train_sentiment_model(spark, d)
     streamed = sjobs.stream_score_reviews(spark, d)
     batch = model_jobs.score_review_messages(spark, d)
     cols = ["partition", "offset", "product_id", "review", "prediction"]
     assert bag(streamed, cols) == bag(batch, cols)
 
 
-def test_bounded_dedup_state_gives_same_counts_on_time_ordered_input(spark, archive):
-    d, env, stored = archive
-    root = workspace.new_folder(spark, "stream-horizon")
-    src = os.path.join(root, "source")
-    stage_files(spark, env, src, CUTS)
-    store = sj.run_store_stream(
-        spark, read_review_stream(spark, src, max_files_per_trigger=1), root, stored_stats=stored,
-        last_stored_id=1500, dedup_horizon="30 days",
-    )
-    want = stats.upsert_product_stats(stored, msg.valid_messages(env, with_text=False))
-    assert bag(sj.current_stats(store, stored), STATS_COLS) == bag(want, STATS_COLS)
-
-
 def test_live_trigger_picks_up_files_as_they_arrive(spark, archive):
     d, env, stored = archive
     root = workspace.new_folder(spark, "stream-live-test")
