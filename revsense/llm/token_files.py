@@ -42,8 +42,6 @@ class WordEncoder:
         self.ids, self.ends, self.held = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.places) + len(words) > CACHED_WORDS:
-            self._forget()
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         ends = self.held + np.cumsum([len(x) for x in found])
         at = len(self.places)
@@ -61,13 +59,13 @@ class WordEncoder:
         if _MANY_SPACES.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         words = text.replace(" ", "\0 ").split("\0")
-        try:
-            places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        except KeyError:
-            self._learn(sorted(set(words) - self.places.keys()))
-            if len(self.places) < len(set(words)) or any(w not in self.places for w in words):
-                self._learn(sorted(set(words) - self.places.keys()))
-            places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        new = {word for word in words if word not in self.places}
+        if new and len(self.places) + len(new) > CACHED_WORDS:
+            self._forget()
+            new = set(words)
+        if new:
+            self._learn(sorted(new))
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         begin, end = self.ends[places], self.ends[places + 1]
         length = end - begin
         last = np.cumsum(length)
