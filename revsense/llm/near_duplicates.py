@@ -10,7 +10,8 @@ same way, and links are confirmed on the full sets.
 Equal sets count as one document. In each list, the most typical member is
 compared with all others first, then the least changed copy with those changed
 at the same place. Only members that are still in different components, and
-may be similar by their sizes, are compared in pairs.
+may be similar by their sizes and by what each lacks of that typical member,
+are compared in pairs.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BROADCAST_IDS = 1_000_000
 
 _KINDS = np.ones(256, np.uint8)
 _KINDS[[0x20, *range(9, 14)]] = 0
+# Names for the second member of a pair.
+_OTHER = {"id": "b", "n": "m", "alone": "o", "component": "c"}
 _PLACES = np.array([3, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -139,30 +142,44 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     # The most typical member of each list, with the fewest values of its own, is compared with all others.
     hubs = members.groupBy("v").agg(F.min_by(F.struct("id", "n", "alone"), F.struct("alone", "id")).alias("hub"))
-    pairs = members.join(hubs, "v").where(F.col("id") != F.col("hub.id"))
-    pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("hub.n"), F.col("hub.alone")))
+    members = members.join(hubs, "v").where(F.col("id") != F.col("hub.id"))
+    pairs = members.where(close(F.col("n"), F.col("alone"), F.col("hub.n"), F.col("hub.alone")))
     pairs = pairs.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
     stars = stage_table(_compared(pairs, sets), "stars")
     links = stars.where(alike).select("a", "b")
 
     # Copies changed at the same place lack the same values of the hub. There, the least changed one is the next hub.
-    changed = stars.where(2 * F.col("both") >= F.col("union"))
-    changed = changed.select("a", "b", F.size("lacks").alias("size"), F.explode("lacks").alias("v"))
-    least = changed.groupBy("a", "v").agg(F.min_by("b", F.struct("size", "b")).alias("hub"))
-    pairs = changed.join(least, ["a", "v"]).where("b != hub").select(F.col("hub").alias("a"), "b").distinct()
+    changed = stars.where(2 * F.col("both") >= F.col("union")).withColumn("size", F.size("lacks"))
+    places = changed.select("a", "b", "size", "both", F.explode("lacks").alias("v"))
+    least = places.groupBy("a", "v").agg(F.min_by("b", F.struct("size", "b")).alias("hub"))
+    pairs = places.join(least, ["a", "v"]).where("b != hub").select(F.col("hub").alias("a"), "b").distinct()
     links = links.union(stage_table(_compared(pairs, sets).where(alike).select("a", "b"), "links"))
-    known = connected(ids, links)
+    known = stage_table(connected(ids, links), "components")
 
     # What is left may only link members of one list that lie in different components.
-    lists = members.join(known, "id")
+    lists = members.select("v", "id", "n", "alone", F.col("hub.id").alias("a")).join(known, "id")
     ends = lists.groupBy("v").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    lists = stage_table(lists.join(ends.where("low < high").select("v"), "v"), "open-lists")
-    other = lists.select(
-        "v", F.col("id").alias("b"), F.col("n").alias("m"), F.col("alone").alias("o"), F.col("component").alias("c")
-    )
-    pairs = lists.join(other, "v").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("c")))
-    pairs = pairs.where(close(F.col("n"), F.col("alone"), F.col("m"), F.col("o")))
-    pairs = stage_table(pairs.select(F.col("id").alias("a"), "b").distinct(), "open-pairs")
+    lists = lists.join(ends.where("low < high").select("v"), "v")
+    lists = lists.join(changed.select("a", F.col("b").alias("id"), "size"), ["a", "id"], "left")
+    lists = stage_table(lists, "open-lists")
+    apart = (F.col("id") < F.col("b")) & (F.col("component") != F.col("c"))
+
+    # Two copies of a hub that were changed at different places each lack what the other still has of it.
+    other = lists.select("v", *[F.col(x).alias(y) for x, y in _OTHER.items()], F.col("size").alias("s"))
+    known_both = F.col("size").isNotNull() & F.col("s").isNotNull()
+    lost, others_lost = (F.when(known_both, F.col(x)).otherwise(0) for x in ("s", "size"))
+    pairs = lists.join(other, "v").where(apart)
+    pairs = pairs.where(close(F.col("n"), F.col("alone") + lost, F.col("m"), F.col("o") + others_lost)).select("id", "b")
+
+    # Those changed at the same place are found there. They share no more than either has of the hub, and what both added.
+    sizes = lists.select("id", "n", "alone", "component").distinct()
+    places = stage_table(places.withColumnRenamed("b", "id").join(sizes, "id"), "open-places")
+    other = places.select("a", "v", *[F.col(x).alias(y) for x, y in _OTHER.items()], F.col("both").alias("p"))
+    added = F.least(F.col("n") - F.col("alone") - F.col("both"), F.col("m") - F.col("o") - F.col("p"))
+    shared = F.least("both", "p") + added
+    same = places.join(other, ["a", "v"]).where(apart)
+    same = same.where((100 + percent) * shared >= percent * (F.col("n") + F.col("m"))).select("id", "b")
+    pairs = stage_table(pairs.union(same).distinct().withColumnRenamed("id", "a"), "open-pairs")
     found = stage_table(_compared(pairs, sets).where(alike).select("a", "b"), "links")
     return known if found.isEmpty() else connected(ids, links.union(found))
 

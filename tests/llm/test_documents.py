@@ -10,7 +10,7 @@ from revsense.workspace import new_folder
 
 
 def _docs(seed=1):
-    """Prose with exact copies, edited copies, nulls, short and repeated texts."""
+    """Prose with exact copies, edited copies, large groups of them, nulls, short and repeated texts."""
     rng = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(400)]
     made = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 120))) for _ in range(40)]
@@ -20,6 +20,12 @@ def _docs(seed=1):
             for _ in range(edits):
                 words[rng.randrange(len(words))] = rng.choice(vocabulary)
             made.append(" ".join(words))
+    for text in (" ".join(rng.choices(vocabulary, k=n)) for n in (60, 90, 140)):
+        for _ in range(50):  # changed at the same few places, often alike
+            words = text.split()
+            for at in rng.sample(range(5, 55, 9), rng.randint(1, 5)):
+                words[at + rng.randrange(2)] = rng.choice(["x", "y"])
+            made.append(" ".join(words))
     made += [None, "", " \n", "W1 w2", "w1 W2", "w1", "a a a a a a a a"]
     return list(enumerate(made))
 
