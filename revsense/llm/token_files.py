@@ -9,19 +9,22 @@ that asks for some documents, or only for their lengths, skips the rest.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = 0
 CACHED_WORDS = 1 << 20
+SLICE_BYTES = 8 << 20
 ROW_GROUP_MB = 32
-_MANY_SPACES = re.compile(r"\s\s\s|\s\s\Z|\0")
+_SPACE = r"[\x09-\x0D\x{85}\p{Z}]"
+_MANY_SPACES = f"{_SPACE}{{3}}|{_SPACE}{{2}}$"
 
 
 class WordEncoder:
@@ -35,41 +38,64 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True  # stands for a space
         self._forget()
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids, self.ends, self.held = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
     def _learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = self.held + np.cumsum([len(x) for x in found])
-        at = len(self.places)
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.ends) <= at + len(words):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[self.held : ends[-1]] = np.concatenate([np.array(x, np.int32) for x in found])
-        self.ends[at + 1 : at + 1 + len(words)] = ends
-        self.places.update(zip(words, range(at, at + len(words)), strict=True))
-        self.held = int(ends[-1])
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text."""
-        if _MANY_SPACES.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        words = text.replace(" ", "\0 ").split("\0")
-        new = {word for word in words if word not in self.places}
-        if new and len(self.places) + len(new) > CACHED_WORDS:
+        """Keep the ids of new words, each with a space before it.
+
+        Many words are encoded as one text, where each begins at the id with
+        its space. Those that begin or end with white space would run into
+        their neighbours, so they are encoded alone.
+        """
+        plain = [w for w in words if w and w[0].isprintable() and w[-1].isprintable()]
+        other = sorted(set(words).difference(plain))
+        ids, _ = self._encode([" " + " ".join(plain[i : i + 100]) for i in range(0, len(plain), 100)])
+        more, sizes = self._encode([" " + w for w in other])
+        ends = np.append(np.flatnonzero(self.begins[ids])[1:], len(ids)) if plain else np.zeros(0, np.int64)
+        self.places.update(zip(plain + other, range(len(self.places), len(self.places) + len(words)), strict=True))
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends, len(self.ids) + len(ids) + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids, more])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row with ``END`` after each, and where each text ends. Null: empty."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, _MANY_SPACES)
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts = split.offsets.to_numpy() - split.offsets[0].as_py()
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [w for w in words if w not in self.places]
+        if len(self.places) + len(new) > CACHED_WORDS:
             self._forget()
-            new = set(words)
+            new = words
         if new:
-            self._learn(sorted(new))
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        begin, end = self.ends[places], self.ends[places + 1]
-        length = end - begin
+            self._learn(new)
+        # The first word has no space before it; it, or the whole text, and the end are encoded for each text.
+        firsts = pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist()
+        ids, sizes = self._encode(firsts)
+        held = np.concatenate([self.ids, ids, np.array([END], np.int32)])
+        known = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        ends = np.concatenate([self.ends[1:], len(self.ids) + np.cumsum(sizes), [len(held)]])
+        places = known[coded.indices.to_numpy()]
+        places[starts[:-1]] = len(self.places) + np.arange(len(firsts))
+        places = np.insert(places, starts[1:], len(ends) - 1)
+        end = ends[places]
+        length = end - np.where(places > 0, ends[places - 1], 0)
         last = np.cumsum(length)
-        return self.ids[np.arange(last[-1]) + np.repeat(begin - last + length, length)]
+        return held[np.arange(last[-1]) + np.repeat(end - last, length)], last[starts[1:] + np.arange(len(firsts))]
 
 
 def write(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
@@ -89,15 +115,19 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, shard, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 1000):
-                some = batch.slice(i, 1000)
-                rows = [np.append(encoder.encode(t or ""), np.int32(END)) for t in some.column(1).to_pylist()]
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in rows])]).astype(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(rows)))
+            bytes_before = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy())
+            cuts = np.flatnonzero(np.diff(bytes_before // SLICE_BYTES)) + 1
+            for i, j in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                if i == j:
+                    continue
+                some = batch.slice(i, j - i)
+                ids, last = encoder.encode(some.column(1))
+                ends = np.append(0, last)
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column(0),
-                        pa.array(np.full(len(rows), shard, np.int32)),
+                        pa.array(np.full(len(some), shard, np.int32)),
                         pa.array(before + ends[:-1]),
                         pa.array(np.diff(ends)),
                         lists,
