@@ -18,6 +18,8 @@ ALERT_TEXT = "⚠️ Negative spike detected!"
 SPIKE_MIN_REVIEWS = 5
 # ... and the cumulative negative rate up by more than this in one review.
 SPIKE_THRESHOLD = 0.15
+# The n-th review moves the rate by at most 1/n, so the rule fires up to this one only.
+SPIKE_LAST_REVIEW = int(1 / SPIKE_THRESHOLD)
 
 
 def positive_pct(pos: Column, total: Column) -> Column:

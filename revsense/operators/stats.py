@@ -10,7 +10,7 @@ and those go through :mod:`revsense.operators.prefix`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revsense.functions import (
@@ -22,6 +22,7 @@ from revsense.functions import (
     spike_fires,
     whole_percent,
 )
+from revsense.functions.metrics import SPIKE_LAST_REVIEW
 from revsense.operators.prefix import running_totals, time_bucket
 from revsense.operators.ranking import top_k_per_group
 
@@ -45,10 +46,6 @@ def _arrival() -> list[Column]:
     return [F.col("broker_ts").asc(), F.col("partition").asc(), F.col("offset").asc()]
 
 
-def _last_key() -> Column:
-    return F.struct("broker_ts", "partition", "offset")
-
-
 def product_counts(scored: DataFrame) -> DataFrame:
     """total_reviews, positive_count, negative_count per product_id."""
     return scored.groupBy("product_id").agg(
@@ -131,10 +128,35 @@ def negative_rate_changes(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     )
 
 
-def negative_spike_events(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every review at which the spike rule fires (at least 5 reviews, rate up > 0.15)."""
-    ch = _rate_changes(scored, bucket_seconds)
-    return ch.where(spike_fires(F.col("total_reviews"), F.col("rate"), F.col("prev_rate"))).select(
+def first_reviews(scored: DataFrame) -> DataFrame:
+    """Each product's earliest reviews, those at which the spike rule can fire.
+
+    The n-th review moves the rate by at most 1/n, so later ones never fire.
+    Spark applies such a limit before it shuffles, so a hot product is small.
+    """
+    order = Window.partitionBy("product_id").orderBy(*_arrival())
+    rows = scored.select("partition", "offset", "broker_ts", "product_id", "is_neg")
+    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SPIKE_LAST_REVIEW).drop("_n")
+
+
+def negative_spike_events(scored: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Every review at which the spike rule fires (at least 5 reviews, rate up > 0.15).
+
+    The counters in ``stored`` count as earlier reviews.
+    """
+    first = first_reviews(scored)
+    upto = Window.partitionBy("product_id").orderBy(*_arrival()).rowsBetween(Window.unboundedPreceding, 0)
+    total, neg = F.count(F.lit(1)).over(upto), F.sum("is_neg").over(upto).cast("long")
+    if stored is not None:
+        base = stored.select("product_id", F.col("total_reviews").alias("_total"), F.col("negative_count").alias("_neg"))
+        first = first.join(base, "product_id", "left")
+        total, neg = total + F.coalesce("_total", F.lit(0)), neg + F.coalesce("_neg", F.lit(0))
+    counted = first.withColumn("total_reviews", total).withColumn("negative_count", neg)
+    total, neg = F.col("total_reviews"), F.col("negative_count")
+    rates = counted.withColumn("prev_rate", prev_rate_before_last(neg, total, F.col("is_neg"))).withColumn(
+        "rate", neg.cast("double") / total.cast("double")
+    )
+    return rates.where(spike_fires(total, F.col("rate"), F.col("prev_rate"))).select(
         "partition", "offset", "product_id", "total_reviews", "negative_count", "prev_rate", "rate"
     )
 
@@ -156,14 +178,20 @@ def spike_alert_messages(events: DataFrame) -> DataFrame:
 def batch_state(scored: DataFrame) -> DataFrame:
     """What a set of new reviews contributes per product.
 
-    new_total, new_negative, last_neg (is_neg of the latest review) and
-    last_ts (latest broker time) - all partial aggregates.
+    new_total, new_negative and ``last`` (arrival key and is_neg of the latest
+    review) - all partial aggregates, which :func:`merge_states` can combine.
     """
     return scored.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("new_total"),
         F.sum("is_neg").alias("new_negative"),
-        F.max_by("is_neg", _last_key()).alias("last_neg"),
-        F.max("broker_ts").alias("last_ts"),
+        F.max(F.struct("broker_ts", "partition", "offset", "is_neg")).alias("last"),
+    )
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per product from those of several sets of reviews, in any order."""
+    return states.groupBy("product_id").agg(
+        F.sum("new_total").alias("new_total"), F.sum("new_negative").alias("new_negative"), F.max("last").alias("last")
     )
 
 
@@ -197,14 +225,18 @@ def stats_rows(
 
 def build_product_stats(scored: DataFrame) -> DataFrame:
     """The product_stats table from scored reviews alone."""
-    b = batch_state(scored)
-    return b.select(
+    return stats_of_state(batch_state(scored))
+
+
+def stats_of_state(state: DataFrame) -> DataFrame:
+    """The product_stats rows of products without stored counters."""
+    return state.select(
         *stats_rows(
             F.col("product_id"),
             F.col("new_total"),
             F.col("new_negative"),
-            F.col("last_neg"),
-            F.col("last_ts"),
+            F.col("last.is_neg"),
+            F.col("last.broker_ts"),
         )
     )
 
@@ -230,18 +262,22 @@ def merge_product_counts(stored: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def upsert_product_stats(stored: DataFrame, scored: DataFrame) -> DataFrame:
-    """The whole product_stats table after new scored reviews.
+    """The whole product_stats table after new scored reviews."""
+    return upsert_state(stored, batch_state(scored))
+
+
+def upsert_state(stored: DataFrame, state: DataFrame) -> DataFrame:
+    """The whole product_stats table after the reviews that ``state`` sums up.
 
     Touched products get new counters, metrics, alert and time; new
     products are inserted; every other stored row is kept unchanged.
     """
-    b = batch_state(scored)
     old = stored.select(*[F.col(c).alias(f"old_{c}") if c != "product_id" else F.col(c) for c in STATS_COLUMNS])
-    j = old.join(b, "product_id", "full")
+    j = old.join(state, "product_id", "full")
     touched = F.col("new_total").isNotNull()
     total = F.coalesce("old_total_reviews", F.lit(0)) + F.col("new_total")
     neg = F.coalesce("old_negative_count", F.lit(0)) + F.col("new_negative")
-    fresh = stats_rows(F.col("product_id"), total, neg, F.col("last_neg"), F.col("last_ts"))
+    fresh = stats_rows(F.col("product_id"), total, neg, F.col("last.is_neg"), F.col("last.broker_ts"))
     out = []
     for name, expr in zip(STATS_COLUMNS, fresh):
         if name == "product_id":

@@ -28,6 +28,8 @@ from revsense.sources import read_review_stream, read_table, table_path
 from revsense.streaming import store_job as sj
 
 AVAILABLE_NOW = {"availableNow": True}
+# What the live job keeps: the history and each product's counters.
+LIVE_TABLES = frozenset({"review_history", "product_changes"})
 
 COUNTS = T.StructType(
     [
@@ -290,22 +292,23 @@ def _store_run(spark: SparkSession, tables_dir: str, kind: str, *, continue_tabl
     last_id = (history.agg(F.max("id")).first()[0] or 0) if continue_tables else 0
     root = workspace.new_folder(spark, kind)
     store = sj.run_store_stream(
-        spark, _topic(spark, tables_dir), root, stored_stats=stats, last_stored_id=last_id, model=model,
-        outputs=outputs,
+        spark, _topic(spark, tables_dir), root, last_stored_id=last_id, model=model, outputs=outputs
     )
     return store, stats, history
 
 
 def stream_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into history and product_stats (keyword scorer); the final product_stats."""
-    store, stats, _ = _store_run(spark, tables_dir, "stream-store", continue_tables=True)
+    store, stats, _ = _store_run(spark, tables_dir, "stream-store", continue_tables=True, outputs=LIVE_TABLES)
     return sj.current_stats(store, stats)
 
 
 def score_and_store_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic, score with the saved model, continue the stored tables; the final product_stats."""
     model = saved_model(spark, tables_dir)
-    store, stats, _ = _store_run(spark, tables_dir, "stream-live", continue_tables=True, model=model)
+    store, stats, _ = _store_run(
+        spark, tables_dir, "stream-live", continue_tables=True, model=model, outputs=LIVE_TABLES
+    )
     return sj.current_stats(store, stats)
 
 
@@ -318,9 +321,9 @@ def stream_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spike events of the per-review rule with counters carried across micro-batches."""
-    store, _, _ = _store_run(spark, tables_dir, "stream-spikes", continue_tables=False, outputs={"spike_events"})
-    return store.read("spike_events")
+    """Spike events of the per-review rule over all micro-batches."""
+    store, _, _ = _store_run(spark, tables_dir, "stream-spikes", continue_tables=False, outputs={"first_reviews"})
+    return sj.current_spikes(store)
 
 
 def stream_batch_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """The live scoring-and-storing job as one Structured Streaming query.
 
     review topic -> decode -> keep valid -> drop archive copies -> score
-      -> join stored counters -> per-product running state (checkpointed)
-      -> foreachBatch: history rows, changed product_stats rows, spike events
-         and the batch log line, committed together under the batch id
-
-Restarting from the checkpoint resumes the source offsets, the copy filter
-and the per-product counters, so a stopped and restarted run ends with the
-same tables as one uninterrupted run; a batch that Spark replays after a
-crash finds its commit marker and writes nothing twice.
+      -> foreachBatch: history rows, what the batch adds to each product's
+         counters, its first reviews and the batch log line, committed
+         together under the batch id
+
+What a batch adds is a partial aggregate that can be merged in any order, so
+product_stats and the spike events don't depend on how the topic is cut into
+batches, and a product with very many reviews is no single task.
+
+Restarting from the checkpoint resumes the source offsets and the copy
+filter, and the committed counters stay, so a stopped and restarted run ends
+with the same tables as one uninterrupted run; a batch that Spark replays
+after a crash finds its commit marker and writes nothing twice.
 """
 
 from __future__ import annotations
@@ -21,29 +25,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from revsense import schemas
-from revsense.functions import alert_for, positive_pct, product_score
 from revsense.functions.text import is_negative_standin
 from revsense.operators import history as hist
 from revsense.operators import messages as msg
 from revsense.operators import model as mdl
-from revsense.operators.stats import STATS_COLUMNS
+from revsense.operators import stats
 from revsense.plans.store import BatchStore
-from revsense.streaming import state as st
 
-SPIKE_EVENTS = T.StructType(
+_ARRIVAL = [
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+]
+_IS_NEG = T.StructField("is_neg", T.IntegerType())
+PRODUCT_CHANGES = T.StructType(
     [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
         T.StructField("product_id", T.StringType()),
-        T.StructField("total_reviews", T.LongType()),
-        T.StructField("negative_count", T.LongType()),
-        T.StructField("prev_rate", T.DoubleType()),
-        T.StructField("rate", T.DoubleType()),
+        T.StructField("new_total", T.LongType()),
+        T.StructField("new_negative", T.LongType()),
+        T.StructField("last", T.StructType([*_ARRIVAL, _IS_NEG])),
     ]
 )
+FIRST_REVIEWS = T.StructType([T.StructField("product_id", T.StringType()), *_ARRIVAL, _IS_NEG])
 BATCH_LOG = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -53,13 +58,10 @@ BATCH_LOG = T.StructType(
 )
 STORE_TABLES = {
     "review_history": schemas.REVIEW_HISTORY,
-    "product_stats": schemas.PRODUCT_STATS,
-    "spike_events": SPIKE_EVENTS,
+    "product_changes": PRODUCT_CHANGES,
+    "first_reviews": FIRST_REVIEWS,
     "batch_log": BATCH_LOG,
 }
-# Tables that need each product's counters carried across micro-batches;
-# history rows and the batch log need only the arrival order.
-STATEFUL_TABLES = frozenset({"product_stats", "spike_events"})
 
 
 def scored_stream(envelopes: DataFrame, model: PipelineModel | None = None) -> DataFrame:
@@ -84,47 +86,6 @@ def scored_stream(envelopes: DataFrame, model: PipelineModel | None = None) -> D
     )
 
 
-def running_state(scored: DataFrame, stored_stats: DataFrame | None = None) -> DataFrame:
-    """Each review with its product's counters, previous and current negative rate and spike flag."""
-    cols = ["partition", "offset", "broker_ts", "product_id", "review", "is_neg"]
-    if stored_stats is None:
-        rows = scored.select(
-            *cols, F.lit(None).cast("long").alias("base_total"), F.lit(None).cast("long").alias("base_negative")
-        )
-    else:
-        base = stored_stats.select(
-            "product_id",
-            F.col("total_reviews").alias("base_total"),
-            F.col("negative_count").alias("base_negative"),
-        )
-        rows = scored.select(*cols).join(base, "product_id", "left")
-    return rows.groupBy("product_id").applyInPandasWithState(
-        st.advance, st.OUTPUT_SCHEMA, st.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _stats_of_batch(batch: DataFrame) -> DataFrame:
-    """The product_stats row of every product touched by the batch (state after its latest review)."""
-    latest = batch.groupBy("product_id").agg(
-        F.max_by(
-            F.struct("total_reviews", "negative_count", "fired", "broker_ts"),
-            F.struct("broker_ts", "partition", "offset"),
-        ).alias("s")
-    )
-    total, neg = F.col("s.total_reviews"), F.col("s.negative_count")
-    pos = total - neg
-    return latest.select(
-        "product_id",
-        total.alias("total_reviews"),
-        pos.alias("positive_count"),
-        neg.alias("negative_count"),
-        positive_pct(pos, total).alias("positive_pct"),
-        product_score(pos, neg, total).alias("score"),
-        alert_for(F.col("s.fired")).alias("alert"),
-        F.col("s.broker_ts").alias("last_updated"),
-    )
-
-
 def _log_line(batch: DataFrame, batch_id: int) -> DataFrame:
     sign = F.when(F.col("is_neg") == F.lit(1), F.lit("-")).otherwise(F.lit("+"))
     items = F.array_sort(F.collect_list(F.struct("broker_ts", "partition", "offset", sign.alias("s"))))
@@ -154,10 +115,10 @@ class StoreWriter:
         if table == "review_history":
             scored = batch.withColumn("prediction", (F.lit(1) - F.col("is_neg")).cast("double"))
             return hist.number_in_arrival_order(scored, first, materialize=False)
-        if table == "product_stats":
-            return _stats_of_batch(batch)
-        if table == "spike_events":
-            return batch.where(F.col("fired")).select(*SPIKE_EVENTS.fieldNames())
+        if table == "product_changes":
+            return stats.batch_state(batch)
+        if table == "first_reviews":
+            return stats.first_reviews(batch)
         return _log_line(batch, batch_id)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
@@ -186,7 +147,6 @@ def start_store_stream(
     envelopes: DataFrame,
     root: str,
     *,
-    stored_stats: DataFrame | None = None,
     last_stored_id: int = 0,
     model: PipelineModel | None = None,
     trigger: dict | None = None,
@@ -195,20 +155,15 @@ def start_store_stream(
 ) -> StreamingQuery:
     """Start the scoring-and-storing query; its checkpoint and tables live under ``root``.
 
-    ``stored_stats`` are the counters to continue (products absent there
-    start at zero) and ``last_stored_id`` the largest id of the stored
-    history. ``trigger`` is passed to ``DataStreamWriter.trigger``
-    (default: process what is available, then stop). ``outputs`` names the
-    tables to write (default all four); ids and the commit log are kept
-    either way. Without product_stats and spike_events the per-product
-    state step is left out of the plan; a checkpoint must be restarted
-    with the same ``outputs``.
+    ``last_stored_id`` is the largest id of the stored history. ``trigger``
+    is passed to ``DataStreamWriter.trigger`` (default: process what is
+    available, then stop). ``outputs`` names the tables to write (default
+    all four); ids and the commit log are kept either way.
     """
     wanted = frozenset(outputs or STORE_TABLES)
     scored = scored_stream(envelopes, model)
-    running = running_state(scored, stored_stats) if wanted & STATEFUL_TABLES else scored
     writer = StoreWriter(open_store(spark, root), last_stored_id, wanted)
-    w = running.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(root, "checkpoint"))
+    w = scored.writeStream.foreachBatch(writer).option("checkpointLocation", os.path.join(root, "checkpoint"))
     if query_name:
         w = w.queryName(query_name)
     return w.trigger(**(trigger or {"availableNow": True})).start()
@@ -224,14 +179,14 @@ def run_store_stream(spark: SparkSession, envelopes: DataFrame, root: str, **kwa
 
 
 def current_stats(store: BatchStore, stored_stats: DataFrame | None = None) -> DataFrame:
-    """product_stats now: each product's row from its latest committed batch, else the stored row."""
-    changed = store.read("product_stats", with_batch=True)
-    if stored_stats is not None:
-        changed = stored_stats.select(*STATS_COLUMNS, F.lit(-1).cast("long").alias("batch")).unionByName(changed)
-    latest = changed.groupBy("product_id").agg(
-        F.max_by(F.struct(*[c for c in STATS_COLUMNS if c != "product_id"]), F.col("batch")).alias("r")
-    )
-    return latest.select("product_id", *[F.col(f"r.{c}").alias(c) for c in STATS_COLUMNS if c != "product_id"])
+    """product_stats now: the stored counters, if any, continued by all committed batches."""
+    state = stats.merge_states(store.read("product_changes"))
+    return stats.stats_of_state(state) if stored_stats is None else stats.upsert_state(stored_stats, state)
+
+
+def current_spikes(store: BatchStore, stored_stats: DataFrame | None = None) -> DataFrame:
+    """Spike events of all committed batches; stored counters count as earlier reviews."""
+    return stats.negative_spike_events(store.read("first_reviews"), stored_stats)
 
 
 def current_history(store: BatchStore, stored_history: DataFrame | None = None) -> DataFrame:

@@ -48,11 +48,11 @@ def test_compacted_stream_tables_give_the_same_stats(spark):
     stats = spark.read.parquet(f"{d}/product_stats.parquet")
     root = workspace.new_folder(spark, "store-compact-test")
     stream = read_review_stream(spark, f"{d}/review_messages.parquet", max_files_per_trigger=1)
-    store = sj.run_store_stream(spark, stream, root, stored_stats=stats)
+    store = sj.run_store_stream(spark, stream, root)
     cols = ["product_id", "total_reviews", "negative_count", "alert", "last_updated"]
     before = bag(sj.current_stats(store, stats).select(*cols))
     history = bag(sj.current_history(store))
-    for table in ("product_stats", "review_history"):
+    for table in ("product_changes", "review_history"):
         assert store.compact(table) is not None
     assert bag(sj.current_stats(store, stats).select(*cols)) == before
     assert bag(sj.current_history(store)) == history

@@ -35,10 +35,12 @@ def envelope_rows(kinds):
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     kinds=st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.booleans(), st.booleans()), min_size=8, max_size=40),
-    cuts=st.lists(st.integers(1, 39), max_size=3, unique=True),
+    cuts=st.lists(st.integers(1, 39), min_size=1, max_size=3, unique=True),
+    mixed=st.randoms(use_true_random=False),
 )
-def test_any_cut_and_restart_equals_batch(spark, kinds, cuts):
+def test_any_cut_order_and_restart_equals_batch(spark, kinds, cuts, mixed):
     rows = envelope_rows(kinds)
+    mixed.shuffle(rows)  # later messages may come in earlier files
     env = spark.createDataFrame(rows, schemas.ENVELOPE)
     root = workspace.new_folder(spark, "stream-cuts")
     src = os.path.join(root, "source")
@@ -57,7 +59,7 @@ def test_any_cut_and_restart_equals_batch(spark, kinds, cuts):
     got = Counter(tuple(r) for r in sj.current_stats(store).select(*COLS).collect())
     assert got == want
     ev_cols = ["partition", "offset", "total_reviews", "negative_count", "prev_rate", "rate"]
-    assert Counter(tuple(r) for r in store.read("spike_events").select(*ev_cols).collect()) == Counter(
+    assert Counter(tuple(r) for r in sj.current_spikes(store).select(*ev_cols).collect()) == Counter(
         tuple(r) for r in stats.negative_spike_events(scored).select(*ev_cols).collect()
     )
     ids = sorted(r.id for r in store.read("review_history").collect())

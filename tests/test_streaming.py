@@ -51,7 +51,7 @@ def test_store_stream_in_batches_equals_batch_upsert(spark, archive):
     src = os.path.join(root, "source")
     stage_files(spark, env, src, CUTS)
     stream = read_review_stream(spark, src, max_files_per_trigger=1)
-    store = sj.run_store_stream(spark, stream, root, stored_stats=stored, last_stored_id=1500)
+    store = sj.run_store_stream(spark, stream, root, last_stored_id=1500)
     assert len(store.committed()) == 4
     scored = msg.valid_messages(env, with_text=False)
     want = stats.upsert_product_stats(stored, scored)
@@ -71,7 +71,7 @@ def test_restart_and_replay_change_nothing(spark, archive):
     stage_files(spark, env.where(F.col("timestamp") >= F.lit(CUTS[0]).cast("timestamp")), src, CUTS[1:])
     store = sj.run_store_stream(spark, read_review_stream(spark, src, max_files_per_trigger=1), root)
     scored = msg.valid_messages(env, with_text=False)
-    events = bag(store.read("spike_events"), ["partition", "offset", "total_reviews", "negative_count", "rate"])
+    events = bag(sj.current_spikes(store), ["partition", "offset", "total_reviews", "negative_count", "rate"])
     want = bag(stats.negative_spike_events(scored), ["partition", "offset", "total_reviews", "negative_count", "rate"])
     assert events == want
     # A replayed batch finds its marker and writes nothing.
@@ -116,7 +116,7 @@ def test_live_trigger_picks_up_files_as_they_arrive(spark, archive):
     src = os.path.join(root, "source")
     stage_files(spark, env, src, CUTS[:1])
     q = sj.start_store_stream(
-        spark, read_review_stream(spark, src), root, stored_stats=stored, last_stored_id=1500,
+        spark, read_review_stream(spark, src), root, last_stored_id=1500,
         trigger={"processingTime": "1 second"},
     )
     try:
