@@ -84,8 +84,9 @@ def publish(messages: DataFrame, *, topic: str = TOPIC, bootstrap_servers: str |
             archive_path: str | None = None, partitions: int | None = None) -> None:
     """Send messages to Kafka, or append them to a topic archive on files.
 
-    Input columns: key, value, product_id, _order (plus any others, which
-    are only kept in the archive).
+    Input columns: key, value, product_id, _order and any others. The archive
+    has the columns of a topic reader, with offsets that rise in the order of
+    sending, and keeps the others in the column ``source``.
     """
     ordered = in_publish_order(messages, partitions)
     if bootstrap_servers:
@@ -98,4 +99,15 @@ def publish(messages: DataFrame, *, topic: str = TOPIC, bootstrap_servers: str |
         return
     if archive_path is None:
         raise ValueError("either bootstrap_servers or archive_path is required")
-    ordered.drop("_order").withColumn("topic", F.lit(topic)).write.mode("errorifexists").parquet(archive_path)
+    others = [c for c in messages.columns if c not in ("key", "value", "_order")]
+    ordered.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        # The lower 33 bits count the rows of a partition.
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.struct(*others).alias("source"),
+    ).write.mode("errorifexists").parquet(archive_path)

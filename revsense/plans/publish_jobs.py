@@ -1,7 +1,7 @@
 """Jobs that publish reviews to the topic: form input, history replay, re-keying.
 
 Without a broker the messages go to a topic archive under the work root
-(Parquet with the key, value and topic columns a Kafka writer takes); the
+(Parquet with the columns of a topic reader); the
 returned DataFrame is read back from what was written.
 """
 
@@ -18,7 +18,7 @@ from revsense.sources import read_table, read_topic_archive, table_path
 def _publish_and_read(spark: SparkSession, messages: DataFrame, kind: str, id_cols: list[str]) -> DataFrame:
     folder = workspace.new_folder(spark, kind)
     pub.publish(messages, archive_path=folder)
-    return spark.read.parquet(folder).select(*id_cols, "key", "value")
+    return spark.read.parquet(folder).select(*[f"source.{c}" for c in id_cols], "key", "value")
 
 
 def clean_form_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from revsense.operators import messages as msg
 from revsense.operators import publish as pub
 from revsense import workspace
 from revsense.plans import publish_jobs
+from revsense.sources import read_topic_archive
 
 
 def test_form_messages_round_trip(spark, sf001):
@@ -41,7 +43,7 @@ def test_publish_keeps_each_products_order(spark):
     pub.publish(pub.history_messages(hist), archive_path=folder, partitions=4)
     stored = spark.read.parquet(folder)
     # Within every written file, each product's ids rise in file order.
-    per_file = stored.select("*", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("pos"))
+    per_file = stored.select("source.*", F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("pos"))
     seen = {}
     for r in per_file.orderBy("f", "pos").collect():
         last = seen.get((r.f, r.product_id), -1)
@@ -50,6 +52,12 @@ def test_publish_keeps_each_products_order(spark):
     # A product is written by one writer only.
     assert per_file.groupBy("product_id").agg(F.countDistinct("f").alias("n")).where("n > 1").count() == 0
     assert stored.count() == 200
+    # The archive decodes to every message, each product's in the order of its ids.
+    decoded = msg.decode_review_messages(read_topic_archive(spark, folder))
+    found = {}
+    for r in decoded.orderBy("broker_ts", "partition", "offset").collect():
+        found.setdefault(r.product_id, []).append(int(r.review[1:]))
+    assert found == {f"P{k}": list(range(k, 200, 3)) for k in range(3)}
 
 
 def test_rekey_values_parse_back(spark, sf001):
