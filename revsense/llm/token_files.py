@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 END = 0
-CACHED_WORDS = 1 << 20
-SLICE_BYTES = 8 << 20
+CACHED_WORDS = 1 << 19
+SLICE_BYTES = 2 << 20
 ROW_GROUP_MB = 32
 _SPACE = r"[\x09-\x0D\x{85}\p{Z}]"
 _MANY_SPACES = f"{_SPACE}{{3}}|{_SPACE}{{2}}$"
