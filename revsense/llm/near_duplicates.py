@@ -133,9 +133,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         """Whether two sets may be similar enough, given their sizes and the values that no other set has."""
         return (100 + percent) * F.least(n - alone, m - other) >= percent * (n + m)
 
-    # Heavily changed copies fit none of their list, not even its smallest set.
+    # Heavily changed copies fit none of their list, not even a set of the smallest size that a partner may have.
     smallest = members.groupBy("v").agg(F.min("n").alias("low"))
-    members = members.join(smallest, "v").where(close(F.col("n"), F.col("alone"), F.col("low"), F.lit(0))).drop("low")
+    partner = F.greatest("low", need)
+    members = members.join(smallest, "v").where(close(F.col("n"), F.col("alone"), partner, F.lit(0))).drop("low")
     members = stage_table(members, "possible-partners")
     ids = stage_table(members.select("id").distinct(), "members")
     alike = 100 * F.col("both") >= percent * F.col("union")

@@ -26,6 +26,8 @@ def _docs(seed=1):
             for at in rng.sample(range(5, 55, 9), rng.randint(1, 5)):
                 words[at + rng.randrange(2)] = rng.choice(["x", "y"])
             made.append(" ".join(words))
+    whole = rng.choices(vocabulary, k=204)  # one word changed, beside extracts that hold every part of it
+    made += [" ".join(x) for x in (whole, [*whole[:100], "x", *whole[101:]], whole[:154], whole[-154:])]
     made += [None, "", " \n", "W1 w2", "w1 W2", "w1", "a a a a a a a a"]
     return list(enumerate(made))
 
