@@ -17,6 +17,10 @@ from revsense.llm.jobs import quality_model, read
 from revsense.workspace import new_folder, stage_table
 
 
+# Documents that share this part of their five-word shingles count as near-duplicates.
+NEAR_PERCENT = 80
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
     model = quality_model(spark, docs, tables_dir)
@@ -26,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    found = near_duplicates.components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    found = near_duplicates.components(docs, NEAR_PERCENT).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from revsense.workspace import stage_table
 
 SHINGLE = 5
 SKETCH = 64
-# Of 64 sketch values, at least so many are shared at similarity 0.85, but for one pair in a million.
-SKETCH_SHARED = 40
+# The chance that a pair at the threshold shares fewer values of its sketches than asked for, at most.
+MISSED = 3e-6
 PERCENT = 85
 # Document ids are broadcast up to this number, about 16 MB; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -93,6 +94,21 @@ def _sketches(column: pa.Array) -> list[pa.Array]:
     return [pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.binary()), _lists([x[:SKETCH] for x in sets])]
 
 
+def sketch_shared(percent: int) -> int:
+    """How many values the sketches of two sets share at least if the sets share ``percent`` of their union.
+
+    Each of the ``SKETCH`` smallest values of the union is in both sets with
+    that probability, and then in both sketches.
+    """
+    p, below, least = percent / 100, 0.0, 0
+    while least < SKETCH:
+        below += comb(SKETCH, least) * p**least * (1 - p) ** (SKETCH - least)
+        if below > MISSED:
+            break
+        least += 1
+    return max(1, least)
+
+
 def _rarest_shared(sets: DataFrame, need: Column) -> DataFrame:
     """Of each set, the rarest values that a partner must share one of.
 
@@ -199,7 +215,8 @@ def components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     distinct = stage_table(distinct, "distinct-sets")
     firsts = sketches.join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     firsts = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "n", "values")
-    need = F.when(F.col("n") * 100 <= SKETCH * PERCENT, F.ceil(F.col("n") * percent / 100)).otherwise(SKETCH_SHARED)
+    whole = F.col("n") * 100 <= SKETCH * percent  # the sketches of all possible partners are their full sets
+    need = F.when(whole, F.ceil(F.col("n") * percent / 100)).otherwise(sketch_shared(percent))
     maybe = stage_table(_rarest_shared(firsts, need).select(F.col("id").alias("doc_id")), "maybe-similar")
     small = maybe.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     texts = docs.select("doc_id", "text").join(F.broadcast(maybe) if small else maybe, "doc_id")

@@ -5,6 +5,9 @@ import random
 import re
 from itertools import combinations
 
+import pytest
+
+import corpus_pipeline
 from revsense.llm import components, contamination, fingerprints, mixing, near_duplicates, token_files
 from revsense.workspace import new_folder
 
@@ -36,7 +39,8 @@ def _frame(spark, rows):
     return spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, component long")
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_brute_force(spark, percent):
     rows = _docs()
     sets = {}
     for i, text in rows:
@@ -45,14 +49,25 @@ def test_near_duplicates_equal_brute_force(spark):
     label = {i: i for i in sets}
     for a, b in combinations(sets, 2):
         both = len(sets[a] & sets[b])
-        if both and 100 * both >= 85 * len(sets[a] | sets[b]) and label[a] != label[b]:
+        if both and 100 * both >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
             low, high = sorted((label[a], label[b]))
             label = {i: low if x == high else x for i, x in label.items()}
-    found = near_duplicates.components(_frame(spark, rows)).collect()
+    found = near_duplicates.components(_frame(spark, rows), percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), label[i]) for i in sets}
     assert near_duplicates.components(_frame(spark, rows).limit(0)).count() == 0
 
 
+def test_sketches_are_asked_for_less_at_lower_similarity():
+    assert [near_duplicates.sketch_shared(p) for p in (85, 80)] == [40, 35]
+
+
+def test_pipeline_drops_copies_at_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    rows = [(0, " ".join(words)), (1, " ".join([*words[:50], "x", *words[51:70], "y", *words[71:]])), (2, "other text")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, _frame(spark, rows), "")  # 90 of 110 shingles are shared
+    assert {r["doc_id"] for r in kept.collect()} == {0, 2}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "a long, b long")
     found = components.connected(spark.range(0, 42), links).collect()
