@@ -1,10 +1,14 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
 Tags that occur equally often on each page of a group of same-host pages form
-an equivalence class. A class is valid if its tags keep their order on every
-page; valid classes, one inside another, make up the template. The gaps between
-template tags are slots. Slots in menus, adverts and the like, and slots that
-say the same on all pages, are left out; the others hold the article.
+an equivalence class. A class is valid if its tags occur once and keep their
+order on every page. The gaps between the tags of valid classes are slots. What
+repeats inside a slot is a list; its items are compared in the same way, which
+gives the classes nested in the slot, and so on.
+
+What slots say on all pages decides which hold the main text: those that
+repeat themselves while the pages differ belong to the template. Names of tags
+and classes are a hint, which the amount of text can overrule.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 # Pages of one host are dealt out to groups of about this many.
 GROUP = 100
 BROADCAST_HOSTS = 1_000_000
+# Pages with different texts that it takes to tell a slot's role from what it says.
+ENOUGH = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -36,7 +42,8 @@ _APART = set("nav header footer aside form menu dialog button select".split())
 _APART_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
     " header login menu modal nav navbar navigation newsletter notice notices popup promo related respond search share"
-    " sidebar social sponsor sponsored subscribe toolbar widget".split()
+    " sidebar social sponsor sponsored subscribe toolbar widget cookie-banner cookie-notice main-menu main-nav"
+    " nav-menu related-posts share-buttons site-footer site-header site-nav social-links".split()
 )
 
 
@@ -78,7 +85,8 @@ class _Page:
                         del open_tags[found:]
                 elif not m[4].endswith("/"):
                     open_tags.append((name, apart, article))
-                    apart = apart or name in _APART or not _APART_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
+                    hints = {name} & _APART | _APART_NAMES.intersection(named.split())
+                    apart = apart or bool(hints - {"header"} if article else hints)  # an article's header has its title
                     article = article or name in ("article", "main")
             if name not in _INLINE:
                 self.tags.append(f"{m[2]}{name} {named}")
@@ -89,44 +97,85 @@ class _Page:
 
 def template(pages: Sequence[Sequence[str]]) -> set[str]:
     """The tags of the valid equivalence classes of pages, each given as its tags in order."""
-    counts = [Counter(tags) for tags in pages]
-    classes = defaultdict(list)
-    for tag in dict.fromkeys(tag for tags in pages for tag in tags):
-        classes[tuple(c[tag] for c in counts)].append(tag)
-    found: set[str] = set()
-    for vector, tags in classes.items():
-        if max(vector) > 1 or 2 * sum(vector) < len(pages):
-            continue  # repeated tags make up lists inside a slot
-        own = set(tags)
-        orders = {tuple(t for t in page if t in own) for page, n in zip(pages, vector, strict=True) if n}
-        if len(orders) == 1:
-            found |= own
-    return found
+    seen = defaultdict(list)
+    for i, tags in enumerate(pages):
+        for tag, n in Counter(tags).items():
+            seen[tag].append((i, n))
+    kind = {
+        tag: tuple(i for i, _ in found)
+        for tag, found in seen.items()
+        if 2 * len(found) >= len(pages) and all(n == 1 for _, n in found)  # repeated tags make up lists inside a slot
+    }
+    numbers = {pages_with: k for k, pages_with in enumerate(dict.fromkeys(kind.values()))}
+    kind = {tag: numbers[pages_with] for tag, pages_with in kind.items()}
+    orders: dict[int, tuple[str, ...]] = {}
+    broken = set()
+    for tags in pages:
+        order = defaultdict(list)
+        for tag in tags:
+            if tag in kind:
+                order[kind[tag]].append(tag)
+        broken |= {k for k, own in order.items() if orders.setdefault(k, tuple(own)) != tuple(own)}
+    return {tag for tag, k in kind.items() if k not in broken}
+
+
+def nested_slots(pages: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each page, the slot of the nested template before its first tag and after each of its tags."""
+    slots = [[0] * (len(tags) + 1) for tags in pages]
+    numbers: dict[tuple, int] = {}
+    todo = [(0, [(i, 0, len(tags)) for i, tags in enumerate(pages)])]
+    while todo:
+        outer, regions = todo.pop()
+        own = template([pages[i][a:b] for i, a, b in regions])
+        lists = defaultdict(list)
+        for i, a, b in regions:
+            slot, head, begin = outer, None, a
+            for at in range(a, b):
+                tag = pages[i][at]
+                if tag in own or tag == head or head is None:
+                    if head is not None:
+                        lists[slot, head].append((i, begin, at))
+                    begin = at
+                    if tag in own:
+                        slot, head = numbers.setdefault((outer, tag), len(numbers) + 1), None
+                    else:
+                        head = tag
+                slots[i][at + 1] = slot
+            if head is not None:
+                lists[slot, head].append((i, begin, b))
+        todo += [(numbers.setdefault((*key, "item"), len(numbers) + 1), items) for key, items in lists.items()]
+    return slots
 
 
 def main_texts(sources: Sequence[str | None]) -> list[str]:
     """The main text of each page of one group: blocks in page order, joined by an empty line."""
     pages = [_Page(source or "") for source in sources]
-    tags = template([p.tags for p in pages])
-    slots, said = [], defaultdict(set)
-    for page in pages:
-        names, last = [""], ""
-        for tag in page.tags:
-            last = tag if tag in tags else last
-            names.append(last)
-        slots.append(names)
-        for at, text, _, _ in page.blocks:
-            said[names[at]].add(text)
-    constant = {name for name, texts in said.items() if len(pages) >= 5 and len(texts) == 1}
+    slots = nested_slots([p.tags for p in pages])
+    # A slot that holds both hinted and other text counts as several.
+    blocks = [
+        [((names[at], apart, article), text) for at, text, apart, article in page.blocks]
+        for page, names in zip(pages, slots, strict=True)
+    ]
+    said, bodies, size = defaultdict(set), defaultdict(set), Counter()
+    for slot, text in (block for page in blocks for block in page):
+        said[slot].add(text)
+        size[slot] += len(text)
+    for page in blocks:  # copies of a page say the same everywhere, so they count as one
+        body = max((text for slot, text in page if len(said[slot]) > 1), key=len, default="")
+        for slot, _ in page:
+            bodies[slot].add(body)
+    dropped = {slot for slot, texts in said.items() if len(texts) == 1 and len(bodies[slot]) >= ENOUGH}
+    amount = Counter()
+    for slot in size.keys() - dropped:
+        amount[slot[1:]] += size[slot]
+    plain = amount[False, False] + amount[False, True]
+    dropped |= {slot for slot in size if slot[1] and (size[slot] <= plain or len(bodies[slot]) < ENOUGH)}
+    prefer_article = amount[False, True] >= amount[False, False] or len(pages) < ENOUGH
     results = []
-    for page, names in zip(pages, slots, strict=True):
-        inside = any(article and not apart for _, _, apart, article in page.blocks)
-        kept = [
-            text
-            for at, text, apart, article in page.blocks
-            if not apart and (article if inside else names[at] not in constant)
-        ]
-        results.append("\n\n".join(kept))
+    for page in blocks:
+        kept = [(article, text) for (slot, apart, article), text in page if (slot, apart, article) not in dropped]
+        inside = prefer_article and any(article for article, _ in kept)
+        results.append("\n\n".join(text for article, text in kept if article or not inside))
     return results
 
 

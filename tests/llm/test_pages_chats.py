@@ -25,6 +25,23 @@ def test_main_text_of_each_page(spark):
     assert texts[20] == {"T\n\na < b"} and texts[21] == texts[22] == {""} and texts[23] == {"cut off", "plain text"}
 
 
+def test_slots_decide_and_names_only_hint():
+    body = lambda i: f"<p>{'word ' * 20}{i}</p><p>more {i}</p>"
+    pages = [f"<article><div><b>Read this first</b></div><h1>Head {i}</h1>{body(i)}</article>" for i in range(4)]
+    assert all(t.startswith(f"Head {i}\n\nword") and t.endswith(f"more {i}") for i, t in enumerate(page_templates.main_texts(pages)))
+    pages = [f"<div class=widget>{body(i)}</div><div>by {i}</div>" for i in range(4)]
+    assert all(f"more {i}" in t for i, t in enumerate(page_templates.main_texts(pages)))
+    page = "<div class='has-sidebar'><div class='post-header'><h1>Head</h1></div><p>text</p><div class=sidebar>no</div></div>"
+    assert page_templates.main_texts([page]) == ["Head\n\ntext"]
+    assert page_templates.main_texts([page] * 6) == ["Head\n\ntext"] * 6
+
+
+def test_items_of_lists_have_slots_of_their_own():
+    item = ["li", "b", "/b", "/li"]
+    one, two = page_templates.nested_slots([["ul", *item * 2, "/ul"], ["ul", *item * 3, "/ul"]])
+    assert one[2:6] == one[6:10] == two[2:6] == two[10:14] and len({*one}) == 7 and one[-1] == two[-1]
+
+
 def test_template_keeps_classes_whose_order_agrees():
     pages = [["a", "x", "b"], ["a", "x", "x", "b"], ["a", "b"]]
     assert page_templates.template(pages) == {"a", "b"}
