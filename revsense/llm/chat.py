@@ -63,17 +63,23 @@ def turn_spans(render: Render, turns: Sequence[Turn], known: int = 0) -> tuple[s
     return before[begin:], spans
 
 
-def format_conversations(conversations: DataFrame, render: Render = marked, learn: str = "assistant") -> DataFrame:
+def format_conversations(
+    conversations: DataFrame, render: Render = marked, learn: str = "assistant", joins: bool = False
+) -> DataFrame:
     """Rows of ``conv_id``, ``segment``, ``formatted`` and ``loss``, the spans of text to learn.
 
     ``conversations`` has conv_id, turn, role and text; other columns are
     ignored, null roles and texts are empty, repeated rows are turns. The text
     of turns with the role ``learn`` is under the loss. Turns stream through
     the tasks in order. A long conversation fills several segments of
-    ``SEGMENT`` turns, each rendered after the last turn before it, so memory
-    and time don't grow with the square of its length. Raises
-    ``RewritesHistory`` for templates that can't be masked by spans.
+    ``SEGMENT`` turns. Every turn is rendered after all turns before it, which
+    takes time with the square of a conversation's length. ``joins`` declares
+    that ``render`` only joins what it writes for each turn, whatever the
+    earlier ones are, as ``marked`` does; then the last turn before a segment
+    stands for all of them. Raises ``RewritesHistory`` for templates that
+    can't be masked by spans.
     """
+    joins = joins or render is marked
     kind = dict(conversations.dtypes)["conv_id"]
 
     def finish(conv: object, segment: int, turns: list[Turn], known: int) -> dict:
@@ -93,8 +99,8 @@ def format_conversations(conversations: DataFrame, render: Render = marked, lear
             for now, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if turns and (now != conv or len(turns) - known == SEGMENT):
                     done.append(finish(conv, segment, turns, known))
-                    same = now == conv
-                    segment, turns, known = (segment + 1, turns[-1:], 1) if same else (0, [], 0)
+                    segment, turns = (segment + 1, turns[-1:] if joins else turns) if now == conv else (0, [])
+                    known = len(turns)
                 conv = now
                 turns.append((role or "", text or ""))
             if done:

@@ -62,6 +62,17 @@ def test_chats_come_back_whole(spark):
     assert counts == {1: 200, 2: 1, None: 1, 3: 2}
 
 
+def test_each_turn_is_rendered_after_all_before_it(spark):
+    numbered = lambda turns: "".join(f"{i} {role}: {text}\n" for i, (role, text) in enumerate(turns))
+    forgets = lambda turns: numbered(turns[len(turns) > 40 :])
+    turns = [(["user", "assistant"][i % 2], f"made up {i}") for i in range(100)]
+    given = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    made = chat.format_conversations(given, numbered).orderBy("segment").collect()
+    assert len(made) == 4 and "".join(r["formatted"] for r in made) == numbered(turns)
+    with pytest.raises(Exception, match="changes the text before it"):
+        chat.format_conversations(given, forgets).collect()
+
+
 def test_templates_that_rewrite_history_are_found():
     shortened = lambda turns: "".join(f"[{text if i == len(turns) - 1 else '...'}]" for i, (_, text) in enumerate(turns))
     with pytest.raises(chat.RewritesHistory):
