@@ -327,6 +327,9 @@ def stream_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_batch_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch: batch id, reviews processed and one sign per review in arrival order."""
+    """Per micro-batch: batch id, reviews processed and one sign per review in arrival order.
+
+    A large batch has several rows, in the order of ``part``.
+    """
     store, _, _ = _store_run(spark, tables_dir, "stream-log", continue_tables=False, outputs={"batch_log"})
     return store.read("batch_log")

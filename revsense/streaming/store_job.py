@@ -2,7 +2,7 @@
 
     review topic -> decode -> keep valid -> drop archive copies -> score
       -> foreachBatch: history rows, what the batch adds to each product's
-         counters, its first reviews and the batch log line, committed
+         counters, its first reviews and the batch log, committed
          together under the batch id
 
 What a batch adds is a partial aggregate that can be merged in any order, so
@@ -49,9 +49,12 @@ PRODUCT_CHANGES = T.StructType(
     ]
 )
 FIRST_REVIEWS = T.StructType([T.StructField("product_id", T.StringType()), *_ARRIVAL, _IS_NEG])
+# Reviews per row of the batch log, so that a row stays small however large its batch is.
+LOG_SIGNS = 100_000
 BATCH_LOG = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
+        T.StructField("part", T.LongType()),
         T.StructField("reviews", T.LongType()),
         T.StructField("signs", T.StringType()),
     ]
@@ -86,11 +89,16 @@ def scored_stream(envelopes: DataFrame, model: PipelineModel | None = None) -> D
     )
 
 
-def _log_line(batch: DataFrame, batch_id: int) -> DataFrame:
-    sign = F.when(F.col("is_neg") == F.lit(1), F.lit("-")).otherwise(F.lit("+"))
-    items = F.array_sort(F.collect_list(F.struct("broker_ts", "partition", "offset", sign.alias("s"))))
-    return batch.agg(F.count(F.lit(1)).alias("reviews"), items.alias("items")).select(
+def _log_lines(batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's log: one sign per review in arrival order, ``LOG_SIGNS`` to a row, rows numbered by ``part``."""
+    scored = batch.withColumn("prediction", (F.lit(1) - F.col("is_neg")).cast("double"))
+    numbered = hist.number_in_arrival_order(scored, 0, materialize=False)
+    sign = F.when(F.col("sentiment") == F.lit("positive"), F.lit("+")).otherwise(F.lit("-"))
+    items = F.array_sort(F.collect_list(F.struct("id", sign.alias("s"))))
+    lines = numbered.groupBy(F.floor(F.col("id") / F.lit(LOG_SIGNS)).alias("part"))
+    return lines.agg(F.count(F.lit(1)).alias("reviews"), items.alias("items")).select(
         F.lit(batch_id).cast("long").alias("batch_id"),
+        "part",
         "reviews",
         F.array_join(F.transform("items", lambda x: x.getField("s")), "").alias("signs"),
     )
@@ -119,7 +127,7 @@ class StoreWriter:
             return stats.batch_state(batch)
         if table == "first_reviews":
             return stats.first_reviews(batch)
-        return _log_line(batch, batch_id)
+        return _log_lines(batch, batch_id)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):

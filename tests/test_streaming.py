@@ -149,6 +149,16 @@ def test_batch_log_counts_every_valid_message_once(spark, archive):
     assert len({r.batch_id for r in log}) == len(log)
 
 
+def test_log_of_a_large_batch_has_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(sj, "LOG_SIGNS", 40)
+    rows = [(i % 3, i, 1_700_000_000 + i * 7 % 200, "p", "made up", int(i % 5 == 0)) for i in range(100)]
+    batch = spark.createDataFrame(rows, "partition int, offset long, s long, product_id string, review string, is_neg int")
+    lines = sj._log_lines(batch.withColumn("broker_ts", F.timestamp_seconds("s")), 3).orderBy("part").collect()
+    signs = "".join("+-"[r[5]] for r in sorted(rows, key=lambda r: (r[2], r[0], r[1])))
+    assert [(r.batch_id, r.part, r.reviews) for r in lines] == [(3, 0, 40), (3, 1, 40), (3, 2, 20)]
+    assert "".join(r.signs for r in lines) == signs
+
+
 def test_window_stream_emits_closed_windows_equal_to_batch(spark, archive):
     from revsense.operators import windows as win
 
