@@ -63,11 +63,12 @@ def postings(docs: DataFrame) -> DataFrame:
     )
 
 
-def rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def rarest_terms(docs: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFrame:
     """For each phrase, its rarest and second rarest word in the documents, with their places.
 
-    Words are counted over all documents. Phrases with a word that no
-    document has are left out, as they can't occur.
+    Words are counted over all documents. For ``exact`` matches, phrases with
+    a word that no document has are left out, as they can't occur. Otherwise
+    their other words are ranked, if there are two.
     """
     terms = wanted.select("phrase_id", "phrase").distinct()
     terms = terms.select("phrase_id", F.size("phrase").alias("n"), F.posexplode("phrase").alias("place", "word"))
@@ -77,7 +78,7 @@ def rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         terms.join(counts, "term")
         .groupBy("phrase_id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("by_count"))
-        .where(F.size("by_count") == F.col("n"))
+        .where(F.size("by_count") >= (F.col("n") if exact else F.least("n", F.lit(2))))
     )
     first, second = F.col("by_count")[0], F.get("by_count", F.lit(1))
     return ranked.select(
@@ -89,9 +90,9 @@ def rarest_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, wanted: DataFrame, slack: int) -> DataFrame:
+def _candidates(docs: DataFrame, wanted: DataFrame, slack: int = 0, exact: bool = True) -> DataFrame:
     """``phrase_id``, ``doc_id`` and ``start`` wherever the two rarest words stand as in the phrase."""
-    rare = stage_table(rarest_terms(docs, wanted), "rarest-terms")
+    rare = stage_table(rarest_terms(docs, wanted, exact), "rarest-terms")
     needed = rare.select("term").union(rare.select("next_term")).distinct()
     index = stage_table(postings(docs).join(needed, "term"), "postings")
     first = rare.join(index.withColumnRenamed("place", "found"), "term").select(
@@ -110,7 +111,8 @@ def near_matches(docs: DataFrame, items: DataFrame, slack: int = 3, length: int
     """Proximity matches: ``item_id``, ``doc_id`` and ``start`` where the two rarest words of a
     phrase stand at most ``slack`` words further apart or closer than in the phrase."""
     wanted = stage_table(phrases(items, length), "phrases")
-    return _candidates(docs, wanted, slack).join(wanted, "phrase_id").select("item_id", "doc_id", "start").distinct()
+    found = _candidates(docs, wanted, slack, exact=False)
+    return found.join(wanted, "phrase_id").select("item_id", "doc_id", "start").distinct()
 
 
 def exact_matches(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS) -> DataFrame:
@@ -123,7 +125,7 @@ def exact_matches(docs: DataFrame, items: DataFrame, length: int = PHRASE_WORDS)
 
 
 def _exact(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    found = stage_table(_candidates(docs, wanted, 0), "candidates")
+    found = stage_table(_candidates(docs, wanted), "candidates")
     ids = found.select("doc_id").distinct()
     small = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     texts = docs.select("doc_id", "text").join(F.broadcast(ids) if small else ids, "doc_id")

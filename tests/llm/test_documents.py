@@ -103,6 +103,12 @@ def test_proximity_matches_allow_words_between(spark):
     assert {r["doc_id"] for r in contamination.near_matches(docs, items, slack=2).collect()} == {1, 3}
 
 
+def test_proximity_matches_allow_a_word_that_no_document_has(spark):
+    docs = _frame(spark, [(1, "see red blue green old"), (2, "red"), (3, "other")])
+    items = spark.createDataFrame([(7, "red blue green new"), (8, "red new")], "item_id int, text string")
+    assert [tuple(r) for r in contamination.near_matches(docs, items).collect()] == [(7, 1, 1)]
+
+
 def test_fingerprints_follow_shared_text(spark):
     rng = random.Random(5)
     text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
