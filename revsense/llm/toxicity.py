@@ -78,15 +78,18 @@ def _some_windows(per_text: int):
     def compute(column: pa.Array) -> list[pa.Array]:
         data, starts = flat_texts(column)
         found: list[list[bytes]] = [[] for _ in range(len(column))]
+        count, seen = np.zeros(len(column), np.int64), np.zeros(len(column), np.int64)
+        for owner, cuts, block in blocks(data, starts):  # a long text lies in several blocks
+            np.add.at(count, owner[_window_starts(_words(block, cuts)[0], len(owner))[0]], 1)
         for owner, cuts, block in blocks(data, starts):
             part, begin, end, _, _ = _words(block, cuts)
             windows, first, length = _window_starts(part, len(owner))
             at = np.searchsorted(windows, np.arange(len(owner) + 1))
             for i, text in enumerate(owner):
-                room = per_text - len(found[text])
-                if at[i + 1] > at[i] and room > 0:
-                    for j in np.unique(np.linspace(at[i], at[i + 1] - 1, room).astype(np.int64)):
-                        found[text].append(block[begin[first[j]] : end[first[j] + length[j] - 1]].tobytes())
+                chosen = np.unique(np.linspace(0, count[text] - 1, per_text).astype(np.int64)) - seen[text] + at[i]
+                for j in chosen[(chosen >= at[i]) & (chosen < at[i + 1])]:
+                    found[text].append(block[begin[first[j]] : end[first[j] + length[j] - 1]].tobytes())
+                seen[text] += at[i + 1] - at[i]
         return [pa.array(found, pa.list_(pa.binary()))]
 
     return compute

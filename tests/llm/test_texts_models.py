@@ -42,6 +42,14 @@ def test_toxicity_finds_one_marked_word_in_a_long_text(spark):
     assert _accuracy(toxicity.score(held, model).collect(), "score") >= 0.95
 
 
+def test_windows_are_spread_over_the_whole_of_a_long_text():
+    import pyarrow as pa
+
+    given = pa.array(["begin " * 300_000 + "end " * 300_000, None, "short text"])
+    long, none, short = toxicity._some_windows(24)(given)[0].to_pylist()
+    assert len(long) == 24 and sum(b"end" in x for x in long) == 12 and none == [] and short == [b"short text"]
+
+
 def test_language_by_bytes(spark):
     make = lambda rng, k: _words(rng, [["the", "ing", "and"], ["été", "que", "eux"]][k], 40)
     named = lambda rows: [(t, ["en", "fr"][k]) for t, k in rows]
