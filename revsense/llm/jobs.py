@@ -7,15 +7,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revsense.llm import contamination, language, mixing, near_duplicates, page_templates, quality, token_files, toxicity
+from revsense.llm import (
+    contamination,
+    filter_audit,
+    language,
+    mixing,
+    near_duplicates,
+    page_templates,
+    quality,
+    quality_rules,
+    ranked_search,
+    token_files,
+    toxicity,
+)
 from revsense.llm.samples import labelled_sample
 from revsense.sources.tables import table_path
-from revsense.workspace import new_folder
+from revsense.workspace import new_folder, stage_table
 
 # Labelled documents that a model is fitted on, at most.
 QUALITY_SAMPLE = 3000
 TOXICITY_SAMPLE = 4000
 LANGUAGE_SAMPLE = 1500
+RULES_SAMPLE = 6000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +116,59 @@ def token_spans(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write(read(spark, tables_dir, "documents"), folder, path)
     return token_files.checksums(token_files.read(spark, folder))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether the base rules and the learned rules keep it."""
+    docs = read(spark, tables_dir, "documents")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    sample = labelled_sample(docs, read(spark, tables_dir, "labels"), "quality", RULES_SAMPLE)
+    rules = quality_rules.learn(quality_rules.statistics(sample, keep=["label"]).where(~failed))
+    return quality_rules.statistics(docs, keep=["doc_id"]).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & quality_rules.verdict(rules)).alias("kept"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order: A short texts, B few distinct words,
+    C many capitals, D symbols, E copies of an earlier document."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.split("t", r"[\x20\x09-\x0D]+")
+    ends = (F.get(words, F.lit(0)) == "").cast("int") + (F.element_at(words, -1) == "").cast("int")
+    n = F.greatest(F.size(words) - ends, F.lit(0))
+    distinct = F.size(F.array_distinct(words)) - F.greatest(F.get(words, F.lit(0)) == "", F.element_at(words, -1) == "").cast("int")
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("t"))
+    checked = docs.select(
+        "doc_id",
+        "part",
+        F.unhex(F.sha2("t", 256)).alias("digest"),
+        (n < 50).alias("short"),
+        (100 * distinct < 65 * n).alias("repetitive"),
+        (100 * F.regexp_count("t", F.lit("[A-Z]")) > 5 * F.char_length("t")).alias("capitals"),
+        F.col("t").rlike("[#$%&*|]").alias("symbols"),
+    )
+    checked = stage_table(checked, "filter-checks")
+    firsts = filter_audit.first_with_text(checked, "digest").withColumn("first", F.lit(True))
+    labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    rows = checked.join(firsts, ["doc_id", "digest"], "left").join(labels, "doc_id", "left")
+    filters = {
+        "A": F.col("short"),
+        "B": F.col("repetitive"),
+        "C": F.col("capitals"),
+        "D": F.col("symbols"),
+        "E": F.col("first").isNull(),
+    }
+    weights = {"good_lost": (F.col("quality") == 1).cast("int"), "toxic_lost": (F.col("toxic") == 1).cast("int")}
+    return filter_audit.audit(rows, "part", filters, weights)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

@@ -16,7 +16,6 @@ are compared in pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 from math import comb
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from revsense.llm.components import connected
-from revsense.llm.texts import add_columns, blocks, byte_codes, flat_texts, lower_ascii, mixed, run_hashes, runs
+from revsense.llm.texts import NOT_SPACE, add_columns, byte_codes, lower_ascii, mixed, word_groups
 from revsense.workspace import stage_table
 
 SHINGLE = 5
@@ -38,34 +37,15 @@ PERCENT = 85
 # Document ids are broadcast up to this number, about 16 MB; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
-_KINDS = np.ones(256, np.uint8)
-_KINDS[[0x20, *range(9, 14)]] = 0
 # Names for the second member of a pair.
 _OTHER = {"id": "b", "n": "m", "alone": "o", "component": "c"}
 _PLACES = np.array([3, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
-def _word_groups(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text and hash of every word, for groups of whole texts with about ``most`` words."""
-    data, starts = flat_texts(column)
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    last = -1
-    for owner, cuts, block in blocks(data, starts):
-        if held and owner[0] != last and sum(len(x) for x, _ in held) > most:
-            yield np.concatenate([x for x, _ in held]), np.concatenate([y for _, y in held])
-            held = []
-        begin, end = runs(_KINDS[block], cuts)
-        hashes = run_hashes(byte_codes()[lower_ascii(block)], begin, end)
-        held.append((owner[np.searchsorted(cuts, begin, side="right") - 1], hashes))
-        last = owner[-1]
-    if held:
-        yield np.concatenate([x for x, _ in held]), np.concatenate([y for _, y in held])
-
-
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
     found = [np.zeros(0, np.uint64)] * len(column)
-    for owner, words in _word_groups(column):
+    for owner, words in word_groups(column, NOT_SPACE, byte_codes()[lower_ascii(np.arange(256))]):
         texts, first, count = np.unique(owner, return_index=True, return_counts=True)
         n = max(0, len(words) - SHINGLE + 1)
         sums = np.zeros(n, np.uint64)

@@ -142,6 +142,28 @@ def run_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed((sums[end] - sums[begin]) * down[begin])
 
 
+def word_groups(
+    column: pa.Array, inside: np.ndarray, codes: np.ndarray, most: int = 1 << 20
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text and hash of every word, for groups of whole texts with about ``most`` words.
+
+    ``inside`` is 1 for the byte values that words are made of, ``codes`` has
+    the number that stands for each byte value in the hashes.
+    """
+    data, starts = flat_texts(column)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    last = -1
+    for owner, cuts, block in blocks(data, starts):
+        if held and owner[0] != last and sum(len(x) for x, _ in held) > most:
+            yield np.concatenate([x for x, _ in held]), np.concatenate([y for _, y in held])
+            held = []
+        begin, end = runs(inside[block], cuts)
+        held.append((owner[np.searchsorted(cuts, begin, side="right") - 1], run_hashes(codes[block], begin, end)))
+        last = owner[-1]
+    if held:
+        yield np.concatenate([x for x, _ in held]), np.concatenate([y for _, y in held])
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return _LOWER[data]
@@ -149,3 +171,6 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# All bytes but ASCII white space.
+NOT_SPACE = np.ones(256, np.uint8)
+NOT_SPACE[[0x20, *range(9, 14)]] = 0
