@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import chain, pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revsense.llm.texts import byte_codes, flat_texts, run_hashes
+
 END = 0
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 SLICE_BYTES = 2 << 20
 ROW_GROUP_MB = 32
 _SPACE = r"[\x09-\x0D\x{85}\p{Z}]"
@@ -30,8 +33,10 @@ _MANY_SPACES = f"{_SPACE}{{3}}|{_SPACE}{{2}}$"
 class WordEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer, each distinct word only once.
 
-    Such a tokenizer begins a new piece at a space before a word, so a text
-    may be cut there. Texts with longer white space are encoded in one piece.
+    Such a tokenizer begins a new piece at a space before a word, and at ASCII
+    punctuation after a letter or digit, so a text may be cut there. Texts with
+    longer white space are encoded in one piece. Known words are held by their
+    64-bit hashes; when there are too many, those met least are dropped.
     """
 
     def __init__(self, definition: str) -> None:
@@ -41,11 +46,11 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True  # stands for a space
-        self._forget()
-
-    def _forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.special = [str(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # Known pieces by ascending hash: where their ids begin, how many they are, and how often slices had them.
+        self.names = np.zeros(0, np.uint64)
+        self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.int32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
@@ -53,49 +58,90 @@ class WordEncoder:
         sizes = np.array([len(x) for x in found], np.int64)
         return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of new words, each with a space before it.
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words with a space before each: many as one text, where each begins at the id with its space."""
+        ids, _ = self._encode([" " + " ".join(words[i : i + 100]) for i in range(0, len(words), 100)])
+        return ids, np.diff(np.append(np.flatnonzero(self.begins[ids]), len(ids)))
+
+    def _drop_rare(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: CACHED_WORDS // 2])
+        self.names, sizes, starts = self.names[kept], self.sizes[kept], self.starts[kept]
+        ends = np.cumsum(sizes)
+        self.ids = self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)]
+        self.starts, self.sizes, self.uses = ends - sizes, sizes, np.zeros(len(kept), np.int64)
+
+    def _learn(self, names: np.ndarray, pieces: list[str], spaced: np.ndarray) -> None:
+        """Keep the ids of new pieces; those ``spaced`` stand after a space.
 
-        Many words are encoded as one text, where each begins at the id with
-        its space. Those that begin or end with white space would run into
-        their neighbours, so they are encoded alone.
+        Words that begin or end with white space would run into their
+        neighbours, so they are encoded alone.
         """
-        plain = [w for w in words if w and w[0].isprintable() and w[-1].isprintable()]
-        other = sorted(set(words).difference(plain))
-        ids, _ = self._encode([" " + " ".join(plain[i : i + 100]) for i in range(0, len(plain), 100)])
-        more, sizes = self._encode([" " + w for w in other])
-        ends = np.append(np.flatnonzero(self.begins[ids])[1:], len(ids)) if plain else np.zeros(0, np.int64)
-        self.places.update(zip(plain + other, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.ends = np.concatenate([self.ends, len(self.ids) + ends, len(self.ids) + len(ids) + np.cumsum(sizes)])
+        plain = spaced & np.fromiter((x != "" and x[0].isprintable() and x[-1].isprintable() for x in pieces), bool, len(pieces))
+        order = np.argsort(~plain, kind="stable")
+        n = int(plain.sum())
+        ids, sizes = self._encode_words([pieces[i] for i in order[:n]])
+        more, others = self._encode([" " * int(spaced[i]) + pieces[i] for i in order[n:]])
+        sizes = np.concatenate([sizes, others])
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, ids, more])
+        names = names[order]
+        order = np.argsort(names)
+        at = np.searchsorted(self.names, names[order])
+        self.names = np.insert(self.names, at, names[order])
+        self.starts = np.insert(self.starts, at, starts[order])
+        self.sizes = np.insert(self.sizes, at, sizes[order])
+        self.uses = np.insert(self.uses, at, 0)
+
+    def _places(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray, n_spaced: int) -> np.ndarray:
+        """Where each piece of ``data`` stands among the known ones; the first ``n_spaced`` have a space before them."""
+        names = run_hashes(byte_codes()[data], begin, end)
+        names[n_spaced:] ^= np.uint64(1)
+        names, first, which = np.unique(names, return_index=True, return_inverse=True)
+        if len(self.names) + len(names) > CACHED_WORDS:
+            self._drop_rare()
+        at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
+        new = np.flatnonzero(self.names[at] != names) if len(self.names) else np.arange(len(names))
+        if len(new):
+            held = data.tobytes()
+            pieces = [held[a:b].decode() for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)]
+            self._learn(names[new], pieces, first[new] < n_spaced)
+            at = np.searchsorted(self.names, names)
+        self.uses[at] += 1
+        return at[which]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row with ``END`` after each, and where each text ends. Null: empty."""
         texts = texts.fill_null("")
         whole = pc.match_substring_regex(texts, _MANY_SPACES)
         split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        starts = split.offsets.to_numpy() - split.offsets[0].as_py()
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.places]
-        if len(self.places) + len(new) > CACHED_WORDS:
-            self._forget()
-            new = words
-        if new:
-            self._learn(new)
-        # The first word has no space before it; it, or the whole text, and the end are encoded for each text.
-        firsts = pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist()
-        ids, sizes = self._encode(firsts)
+        at = split.offsets.to_numpy() - split.offsets[0].as_py()
+        words = split.flatten().dictionary_encode()
+        stems = pc.utf8_rtrim(words.dictionary, characters=punctuation)
+        data, starts = flat_texts(words.dictionary)
+        begin, end = starts[:-1], starts[1:]
+        cut = pc.match_substring_regex(stems, r"[\pL\pN]$")
+        for token in self.special:  # not to be cut
+            cut = pc.and_not(cut, pc.match_substring(words.dictionary, token))
+        cut = np.where(cut.to_numpy(zero_copy_only=False), begin + pc.binary_length(stems).to_numpy(), end)
+        ending = np.flatnonzero(cut < end)
+        known = self._places(data, np.append(begin, cut[ending]), np.append(cut, end[ending]), len(begin))
+
+        # The first word has no space before it; it, or the whole text, is encoded for each text.
+        ids, sizes = self._encode(pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist())
         held = np.concatenate([self.ids, ids, np.array([END], np.int32)])
-        known = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        ends = np.concatenate([self.ends[1:], len(self.ids) + np.cumsum(sizes), [len(held)]])
-        places = known[coded.indices.to_numpy()]
-        places[starts[:-1]] = len(self.places) + np.arange(len(firsts))
-        places = np.insert(places, starts[1:], len(ends) - 1)
-        end = ends[places]
-        length = end - np.where(places > 0, ends[places - 1], 0)
+        starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes, [len(held) - 1, 0]])
+        sizes = np.concatenate([self.sizes, sizes, [1, 0]])
+        nothing, end_mark = len(sizes) - 1, len(sizes) - 2
+        pieces = np.full((len(begin), 2), nothing)
+        pieces[:, 0] = known[: len(begin)]
+        pieces[ending, 1] = known[len(begin) :]
+        pieces = pieces[words.indices.to_numpy()]
+        pieces[at[:-1], 0] = len(self.names) + np.arange(len(texts))
+        pieces[at[:-1], 1] = nothing
+        pieces = np.insert(pieces.ravel(), 2 * at[1:], end_mark)
+        length = sizes[pieces]
         last = np.cumsum(length)
-        return held[np.arange(last[-1]) + np.repeat(end - last, length)], last[starts[1:] + np.arange(len(firsts))]
+        return held[np.arange(last[-1]) + np.repeat(starts[pieces] - last + length, length)], last[2 * at[1:] + np.arange(len(texts))]
 
 
 def write(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
