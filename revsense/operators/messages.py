@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revsense import schemas
 from revsense.functions.text import is_negative_standin
@@ -38,16 +39,15 @@ def _value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _is_one_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON object.
+def _parsed(text: Column) -> Column:
+    """The items of an array that holds ``text`` and one empty object; null if that isn't well-formed JSON.
 
-    As the first of two items of an array, it can't be followed by anything.
-    An object that names a field twice isn't well-formed.
+    There are two of them, the first not null, exactly when ``text`` is one
+    object. So one parse gives the fields and checks the form. Of a name that
+    stands twice in an object, the last value counts.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
-    end = F.try_variant_get(items, "$[1]", "string") == F.lit("#end")
-    more = F.try_variant_get(items, "$[2]", "string").isNotNull()
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & end & ~more, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schemas.MESSAGE), strict)
 
 
 def spread_for_parsing(envelopes: DataFrame) -> DataFrame:
@@ -64,33 +64,30 @@ def parse_envelopes(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
 
     Output: topic, partition, offset, broker_ts, value, malformed,
     product_id, review, event_time. Works on batch and streaming frames.
-    The payload is parsed once per message: the parsed struct is expanded
-    by a generator, which keeps the optimizer from re-parsing the JSON for
-    each field it reads.
+    The payload is parsed once per message: a generator takes the result
+    apart, which keeps the optimizer from re-parsing the JSON for each field.
     """
-    text = _value_text(F.col("value"))
     parsed = envelopes.where(F.col("topic") == F.lit(topic)).select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("broker_ts"),
         "value",
-        (~_is_one_object(text)).alias("malformed"),
-        F.inline(F.array(F.from_json(text, schemas.MESSAGE))),
+        F.explode(F.array(_parsed(_value_text(F.col("value"))))).alias("items"),
     )
-    ts = F.col("timestamp")
-    ok = ~F.col("malformed")
-    return parsed.select(
+    message = F.when(F.size("items") == 2, F.get("items", F.lit(0)))
+    fields = parsed.withColumn("message", message)
+    ts = F.col("message.timestamp")
+    return fields.select(
         "topic",
         "partition",
         "offset",
         "broker_ts",
         "value",
-        "malformed",
-        F.when(ok, F.col("product_id")).alias("product_id"),
-        F.when(ok, F.col("review")).alias("review"),
-        # A quoted "NaN" or "Infinity" is not a JSON number.
-        F.when(ok & ~F.isnan(ts) & (F.abs(ts) != F.lit(float("inf"))), ts).alias("event_time"),
+        F.col("message").isNull().alias("malformed"),
+        "message.product_id",
+        "message.review",
+        F.when(F.abs(ts) != F.lit(float("inf")), ts).alias("event_time"),
     )
 
 

@@ -3,7 +3,7 @@
 Input rows are scored reviews: ``product_id``, ``is_neg`` (1 negative,
 0 positive) and the arrival-order columns ``broker_ts``, ``partition``,
 ``offset``. Everything that only needs a product's current state is a
-partial aggregate (count, sum, ``max_by``), so a hot product costs no more
+partial aggregate (count, sum, max), so a hot product costs no more
 than any other; only the per-review outputs need ordered running totals,
 and those go through :mod:`revsense.operators.prefix`.
 """

@@ -21,18 +21,20 @@ EVENT_TIME_SLACK_SECONDS = 30 * 24 * 3600
 WATERMARK_SECONDS = 2 * 24 * 3600
 # Rank accuracy of the lag percentiles (rank error at most rows / accuracy).
 LAG_ACCURACY = 10_000
-# Largest magnitude of epoch seconds a microsecond TIMESTAMP can represent.
-MAX_EPOCH_SECONDS = 9.2e12
+# Largest magnitude of whole epoch seconds that 64-bit microseconds, and so a TIMESTAMP, can hold.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def window_start(event_time: Column, seconds: int = WEEK_SECONDS) -> Column:
     """Start of the epoch-aligned window that holds ``event_time``, in epoch seconds.
 
-    Event times are taken as given, late or far off. NULL for values that no
-    TIMESTAMP can hold (beyond about 290,000 years).
+    Event times are taken as given, late or far off. NULL where no TIMESTAMP
+    can hold the start (beyond about 290,000 years).
     """
-    micros = F.unix_micros(F.timestamp_seconds(F.when(F.abs(event_time) < F.lit(MAX_EPOCH_SECONDS), event_time)))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000).cast("long")))
+    within = F.abs(event_time) <= F.lit(float(MAX_EPOCH_SECONDS + seconds))
+    whole = F.when(within, F.floor(event_time)).cast("long")
+    start = whole - F.pmod(whole, F.lit(seconds).cast("long"))
+    return F.timestamp_micros(F.when(F.abs(start) <= F.lit(MAX_EPOCH_SECONDS), start) * F.lit(1_000_000))
 
 
 def windowed_product_counts(scored: DataFrame, seconds: int = WEEK_SECONDS) -> DataFrame:

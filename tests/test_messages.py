@@ -25,6 +25,8 @@ CASES = [
     (b'{"product_id":"A"}', None, "missing_review"),
     (b'{"product_id":"A","review":null}', None, "missing_review"),
     (b'{"Product_ID":"A","review":"ok"}', None, "missing_product_id"),
+    (b'{"product_id":"A","review":"ok","x":1,"x":2,"n":{"y":1,"y":2}}', ("A", "ok", None), None),
+    (b'{"product_id":"A","review":"ok","review":"last"}', ("A", "last", None), None),
     (b"{}", None, "missing_product_id"),
     (b"{bad", None, "malformed"),
     (b'{"product_id":"A","review":"ok"', None, "malformed"),
@@ -32,6 +34,8 @@ CASES = [
     (b'{"product_id":"A","review":"ok"} and more', None, "malformed"),
     (b'{"product_id":"A","review":"ok"}{"product_id":"B","review":"no"}', None, "malformed"),
     (b'{"product_id":"A","review":"ok"},"#end"', None, "malformed"),
+    (b'{"product_id":"A"},{"review":"ok"}', None, "malformed"),
+    (b'[{"product_id":"A","review":"ok"}]', None, "malformed"),
     (b"{'product_id':'A','review':'ok'}", None, "malformed"),
     (b'{"product_id":"A","review":"a\nb"}', None, "malformed"),
     (b"null", None, "malformed"),

@@ -27,7 +27,7 @@ def test_running_stats_never_window_a_whole_product(spark, sf001):
 def test_current_state_jobs_are_partial_aggregates(spark, sf001):
     plan = plan_text(message_jobs.build_product_stats(spark, sf001))
     assert "Window" not in plan
-    assert "partial_max_by" in plan and "partial_count" in plan
+    assert "partial_max(struct(" in plan and "partial_count" in plan
 
 
 def test_only_bucket_totals_meet_in_one_partition(spark, sf001):
@@ -43,4 +43,4 @@ def test_only_bucket_totals_meet_in_one_partition(spark, sf001):
 def test_message_payload_is_parsed_once(spark, sf001):
     env = spark.read.parquet(f"{sf001}/review_messages.parquet")
     plan = plan_text(msg.decode_review_messages(env))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(") == 1 and "parse_json" not in plan
