@@ -62,7 +62,7 @@ def spread_for_parsing(envelopes: DataFrame) -> DataFrame:
 def parse_envelopes(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Add the decoded fields to every envelope of ``topic``.
 
-    Output: topic, partition, offset, broker_ts, value, malformed,
+    Output: topic, partition, offset, broker_ts, key, value, malformed,
     product_id, review, event_time. Works on batch and streaming frames.
     The payload is parsed once per message: a generator takes the result
     apart, which keeps the optimizer from re-parsing the JSON for each field.
@@ -72,6 +72,7 @@ def parse_envelopes(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
         "partition",
         "offset",
         F.col("timestamp").alias("broker_ts"),
+        "key",
         "value",
         F.explode(F.array(_parsed(_value_text(F.col("value"))))).alias("items"),
     )
@@ -83,6 +84,7 @@ def parse_envelopes(envelopes: DataFrame, topic: str = TOPIC) -> DataFrame:
         "partition",
         "offset",
         "broker_ts",
+        "key",
         "value",
         F.col("message").isNull().alias("malformed"),
         "message.product_id",

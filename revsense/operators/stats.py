@@ -128,15 +128,15 @@ def negative_rate_changes(scored: DataFrame, bucket_seconds: int = DEFAULT_BUCKE
     )
 
 
-def first_reviews(scored: DataFrame) -> DataFrame:
-    """Each product's earliest reviews, those at which the spike rule can fire.
+def first_reviews(scored: DataFrame, n: int = SPIKE_LAST_REVIEW) -> DataFrame:
+    """Each product's earliest reviews, by default those at which the spike rule can fire.
 
     The n-th review moves the rate by at most 1/n, so later ones never fire.
     Spark applies such a limit before it shuffles, so a hot product is small.
     """
     order = Window.partitionBy("product_id").orderBy(*_arrival())
     rows = scored.select("partition", "offset", "broker_ts", "product_id", "is_neg")
-    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SPIKE_LAST_REVIEW).drop("_n")
+    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n).drop("_n")
 
 
 def negative_spike_events(scored: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revsense.functions import standin_sentiment
+from revsense.operators import corrections
 from revsense.operators import history as hist
 from revsense.operators import messages as msg
 from revsense.operators import stats, windows
+from revsense.operators.alerts import alert_periods
 from revsense import workspace
 from revsense.plans.store import write_snapshot
 from revsense.sources import read_table, read_topic_archive, table_path
@@ -152,6 +154,24 @@ def lookup_product_counts(spark: SparkSession, tables_dir: str, product_id: str
     return stats.lookup_product_counts(stored, product_id)
 
 
+def product_alert_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product's spike alert was raised, how long it stayed on and when it was cleared."""
+    return alert_periods(_scored(spark, tables_dir), read_table(spark, tables_dir, "product_stats"))
+
+
+def corrected_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review counts per product without re-sent messages, for all spellings of its id together.
+
+    The re-sends left out and all spellings with their product id are written
+    as tables; the counts come from the latter.
+    """
+    folder = workspace.new_folder(spark, "corrected-counts")
+    marked = workspace.stage_table(corrections.mark_resends(_envelopes(spark, tables_dir)), "marked-resends")
+    write_snapshot(marked.where("resend").drop("resend"), os.path.join(folder, "resends"))
+    spellings = write_snapshot(corrections.product_spellings(marked), os.path.join(folder, "spellings"))
+    return corrections.corrected_counts(spellings)
+
+
 # DuckDB SQL over the stored tables that states what the history and
 # lookup jobs return.
 

@@ -109,7 +109,7 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.idf_weights(_history_words(spark, tables_dir))
 
 
-def _labelled_split(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> tuple[DataFrame, int]:
+def labelled_split(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> tuple[DataFrame, int]:
     """Binary-labelled corpus (or the fallback) with ``is_train``, and the rejected count."""
     rows = _corpus_rows(spark, tables_dir)
     ok = cp.binary_labels()
@@ -150,7 +150,7 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str, max_rows: int |
     rejected and counted. With no usable row the fallback examples,
     repeated 200 times, are the corpus.
     """
-    split, rejected = _labelled_split(spark, tables_dir, max_rows)
+    split, rejected = labelled_split(spark, tables_dir, max_rows)
     n_train, n_test, auc = _fit_and_measure(split, root or model_root(spark, tables_dir))
     return spark.createDataFrame([(n_train + n_test, rejected, n_train, n_test, auc)], TRAINING_SUMMARY)
 
@@ -175,7 +175,7 @@ def fit_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns: n_train, iterations, intercept, nonzero_coefficients,
     final_objective, train_auc.
     """
-    split, _ = _labelled_split(spark, tables_dir)
+    split, _ = labelled_split(spark, tables_dir)
     train = split.where(F.col("is_train")).select("label", "text")
     features = Pipeline(stages=mdl.feature_stages()).fit(train)
     vectors = features.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
@@ -198,7 +198,7 @@ def fit_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse TF-IDF vectors of the stored reviews, with IDF fitted on the corpus' training side."""
-    split, _ = _labelled_split(spark, tables_dir)
+    split, _ = labelled_split(spark, tables_dir)
     stages = Pipeline(stages=mdl.feature_stages()).fit(split.where(F.col("is_train")).select("text"))
     reviews = read_table(spark, tables_dir, "review_history").select("id", F.col("review").alias("text"))
     return stages.transform(reviews).select("id", "features")
@@ -207,7 +207,7 @@ def tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_predictions(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Ten test-side rows with shortened text, label and the saved model's prediction."""
     model = saved_model(spark, tables_dir)
-    split, _ = _labelled_split(spark, tables_dir)
+    split, _ = labelled_split(spark, tables_dir)
     test = split.where(~F.col("is_train"))
     picked = test.orderBy(cp.content_hash(cp.DEFAULT_SEED, "label", "text"), "text", "label").limit(n)
     scored = mdl.predict(model, picked, "text")

@@ -99,8 +99,8 @@ def test_feed_line_always_ends_with_ellipsis(spark):
 def test_dashboard_report_has_every_product(spark, sf001):
     out = report_jobs.dashboard_report(spark, sf001)
     stats = spark.read.parquet(f"{sf001}/product_stats.parquet")
-    assert out.count() == stats.count()
-    assert out.where(F.col("banner").isNotNull()).count() == stats.where(F.col("alert") != "").count()
+    assert out.where("section = 'table'").select("product_id").distinct().count() == stats.count()
+    assert out.where("section = 'alert'").count() == stats.where(F.col("alert") != "").count()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
