@@ -15,10 +15,10 @@ from revsense.functions import SPIKE_MIN_REVIEWS, SPIKE_THRESHOLD
 
 WEEK = "7 days"
 WEEK_SECONDS = 7 * 24 * 3600
-# The streaming detector trusts event times within 30 days of broker time
-# and waits 2 days for late messages before closing a window.
+# An event time further than this from the broker time is an error, such as milliseconds for seconds.
 EVENT_TIME_SLACK_SECONDS = 30 * 24 * 3600
-WATERMARK_SECONDS = 2 * 24 * 3600
+# The stream counts event times up to this far from the broker time and sets the others aside.
+FAR_SECONDS = 2 * 24 * 3600
 # Rank accuracy of the lag percentiles (rank error at most rows / accuracy).
 LAG_ACCURACY = 10_000
 # Largest magnitude of whole epoch seconds that 64-bit microseconds, and so a TIMESTAMP, can hold.
@@ -104,7 +104,7 @@ def windowed_spikes(scored: DataFrame, window_seconds: int = WEEK_SECONDS) -> Da
 
 def event_time_lag(
     scored: DataFrame,
-    watermark_seconds: int = WATERMARK_SECONDS,
+    far_seconds: int = FAR_SECONDS,
     slack_seconds: int = EVENT_TIME_SLACK_SECONDS,
     accuracy: int = LAG_ACCURACY,
 ) -> DataFrame:
@@ -112,12 +112,11 @@ def event_time_lag(
 
     ``lag_seconds = broker time - event time``. Columns: day_start, messages
     (with an event time), median/p95/p99 lag from a mergeable quantile
-    sketch (partial per task), max lag, ``late`` (trusted, but arriving more
-    than the watermark delay after their event time: the streaming detector
-    drops these whenever the stream is otherwise current, since its
-    watermark trails the newest event time) and ``untrusted`` (event time
-    more than the slack away from broker time, ignored by the stream). Read
-    it to choose the watermark: a p99 well below it means few drops.
+    sketch (partial per task), max lag, ``late`` (arriving more than
+    ``far_seconds`` after their event time, so that the stream of weekly counts
+    sets them aside) and ``untrusted`` (event time more than the slack away
+    from broker time). Read it to choose that distance: a p99 well below it
+    means few are set aside.
     """
     lag = (F.unix_micros(F.col("broker_ts")).cast("double") / F.lit(1e6)) - F.col("event_time")
     rows = scored.where(F.col("event_time").isNotNull()).select("broker_ts", lag.alias("lag"))
@@ -127,7 +126,7 @@ def event_time_lag(
         F.count(F.lit(1)).alias("messages"),
         q.alias("q"),
         F.max("lag").alias("max_lag_seconds"),
-        F.count_if(trusted & (F.col("lag") > F.lit(float(watermark_seconds)))).alias("late"),
+        F.count_if(trusted & (F.col("lag") > F.lit(float(far_seconds)))).alias("late"),
         F.count_if(~trusted).alias("untrusted"),
     )
     return g.select(

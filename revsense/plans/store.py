@@ -1,28 +1,11 @@
-"""Append-only Parquet tables that commit together, one numbered batch at a time.
-
-A store is a folder holding several tables and one commit log::
-
-    <table>/batch=<N>/attempt=<id>/part-*.parquet   rows of <table> written by batch N
-    _commits/<N, 12 digits>/part-*.json            batch, last_id, attempts per table
-    _base/<table>/upto=<N>-<id>/part-*.parquet     compacted rows of batches after M up to N
-    _bases/<table>-<N>-<id>/part-*.json            table, from_batch M, upto N, path
-
-A batch becomes visible when its marker is written, and readers take only
-the attempts the markers name. So the tables of one batch appear together
-or not at all, a batch that failed half-way leaves nothing visible, and a
-replayed batch whose marker exists is skipped. Nothing is ever deleted or
-overwritten: each attempt writes to a fresh folder. A table needs no
-creating: before its first commit it reads as an empty frame of its schema,
-and stored rows that a store continues (a stored history, stored counters)
-stay where they are and are read beside it.
-
-A long-running stream adds one folder per batch and table; ``compact``
-writes the committed batches since the last compaction as one segment and
-records it with its own marker. Segments chain by their batch ranges, so
-each compaction reads only new batches, and readers take the chain of
-segments and then the batches after it. The batch folders stay in place;
-only reading skips them. Compaction runs from one process at a time; a
-segment written twice for the same range is read once.
+"""Parquet tables that a stream appends to, with one marker per micro-batch.
+
+Spark's own file sink commits one table per query. The store job writes
+several tables in each batch, which have to appear together, and continues the
+ids of the history. So every row carries the attempt that wrote it, and a
+marker, written last, names the attempt that counts for a batch and the last id
+it gave. Readers join the markers as a table: rows of an attempt that failed
+half-way have none and stay invisible. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -30,26 +13,18 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MARKER = T.StructType(
+MARKERS = T.StructType(
     [
         T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("last_id", T.LongType()),
-        T.StructField("attempts", T.MapType(T.StringType(), T.StringType())),
-    ]
-)
-
-_BASE = T.StructType(
-    [
-        T.StructField("table", T.StringType()),
-        T.StructField("from_batch", T.LongType()),
-        T.StructField("upto", T.LongType()),
-        T.StructField("path", T.StringType()),
     ]
 )
+_ATTEMPT = T.StructField("attempt", T.StringType())
 
 
 def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
@@ -63,119 +38,31 @@ def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
 
 
 class BatchStore:
-    """Tables fed by numbered batches with one shared commit log."""
+    """The tables under ``root``; those that don't exist yet are created empty, with their schema."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, T.StructType]):
-        self.spark = spark
-        self.root = root
-        self.tables = tables
-
-    @property
-    def _commits(self) -> str:
-        return os.path.join(self.root, "_commits")
-
-    def _marker(self, batch: int) -> str:
-        return os.path.join(self._commits, f"{batch:012d}")
-
-    def _data(self, table: str, batch: int, attempt: str) -> str:
-        return os.path.join(self.root, table, f"batch={batch}", f"attempt={attempt}")
-
-    def committed(self) -> list:
-        """The commit markers (batch, last_id, attempts), one small row per batch.
-
-        Read through Spark, so the store works on any file system Spark
-        can write to (local, HDFS, object stores).
-        """
-        try:
-            reader = self.spark.read.option("recursiveFileLookup", "true").schema(_MARKER)
-            rows = reader.json(self._commits).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.batch)
-
-    def is_committed(self, batch: int) -> bool:
-        try:
-            return len(self.spark.read.schema(_MARKER).json(self._marker(batch)).take(1)) > 0
-        except AnalysisException:
-            return False
-
-    def last_id(self) -> int | None:
-        """The ``last_id`` of the newest committed batch that recorded one."""
-        ids = [r.last_id for r in self.committed() if r.last_id is not None]
-        return ids[-1] if ids else None
-
-    def stage(self, table: str, batch: int, df: DataFrame) -> str:
-        """Write a batch's rows of ``table`` to a fresh attempt folder (not yet visible)."""
+        self.spark, self.root = spark, root
+        self.schemas = {"markers": MARKERS} | {k: T.StructType([*v.fields, _ATTEMPT]) for k, v in tables.items()}
+        for name, schema in self.schemas.items():
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(os.path.join(root, name))
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(os.path.join(self.root, name))
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        rows.select(*self.schemas[name].names).write.mode("append").parquet(os.path.join(self.root, name))
+
+    def last_commit(self) -> Row | None:
+        """The marker of the newest committed batch: batch, attempt, last_id."""
+        return self._table("markers").orderBy(F.desc("batch")).first()
+
+    def commit(self, batch: int, rows: dict[str, DataFrame], last_id: int) -> None:
+        """Write the rows of one batch to their tables, then its marker, which makes them visible together."""
         attempt = uuid.uuid4().hex[:12]
-        names = [f.name for f in self.tables[table].fields]
-        df.select(*names).write.mode("errorifexists").parquet(self._data(table, batch, attempt))
-        return attempt
-
-    def commit(self, batch: int, attempts: dict[str, str], last_id: int | None = None) -> None:
-        """Make the staged attempts of one batch visible together."""
-        marker = self.spark.createDataFrame([(batch, last_id, attempts)], _MARKER)
-        marker.coalesce(1).write.mode("errorifexists").json(self._marker(batch))
-
-    def segments(self, table: str) -> list:
-        """The chain of compacted segments of ``table``, oldest first (rows: from_batch, upto, path)."""
-        try:
-            reader = self.spark.read.option("recursiveFileLookup", "true").schema(_BASE)
-            rows = reader.json(os.path.join(self.root, "_bases")).where(f"table = '{table}'").collect()
-        except AnalysisException:
-            return []
-        chain, end = [], -1
-        for r in sorted(rows, key=lambda r: (r.from_batch, r.path)):
-            if r.from_batch == end:
-                chain.append(r)
-                end = r.upto
-        return chain
-
-    def compact(self, table: str) -> int | None:
-        """Write the committed batches of ``table`` since the last segment as a new segment.
-
-        Returns the last batch the segments cover (None before any commit).
-        Rows keep their batch number, so readers that take the latest row
-        per key by batch give the same answer as before.
-        """
-        chain = self.segments(table)
-        after = chain[-1].upto if chain else -1
-        upto = max((r.batch for r in self.committed() if table in r.attempts), default=None)
-        if upto is None or upto <= after:
-            return chain[-1].upto if chain else None
-        path = os.path.join(self.root, "_base", table, f"upto={upto}-{uuid.uuid4().hex[:12]}")
-        self._batches(table, after, upto).write.mode("errorifexists").parquet(path)
-        marker = self.spark.createDataFrame([(table, after, upto, path)], _BASE)
-        marker.coalesce(1).write.mode("errorifexists").json(
-            os.path.join(self.root, "_bases", f"{table}-{upto:012d}-{uuid.uuid4().hex[:12]}")
-        )
-        return upto
-
-    def read(self, table: str, with_batch: bool = False) -> DataFrame:
-        """Committed rows of ``table``, optionally with the batch that wrote them."""
-        schema = self._with_batch(table)
-        chain = self.segments(table)
-        out = self._batches(table, chain[-1].upto if chain else -1, None)
-        if chain:
-            out = self.spark.read.schema(schema).parquet(*[r.path for r in chain]).unionByName(out)
-        return out if with_batch else out.drop("batch")
-
-    def _with_batch(self, table: str) -> T.StructType:
-        return T.StructType(self.tables[table].fields + [T.StructField("batch", T.LongType())])
-
-    def _batches(self, table: str, after: int, upto: int | None) -> DataFrame:
-        """Committed batch folders of ``table`` with ``after < batch <= upto``."""
-        schema = self._with_batch(table)
-        paths = [
-            self._data(table, r.batch, r.attempts[table])
-            for r in self.committed()
-            if table in r.attempts and r.batch > after and (upto is None or r.batch <= upto)
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
-        return (
-            self.spark.read.option("basePath", os.path.join(self.root, table))
-            .schema(full)
-            .parquet(*paths)
-            .drop("attempt")
-        )
+        for name in sorted(rows):
+            self._append(name, rows[name].withColumn("attempt", F.lit(attempt)))
+        self._append("markers", self.spark.createDataFrame([(batch, attempt, last_id)], MARKERS).coalesce(1))
+
+    def read(self, name: str) -> DataFrame:
+        """The committed rows of a table."""
+        return self._table(name).join(self._table("markers"), "attempt", "left_semi").drop("attempt")

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from revsense.functions import positive_pct, product_score
-from revsense.functions.text import is_negative_standin
+from revsense.functions import positive_pct, product_score, standin_sentiment
 from revsense.operators import messages as msg
 from revsense.operators import model as mdl
+from revsense.operators import reports
 from revsense.operators import windows as win
-from revsense import workspace
+from revsense import schemas, workspace
 from revsense.plans.model_jobs import saved_model
-from revsense.plans.store import BatchStore
-from revsense.sources import read_review_stream, read_table, table_path
+from revsense.sources import read_or_create, read_review_stream, read_table, read_topic_archive, table_path
 from revsense.streaming import store_job as sj
+from revsense.streaming import weekly
+from revsense.streaming.copies import drop_copies
 
 AVAILABLE_NOW = {"availableNow": True}
 # What the live job keeps: the history and each product's counters.
@@ -36,15 +37,7 @@ COUNTS = T.StructType(
         T.StructField("product_id", T.StringType()),
         T.StructField("total_reviews", T.LongType()),
         T.StructField("negative_count", T.LongType()),
-    ]
-)
-QUARANTINE = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("broker_ts", T.TimestampType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("reason", T.StringType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 SCORED = T.StructType(
@@ -58,23 +51,14 @@ SCORED = T.StructType(
         T.StructField("prediction", T.DoubleType()),
     ]
 )
-WINDOWS = T.StructType(
+ROUTED = T.StructType(
     [
-        T.StructField("product_id", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("reviews", T.LongType()),
-        T.StructField("negative_count", T.LongType()),
-        T.StructField("negative_rate", T.DoubleType()),
+        *SCORED.fields,
+        T.StructField("value", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
-# Event times further than this before or after the broker time are not
-# trusted for event-time windows: one message stamped in milliseconds would
-# otherwise move the watermark thousands of years ahead and close every window.
-EVENT_TIME_SLACK = f"{win.EVENT_TIME_SLACK_SECONDS} seconds"
-# How long a window waits for late messages before it is closed and emitted.
-WINDOW_WATERMARK = f"{win.WATERMARK_SECONDS} seconds"
-
 
 def _await(q: StreamingQuery) -> None:
     q.awaitTermination()
@@ -87,40 +71,30 @@ def _checkpoint(root: str) -> str:
 
 
 def start_score_stream(envelopes: DataFrame, model, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stateless scoring: decode, keep valid, drop copies, predict, append to a Parquet sink.
-
-    The file sink commits each micro-batch exactly once with the checkpoint.
-    """
+    """Stateless scoring: decode, keep valid, drop copies, predict, append to a Parquet sink."""
     parsed = msg.parse_envelopes(envelopes)
     valid = parsed.where(msg.is_valid(parsed)).select(
         "topic", "partition", "offset", "broker_ts", "product_id", "review", "event_time"
     )
-    scored = mdl.predict(model, msg.dedupe_messages(valid).drop("topic"), "review")
-    return (
-        scored.select(*SCORED.fieldNames())
-        .writeStream.format("parquet")
-        .option("path", os.path.join(root, "scored"))
-        .option("checkpointLocation", _checkpoint(root))
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
+    scored = mdl.predict(model, drop_copies(valid).drop("topic"), "review")
+    return _append(scored.select(*SCORED.names), root, "scored", trigger)
 
 
 def start_count_stream(envelopes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """All-time counters per product as a streaming aggregation in update mode.
 
     The aggregation is partial per task and its state lives in the
-    checkpoint; every batch's changed counters are appended to a store.
+    checkpoint. The changed counters of every batch are appended with its
+    number; a replayed batch appends the same rows again, which changes no
+    latest counter.
     """
     rows = msg.valid_messages(envelopes, with_text=False)
     counts = rows.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("total_reviews"), F.sum("is_neg").cast("long").alias("negative_count")
     )
-    store = BatchStore(envelopes.sparkSession, os.path.join(root, "tables"), {"counts": COUNTS})
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        if not store.is_committed(batch_id):
-            store.commit(batch_id, {"counts": store.stage("counts", batch_id, batch_df)})
+        batch_df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(os.path.join(root, "counts"))
 
     return (
         counts.writeStream.outputMode("update")
@@ -133,8 +107,7 @@ def start_count_stream(envelopes: DataFrame, root: str, trigger: dict | None = N
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """Latest counters per product with positive share and score."""
-    store = BatchStore(spark, os.path.join(root, "tables"), {"counts": COUNTS})
-    rows = store.read("counts", with_batch=True)
+    rows = spark.read.schema(COUNTS).parquet(os.path.join(root, "counts"))
     latest = rows.groupBy("product_id").agg(
         F.max_by(F.struct("total_reviews", "negative_count"), F.col("batch")).alias("c")
     )
@@ -150,95 +123,27 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def start_quarantine_stream(envelopes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Route every arriving message: valid ones scored, rejected ones quarantined with a reason.
+def start_routing_stream(envelopes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write every arriving message once: valid ones with a prediction, rejected ones with the ``reason``.
 
-    Both outputs of a batch commit under one marker.
+    Both go to one Parquet sink, so they commit together.
     """
     parsed = msg.parse_envelopes(envelopes)
-    routed = msg.dedupe_messages(
-        parsed.select(
-            "topic",
-            "partition",
-            "offset",
-            "broker_ts",
-            "value",
-            "product_id",
-            "review",
-            "event_time",
-            msg.rejection_reason(parsed).alias("reason"),
-        )
-    ).drop("topic")
-    store = BatchStore(envelopes.sparkSession, os.path.join(root, "tables"), {"quarantine": QUARANTINE, "scored": SCORED})
+    routed = drop_copies(parsed.withColumn("reason", msg.rejection_reason(parsed)).drop("key", "malformed")).drop("topic")
+    prediction = F.when(F.col("reason").isNull(), standin_sentiment(F.col("review")))
+    return _append(routed.withColumn("prediction", prediction).select(*ROUTED.names), root, "messages", trigger)
 
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        if store.is_committed(batch_id):
-            return
-        b = batch_df.persist()
-        try:
-            bad = b.where(F.col("reason").isNotNull())
-            good = b.where(F.col("reason").isNull()).withColumn(
-                "prediction", (F.lit(1) - is_negative_standin(F.col("review"))).cast("double")
-            )
-            attempts = {
-                "quarantine": store.stage("quarantine", batch_id, bad),
-                "scored": store.stage("scored", batch_id, good),
-            }
-            store.commit(batch_id, attempts)
-        finally:
-            b.unpersist()
 
-    return (
-        routed.writeStream.foreachBatch(write)
-        .option("checkpointLocation", _checkpoint(root))
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-
-
-def start_window_stream(
-    envelopes: DataFrame,
-    root: str,
-    trigger: dict | None = None,
-    window: str = win.WEEK,
-    watermark: str = WINDOW_WATERMARK,
-) -> StreamingQuery:
-    """Seven-day event-time windows per product, emitted once the watermark closes them.
-
-    Messages later than the watermark are dropped, as are event times too
-    far from the broker time to be trusted (see ``EVENT_TIME_SLACK``).
-    """
-    parsed = msg.parse_envelopes(envelopes)
-    slack = F.expr(f"INTERVAL {EVENT_TIME_SLACK}")
-    rows = (
-        parsed.where(msg.is_valid(parsed) & F.col("event_time").isNotNull())
-        .withColumn("event_ts", F.timestamp_seconds(F.col("event_time")))
-        .where(
-            (F.col("event_ts") >= F.col("broker_ts") - slack) & (F.col("event_ts") <= F.col("broker_ts") + slack)
-        )
-        .withColumn("is_neg", is_negative_standin(F.col("review")))
-        .withWatermark("event_ts", watermark)
-        .dropDuplicates(["topic", "partition", "offset", "event_ts"])
-    )
-    counts = rows.groupBy("product_id", F.window("event_ts", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("is_neg").cast("long").alias("negative_count")
-    )
-    out = counts.select(
-        "product_id",
-        F.col("w.start").alias("window_start"),
-        "reviews",
-        "negative_count",
-        (F.col("negative_count").cast("double") / F.col("reviews").cast("double")).alias("negative_rate"),
-    )
-    store = BatchStore(envelopes.sparkSession, os.path.join(root, "tables"), {"windows": WINDOWS})
+def start_archive_stream(envelopes: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write the archive of a topic anew with every message once, as it was archived."""
+    return _append(drop_copies(envelopes), root, "messages", trigger)
 
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        if not store.is_committed(batch_id):
-            store.commit(batch_id, {"windows": store.stage("windows", batch_id, batch_df)})
 
+def _append(rows: DataFrame, root: str, table: str, trigger: dict | None) -> StreamingQuery:
+    """Append a stream to a Parquet table; the file sink commits each batch exactly once with the checkpoint."""
     return (
-        out.writeStream.outputMode("append")
-        .foreachBatch(write)
+        rows.writeStream.format("parquet")
+        .option("path", os.path.join(root, table))
         .option("checkpointLocation", _checkpoint(root))
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -271,26 +176,41 @@ def stream_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine table after streaming the topic."""
-    root = workspace.new_folder(spark, "stream-quarantine")
-    _await(start_quarantine_stream(_topic(spark, tables_dir), root))
-    store = BatchStore(spark, os.path.join(root, "tables"), {"quarantine": QUARANTINE, "scored": SCORED})
-    return store.read("quarantine")
+    """The rejected messages with their reason after streaming the topic."""
+    root = workspace.new_folder(spark, "stream-routing")
+    _await(start_routing_stream(_topic(spark, tables_dir), root))
+    rejected = spark.read.schema(ROUTED).parquet(os.path.join(root, "messages")).where(F.col("reason").isNotNull())
+    return rejected.select("partition", "offset", "broker_ts", "value", "reason")
+
+
+def stream_message_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived topic with every message once, written by a stream."""
+    root = workspace.new_folder(spark, "stream-archive")
+    _await(start_archive_stream(_topic(spark, tables_dir), root))
+    return spark.read.schema(schemas.ENVELOPE).parquet(os.path.join(root, "messages"))
+
+
+def stream_weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per product and week of event time; those with far-off event times in a row without a week."""
+    root = workspace.new_folder(spark, "stream-weeks")
+    for query in weekly.start_week_streams(_topic(spark, tables_dir), root):
+        _await(query)
+    newest = read_topic_archive(spark, table_path(tables_dir, "review_messages")).agg(F.max("timestamp")).first()[0]
+    return weekly.all_weeks(spark, root, newest)
 
 
 def stream_windowed_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adjacent-window spikes over the windows the stream closed."""
+    """Adjacent-window spikes over the weeks that the stream closed."""
     root = workspace.new_folder(spark, "stream-windows")
-    _await(start_window_stream(_topic(spark, tables_dir), root))
-    store = BatchStore(spark, os.path.join(root, "tables"), {"windows": WINDOWS})
-    return win.compare_adjacent_windows(store.read("windows"))
+    _await(weekly.start_week_stream(_topic(spark, tables_dir), root))
+    return win.compare_adjacent_windows(weekly.closed_weeks(spark, root))
 
 
 def _store_run(spark: SparkSession, tables_dir: str, kind: str, *, continue_tables: bool, model=None, outputs=None):
-    stats = read_table(spark, tables_dir, "product_stats") if continue_tables else None
-    history = read_table(spark, tables_dir, "review_history")
-    last_id = (history.agg(F.max("id")).first()[0] or 0) if continue_tables else 0
+    """Run the store job over the topic; tables that don't exist yet are created empty beside its own."""
     root = workspace.new_folder(spark, kind)
+    stats, history = (read_or_create(spark, tables_dir, name, root) for name in ("product_stats", "review_history"))
+    last_id = (history.agg(F.max("id")).first()[0] or 0) if continue_tables else 0
     store = sj.run_store_stream(
         spark, _topic(spark, tables_dir), root, last_stored_id=last_id, model=model, outputs=outputs
     )
@@ -333,3 +253,27 @@ def stream_batch_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     store, _, _ = _store_run(spark, tables_dir, "stream-log", continue_tables=False, outputs={"batch_log"})
     return store.read("batch_log")
+
+
+def _table_state(spark: SparkSession, folder: str, stage: str) -> tuple:
+    """What the dashboard finds in the two result tables of ``folder``."""
+    totals = reports.dashboard_kpis(read_table(spark, folder, "product_stats")).first()
+    products = read_table(spark, folder, "product_stats").count()
+    counts = [totals[c] for c in ("total_reviews", "positive_count", "negative_count")]
+    return (stage, products == 0, products, read_table(spark, folder, "review_history").count(), *counts)
+
+
+def first_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start without result tables: create them, report, store the whole topic and report again.
+
+    One row before and one after: whether the dashboard still waits for data,
+    the rows of both tables, and the total, positive and negative reviews.
+    """
+    folder = workspace.new_folder(spark, "first-start")
+    stats, history = (read_or_create(spark, folder, name, folder) for name in ("product_stats", "review_history"))
+    before = _table_state(spark, folder, "before")
+    store = sj.run_store_stream(spark, _topic(spark, tables_dir), os.path.join(folder, "live"), outputs=LIVE_TABLES)
+    store.read("review_history").select(*history.columns).write.mode("append").parquet(table_path(folder, "review_history"))
+    sj.current_stats(store).select(*stats.columns).write.mode("append").parquet(table_path(folder, "product_stats"))
+    columns = "stage string, waiting boolean, products long, history_rows long, total_reviews long, positive_count long, negative_count long"
+    return spark.createDataFrame([before, _table_state(spark, folder, "after")], columns)

@@ -12,13 +12,12 @@ batches, and a product with very many reviews is no single task.
 Restarting from the checkpoint resumes the source offsets and the copy
 filter, and the committed counters stay, so a stopped and restarted run ends
 with the same tables as one uninterrupted run; a batch that Spark replays
-after a crash finds its commit marker and writes nothing twice.
+after a crash finds its marker and writes nothing twice.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,7 @@ from revsense.operators import messages as msg
 from revsense.operators import model as mdl
 from revsense.operators import stats
 from revsense.plans.store import BatchStore
+from revsense.streaming.copies import drop_copies
 
 _ARRIVAL = [
     T.StructField("broker_ts", T.TimestampType()),
@@ -72,14 +72,14 @@ def scored_stream(envelopes: DataFrame, model: PipelineModel | None = None) -> D
 
     Columns: partition, offset, broker_ts, product_id, review, event_time, is_neg.
 
-    Every (topic, partition, offset) ever seen stays in the checkpointed
-    state, so a copy is left out however late it arrives.
+    A copy is left out however late it arrives; the checkpointed state has
+    one bit for each message.
     """
     parsed = msg.parse_envelopes(envelopes)
     valid = parsed.where(msg.is_valid(parsed)).select(
         "topic", "partition", "offset", "broker_ts", "product_id", "review", "event_time"
     )
-    rows = msg.dedupe_messages(valid).drop("topic")
+    rows = drop_copies(valid).drop("topic")
     if model is None:
         return rows.withColumn("is_neg", is_negative_standin(F.col("review")))
     scored = mdl.predict(model, rows, "review")
@@ -104,25 +104,22 @@ def _log_lines(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-@dataclass
 class StoreWriter:
-    """The foreachBatch sink: stages every table of a batch, then commits them together."""
+    """The foreachBatch sink: writes every table of a batch under one marker.
 
-    store: BatchStore
-    last_stored_id: int = 0
-    outputs: frozenset = frozenset(STORE_TABLES)
-    _last_id: list = field(default_factory=list)
+    ``last_stored_id`` is the largest id of the history that the store
+    continues; ``outputs`` names the tables to write.
+    """
 
-    def next_id(self) -> int:
-        if not self._last_id:
-            committed = self.store.last_id()
-            self._last_id.append(self.last_stored_id if committed is None else committed)
-        return self._last_id[0] + 1
+    def __init__(self, store: BatchStore, last_stored_id: int = 0, outputs: frozenset = frozenset(STORE_TABLES)) -> None:
+        self.store, self.outputs = store, outputs
+        last = store.last_commit()
+        self.batch, self.last_id = (last["batch"], last["last_id"]) if last else (-1, last_stored_id)
 
-    def _rows(self, table: str, batch: DataFrame, batch_id: int, first: int) -> DataFrame:
+    def _rows(self, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
         if table == "review_history":
             scored = batch.withColumn("prediction", (F.lit(1) - F.col("is_neg")).cast("double"))
-            return hist.number_in_arrival_order(scored, first, materialize=False)
+            return hist.number_in_arrival_order(scored, self.last_id + 1, materialize=False)
         if table == "product_changes":
             return stats.batch_state(batch)
         if table == "first_reviews":
@@ -130,18 +127,14 @@ class StoreWriter:
         return _log_lines(batch, batch_id)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        if self.store.is_committed(batch_id):
+        if batch_id <= self.batch:  # replayed after a restart
             return
         batch = batch_df.persist()
         try:
-            first = self.next_id()
             n = batch.count()
-            attempts = {}
-            if n:
-                for table in sorted(self.outputs):
-                    attempts[table] = self.store.stage(table, batch_id, self._rows(table, batch, batch_id, first))
-            self.store.commit(batch_id, attempts, first - 1 + n)
-            self._last_id[:] = [first - 1 + n]
+            rows = {table: self._rows(table, batch, batch_id) for table in self.outputs} if n else {}
+            self.store.commit(batch_id, rows, self.last_id + n)
+            self.batch, self.last_id = batch_id, self.last_id + n
         finally:
             batch.unpersist()
 

@@ -103,6 +103,14 @@ def test_dashboard_report_has_every_product(spark, sf001):
     assert out.where("section = 'alert'").count() == stats.where(F.col("alert") != "").count()
 
 
+def test_reports_before_the_first_write(spark, tmp_path):
+    folder = str(tmp_path)
+    assert report_jobs.product_stats_report(spark, folder).count() == report_jobs.live_feed_lines(spark, folder).count() == 0
+    totals = report_jobs.dashboard_kpis(spark, folder).first()
+    assert (totals["total_reviews"], totals["positive_pct"], totals["active_alerts"]) == (0, 0.0, 0)
+    assert {r["section"] for r in report_jobs.dashboard_report(spark, folder).collect()} == {"total"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_recent_slice_gives_the_same_newest_rows(spark, scale):
     hist = spark.read.parquet(f"{tables_dir(scale)}/review_history.parquet")

@@ -1,15 +1,12 @@
-"""The batch store: commits make batches visible together; compaction changes no answer."""
+"""The batch store: tables are created empty, and a marker makes the rows of a batch visible together."""
 
+import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revsense import workspace
 from revsense.plans.store import BatchStore
-from revsense.sources import read_review_stream
-from revsense.streaming import store_job as sj
-from tests.helpers import tables_dir
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 
@@ -18,54 +15,31 @@ def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def commit_batch(spark, store, batch, rows):
-    attempt = store.stage("t", batch, spark.createDataFrame(rows, SCHEMA))
-    store.commit(batch, {"t": attempt})
-
-
-def test_compaction_keeps_rows_and_batches(spark):
-    store = BatchStore(spark, workspace.new_folder(spark, "store-test"), {"t": SCHEMA})
-    assert store.read("t").count() == 0 and store.compact("t") is None
-    for b in range(3):
-        commit_batch(spark, store, b, [("a", b), ("b", 10 * b), ("a", b)])
-    store.stage("t", 3, spark.createDataFrame([("lost", 1)], SCHEMA))  # staged, never committed
-    before = bag(store.read("t", with_batch=True))
-    assert store.compact("t") == 2
-    assert bag(store.read("t", with_batch=True)) == before
-    assert store.compact("t") == 2  # nothing new to compact
-    commit_batch(spark, store, 4, [("a", 40)])
-    after = bag(store.read("t", with_batch=True))
-    assert after == before + Counter({("a", 40, 4): 1})
-    assert store.compact("t") == 4
-    assert [(r.from_batch, r.upto) for r in store.segments("t")] == [(-1, 2), (2, 4)]
-    assert bag(store.read("t", with_batch=True)) == after
-    latest = store.read("t", with_batch=True).groupBy("k").agg(F.max_by("v", "batch").alias("v"))
-    assert {r.k: r.v for r in latest.collect()} == {"a": 40, "b": 20}
-
-
-def test_compacted_stream_tables_give_the_same_stats(spark):
-    d = tables_dir("sf0.01")
-    stats = spark.read.parquet(f"{d}/product_stats.parquet")
-    root = workspace.new_folder(spark, "store-compact-test")
-    stream = read_review_stream(spark, f"{d}/review_messages.parquet", max_files_per_trigger=1)
-    store = sj.run_store_stream(spark, stream, root)
-    cols = ["product_id", "total_reviews", "negative_count", "alert", "last_updated"]
-    before = bag(sj.current_stats(store, stats).select(*cols))
-    history = bag(sj.current_history(store))
-    for table in ("product_changes", "review_history"):
-        assert store.compact(table) is not None
-    assert bag(sj.current_stats(store, stats).select(*cols)) == before
-    assert bag(sj.current_history(store)) == history
-
-
-def test_a_segment_written_twice_is_read_once(spark):
-    store = BatchStore(spark, workspace.new_folder(spark, "store-twice-test"), {"t": SCHEMA})
-    commit_batch(spark, store, 0, [("a", 1)])
-    before = bag(store.read("t", with_batch=True))
-    # Two compactions that both saw no earlier segment, as two processes racing would.
-    segments = store.segments
-    store.segments = lambda table: []
-    assert store.compact("t") == 0 and store.compact("t") == 0
-    store.segments = segments
-    assert len(store.segments("t")) == 1
-    assert bag(store.read("t", with_batch=True)) == before
+def test_batches_appear_with_their_marker(spark, monkeypatch):
+    root = workspace.new_folder(spark, "store-test")
+    store = BatchStore(spark, root, {"t": SCHEMA, "u": SCHEMA})
+    frame = lambda *rows: spark.createDataFrame(rows, SCHEMA)
+    assert store.read("t").count() == 0 and store.last_commit() is None
+    assert store.read("t").schema == SCHEMA and os.path.isdir(os.path.join(root, "t"))
+    store.commit(0, {"t": frame(("a", 1), ("a", 1)), "u": frame(("x", 1))}, 2)
+
+    # A batch that fails between its tables leaves nothing visible, and its repetition counts once.
+    plain = BatchStore._append
+    monkeypatch.setattr(BatchStore, "_append", lambda self, name, rows: 1 / 0 if name == "u" else plain(self, name, rows))
+    try:
+        store.commit(1, {"t": frame(("lost", 1)), "u": frame(("lost", 1))}, 3)
+    except ZeroDivisionError:
+        pass
+    monkeypatch.undo()
+    assert bag(store.read("t")) == {("a", 1): 2} and store.last_commit()["batch"] == 0
+    store.commit(1, {"t": frame(("b", 2))}, 3)
+
+    again = BatchStore(spark, root, {"t": SCHEMA, "u": SCHEMA})  # existing rows stay
+    assert bag(again.read("t")) == {("a", 1): 2, ("b", 2): 1} and bag(again.read("u")) == {("x", 1): 1}
+    assert (again.last_commit()["batch"], again.last_commit()["last_id"]) == (1, 3)
+
+
+def test_no_read_lists_markers_in_the_driver(spark):
+    store = BatchStore(spark, workspace.new_folder(spark, "store-plan"), {"t": SCHEMA})
+    plan = store.read("t")._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and plan.count("Scan parquet") == 2

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from revsense.operators import messages as msg
 from revsense.operators import stats
 from revsense import workspace
 from revsense.sources import read_review_stream
+from revsense.streaming import copies, weekly
 from revsense.streaming import jobs as sjobs
 from revsense.streaming import store_job as sj
 from tests.helpers import tables_dir
@@ -52,7 +54,7 @@ def test_store_stream_in_batches_equals_batch_upsert(spark, archive):
     stage_files(spark, env, src, CUTS)
     stream = read_review_stream(spark, src, max_files_per_trigger=1)
     store = sj.run_store_stream(spark, stream, root, last_stored_id=1500)
-    assert len(store.committed()) == 4
+    assert store.last_commit()["batch"] == 3
     scored = msg.valid_messages(env, with_text=False)
     want = stats.upsert_product_stats(stored, scored)
     assert bag(sj.current_stats(store, stored), STATS_COLS) == bag(want, STATS_COLS)
@@ -77,7 +79,7 @@ def test_restart_and_replay_change_nothing(spark, archive):
     # A replayed batch finds its marker and writes nothing.
     before = store.read("review_history").count()
     writer = sj.StoreWriter(store, 0)
-    writer(spark.createDataFrame([], "x int"), store.committed()[-1].batch)
+    writer(spark.createDataFrame([], "x int"), store.last_commit()["batch"])
     assert store.read("review_history").count() == before
     assert before == scored.count()
     log = store.read("batch_log").collect()
@@ -126,7 +128,7 @@ def test_live_trigger_picks_up_files_as_they_arrive(spark, archive):
     finally:
         q.stop()
     store = sj.open_store(spark, root)
-    assert len(store.committed()) >= 2
+    assert store.last_commit()["batch"] >= 1
     want = stats.upsert_product_stats(stored, msg.valid_messages(env, with_text=False))
     assert bag(sj.current_stats(store, stored), STATS_COLS) == bag(want, STATS_COLS)
 
@@ -159,23 +161,77 @@ def test_log_of_a_large_batch_has_several_rows(spark, monkeypatch):
     assert "".join(r.signs for r in lines) == signs
 
 
-def test_window_stream_emits_closed_windows_equal_to_batch(spark, archive):
-    from revsense.operators import windows as win
+def _weeks(messages):
+    """Plain counts of every product and week of event time; far-off event times have no week."""
+    found = {}
+    for r in messages:
+        week = int(r.event_time // (7 * 86400)) * 7 * 86400 if abs(r.at - r.event_time) <= 2 * 86400 else None
+        n, neg = found.get((r.product_id, week), (0, 0))
+        found[r.product_id, week] = (n + 1, neg + r.is_neg)
+    return found
 
-    d, env, _ = archive
-    root = workspace.new_folder(spark, "stream-windows-test")
-    sjobs.start_window_stream(read_review_stream(spark, f"{d}/review_messages.parquet"), root).awaitTermination()
-    store = sjobs.BatchStore(spark, os.path.join(root, "tables"), {"windows": sjobs.WINDOWS})
-    got = store.read("windows")
 
+def test_weekly_counts_hold_every_dated_message_for_any_cut(spark, archive):
+    d, env, _ = archive
     rows = msg.valid_messages(env, with_text=False).where(F.col("event_time").isNotNull())
-    lag = F.unix_micros(F.col("broker_ts")).cast("double") / F.lit(1e6) - F.col("event_time")
-    trusted = rows.where(F.abs(lag) <= F.lit(float(win.EVENT_TIME_SLACK_SECONDS)))
-    newest = trusted.agg(F.max("event_time")).first()[0]
-    closed_by = F.timestamp_seconds(F.lit(newest - win.WATERMARK_SECONDS))
-    want = win.windowed_product_counts(trusted).where(
-        F.col("window_start") + F.make_interval(secs=F.lit(win.WEEK_SECONDS)) <= closed_by
-    )
-    cols = ["product_id", "window_start", "reviews", "negative_count", "negative_rate"]
-    assert bag(got, cols) == bag(want, cols)
-    assert got.count() > 0
+    expected = _weeks(rows.select("product_id", "event_time", "is_neg", (F.unix_micros("broker_ts") / 1e6).alias("at")).collect())
+    newest = env.agg(F.max("timestamp")).first()[0]
+    seconds = env.agg(F.unix_micros(F.max("timestamp")) / 1e6).first()[0]
+
+    def found(df):
+        cols = [F.unix_seconds("window_start").alias("week"), "product_id", "reviews", "negative_count", "closed"]
+        return {(r.product_id, r.week): (r.reviews, r.negative_count, r.closed) for r in df.select(*cols).collect()}
+
+    want = {k: (*v, None if k[1] is None else k[1] + 9 * 86400 <= seconds) for k, v in expected.items()}
+    assert found(sjobs.stream_weekly_counts(spark, d)) == want
+
+    root = workspace.new_folder(spark, "stream-weeks-test")
+    src = os.path.join(root, "source")
+    stage_files(spark, env, src, CUTS[:2])
+    stream = lambda: read_review_stream(spark, src, max_files_per_trigger=1)
+    for q in weekly.start_week_streams(stream(), root):
+        q.awaitTermination()
+    written = bag(weekly.closed_weeks(spark, root), ["product_id", "window_start", "reviews"])
+    stage_files(spark, env.where(F.col("timestamp") >= F.lit(CUTS[1]).cast("timestamp")), src, CUTS[2:])
+    for q in weekly.start_week_streams(stream(), root):  # continues from its checkpoint
+        q.awaitTermination()
+    assert found(weekly.all_weeks(spark, root, newest)) == want
+    assert written and not written - bag(weekly.closed_weeks(spark, root), ["product_id", "window_start", "reviews"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_clean_archive_holds_each_message_once(spark, scale):
+    env = spark.read.parquet(f"{tables_dir(scale)}/review_messages.parquet")
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    clean = lambda df: Counter(tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in df.select(*cols).collect())
+    want = clean(env.dropDuplicates(["topic", "partition", "offset"]))
+    assert clean(sjobs.stream_message_archive(spark, tables_dir(scale))) == want
+
+
+def test_late_copies_are_left_out_after_a_restart(spark, archive):
+    _, env, _ = archive
+    root = workspace.new_folder(spark, "stream-copies")
+    src = os.path.join(root, "source")
+    env = env.limit(500).persist()
+    for part in (env, env.where("offset % 3 = 0")):
+        part.write.mode("append").parquet(src)
+        sjobs.start_archive_stream(read_review_stream(spark, src), root).awaitTermination()
+    assert spark.read.parquet(os.path.join(root, "messages")).count() == env.select("topic", "partition", "offset").distinct().count()
+
+
+def test_unseen_offsets_by_bitmap():
+    seen = np.zeros(copies.BLOCK // 8, np.uint8)
+    block = 7 * copies.BLOCK
+    assert copies.unseen(np.array([3, 3, 9, 8]) + block, seen).tolist() == [True, False, True, True]
+    assert copies.unseen(np.array([8, 10, 3, copies.BLOCK - 1]) + block, seen).tolist() == [False, True, False, True]
+
+
+def test_store_jobs_start_without_tables(spark, tmp_path):
+    os.symlink(f"{tables_dir('sf0.001')}/review_messages.parquet", tmp_path / "review_messages.parquet")
+    messages = msg.valid_messages(spark.read.parquet(f"{tables_dir('sf0.001')}/review_messages.parquet"), with_text=False)
+    want = stats.build_product_stats(messages)
+    assert bag(sjobs.stream_to_tables(spark, str(tmp_path)), STATS_COLS) == bag(want, STATS_COLS)
+    before, after = sjobs.first_start(spark, str(tmp_path)).orderBy(F.desc("stage")).collect()
+    assert tuple(before) == ("before", True, 0, 0, 0, 0, 0)
+    n, neg = messages.count(), messages.where("is_neg = 1").count()
+    assert tuple(after) == ("after", False, want.count(), n, n, n - neg, neg)
