@@ -273,7 +273,7 @@ def test_weekly_top_negative_products(spark, sf001):
 def test_event_time_lag_equals_python(spark, scale):
     from collections import defaultdict
 
-    from revsense.operators.windows import EVENT_TIME_SLACK_SECONDS, WATERMARK_SECONDS, event_time_lag
+    from revsense.operators.windows import EVENT_TIME_SLACK_SECONDS, FAR_SECONDS, event_time_lag
 
     d = tables_dir(scale)
     scored = msg.valid_messages(spark.read.parquet(f"{d}/review_messages.parquet"), with_text=False)
@@ -288,7 +288,7 @@ def test_event_time_lag_equals_python(spark, scale):
         assert r.messages == len(xs)
         assert r.max_lag_seconds == pytest.approx(xs[-1], abs=1e-3)
         trusted = [x for x in xs if abs(x) <= EVENT_TIME_SLACK_SECONDS]
-        assert r.late == sum(1 for x in trusted if x > WATERMARK_SECONDS)
+        assert r.late == sum(1 for x in trusted if x > FAR_SECONDS)
         assert r.untrusted == len(xs) - len(trusted)
         for p, v in ((0.5, r.median_lag_seconds), (0.95, r.p95_lag_seconds), (0.99, r.p99_lag_seconds)):
             # Fewer rows than the sketch's accuracy: the value is within one rank of the exact one.
