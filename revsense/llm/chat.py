@@ -20,6 +20,8 @@ Turn = tuple[str, str]
 Render = Callable[[Sequence[Turn]], str]
 
 SEGMENT = 32
+# A private character that no template writes; where it is rendered, the text of a turn begins.
+_PROBE = "\ue000"
 # Strings that mark turns here or in other common templates.
 CONTROLS = ("<|", "|>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<s>", "</s>")
 _CONTROL = re.compile("|".join(map(re.escape, CONTROLS)))
@@ -85,12 +87,14 @@ def format_conversations(
     def finish(conv: object, segment: int, turns: list[Turn], known: int) -> dict:
         formatted, spans = turn_spans(render, turns, known)
         loss = []
-        for (role, text), (a, b) in zip(turns[known:], spans, strict=True):
+        begin = len(render(turns[:known])) if known else 0
+        for k, ((role, text), (a, b)) in enumerate(zip(turns[known:], spans, strict=True), known):
             if role == learn:
-                at = formatted.rfind(escape(text), a, b) if text else a
-                if at < 0:
+                at = render([*turns[:k], (role, _PROBE)]).find(_PROBE, begin + a) - begin
+                end = at + len(escape(text))
+                if at < a or end > b or formatted[at:end] != escape(text):
                     raise ValueError("the template changes a text that is to be learned")
-                loss.append({"begin": at, "end": at + len(escape(text))})
+                loss.append({"begin": at, "end": end})
         return {"conv_id": conv, "segment": segment, "formatted": formatted, "loss": loss}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

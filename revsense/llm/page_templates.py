@@ -2,7 +2,7 @@
 
 Tags that occur equally often on each page of a group of same-host pages form
 an equivalence class. A class is valid if its tags occur once and keep their
-order on every page. The gaps between the tags of valid classes are slots. What
+order on every page; of a class that doesn't, the tags that keep their rank do. The gaps between the tags of valid classes are slots. What
 repeats inside a slot is a list; its items are compared in the same way, which
 gives the classes nested in the slot, and so on.
 
@@ -30,8 +30,8 @@ ENOUGH = 3
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title|head\s*/)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*)([^>]*)(?:>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title|head\s*/)(?![\w-])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][a-z0-9-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)"""
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -45,6 +45,8 @@ _APART_NAMES = set(
     " sidebar social sponsor sponsored subscribe toolbar widget cookie-banner cookie-notice main-menu main-nav"
     " nav-menu related-posts share-buttons site-footer site-header site-nav social-links".split()
 )
+# Names of what holds the text itself, whatever else it is called.
+_TEXT_NAMES = set("article content entry post story".split())
 
 
 class _Page:
@@ -85,7 +87,8 @@ class _Page:
                         del open_tags[found:]
                 elif not m[4].endswith("/"):
                     open_tags.append((name, apart, article))
-                    hints = {name} & _APART | _APART_NAMES.intersection(named.split())
+                    names = set(named.split())
+                    hints = {name} & _APART | (set() if names & _TEXT_NAMES else names & _APART_NAMES)
                     apart = apart or bool(hints - {"header"} if article else hints)  # an article's header has its title
                     article = article or name in ("article", "main")
             if name not in _INLINE:
@@ -108,15 +111,17 @@ def template(pages: Sequence[Sequence[str]]) -> set[str]:
     }
     numbers = {pages_with: k for k, pages_with in enumerate(dict.fromkeys(kind.values()))}
     kind = {tag: numbers[pages_with] for tag, pages_with in kind.items()}
-    orders: dict[int, tuple[str, ...]] = {}
-    broken = set()
+    ranks: dict[str, int] = {}
+    moved = set()
     for tags in pages:
-        order = defaultdict(list)
+        reached: Counter[int] = Counter()
         for tag in tags:
             if tag in kind:
-                order[kind[tag]].append(tag)
-        broken |= {k for k, own in order.items() if orders.setdefault(k, tuple(own)) != tuple(own)}
-    return {tag for tag, k in kind.items() if k not in broken}
+                rank = reached[kind[tag]]
+                reached[kind[tag]] += 1
+                if ranks.setdefault(tag, rank) != rank:
+                    moved.add(tag)
+    return kind.keys() - moved
 
 
 def nested_slots(pages: Sequence[Sequence[str]]) -> list[list[int]]:
@@ -143,7 +148,9 @@ def nested_slots(pages: Sequence[Sequence[str]]) -> list[list[int]]:
                 slots[i][at + 1] = slot
             if head is not None:
                 lists[slot, head].append((i, begin, b))
-        todo += [(numbers.setdefault((*key, "item"), len(numbers) + 1), items) for key, items in lists.items()]
+        # What isn't parted any further is a leaf.
+        parted = [(key, items) for key, items in lists.items() if items != regions]
+        todo += [(numbers.setdefault((*key, "item"), len(numbers) + 1), items) for key, items in parted]
     return slots
 
 
@@ -173,7 +180,10 @@ def main_texts(sources: Sequence[str | None]) -> list[str]:
     prefer_article = amount[False, True] >= amount[False, False] or len(pages) < ENOUGH
     results = []
     for page in blocks:
-        kept = [(article, text) for (slot, apart, article), text in page if (slot, apart, article) not in dropped]
+        varied = [i for i, (slot, _) in enumerate(page) if slot not in dropped]
+        # What all pages say between blocks of the text, such as a heading, is part of it.
+        between = range(varied[0], varied[-1]) if varied else ()
+        kept = [(slot[2], text) for i, (slot, text) in enumerate(page) if slot not in dropped or (i in between and not slot[1])]
         inside = prefer_article and any(article for article, _ in kept)
         results.append("\n\n".join(text for article, text in kept if article or not inside))
     return results

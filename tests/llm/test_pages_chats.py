@@ -1,5 +1,8 @@
 """Page templates and chat formatting. Pages and chat turns are made up for the test."""
 
+import random
+import time
+
 import pytest
 
 from revsense.llm import chat, page_templates
@@ -36,6 +39,30 @@ def test_slots_decide_and_names_only_hint():
     assert page_templates.main_texts([page] * 6) == ["Head\n\ntext"] * 6
 
 
+def test_any_order_of_tags_ends():
+    one, two = "<div><h1>Head</h1><p>text one</p></div>", "<div><p>text two</p><h1>Other</h1></div>"
+    assert page_templates.main_texts([one, two]) == ["Head\n\ntext one", "text two\n\nOther"]
+    rng = random.Random(1)
+    begun = time.monotonic()
+    for _ in range(300):
+        tags = [[rng.choice("abcd") for _ in range(rng.randint(0, 12))] for _ in range(rng.randint(1, 6))]
+        slots = page_templates.nested_slots(tags)
+        assert [len(x) for x in slots] == [len(x) + 1 for x in tags]
+    assert time.monotonic() - begun < 20
+
+
+def test_headings_that_all_articles_share_stay():
+    page = lambda i: f"<article><p>lead {i}</p><h2>Introduction</h2><p>text {i}</p></article>"
+    assert page_templates.main_texts([page(i) for i in range(6)]) == [f"lead {i}\n\nIntroduction\n\ntext {i}" for i in range(6)]
+
+
+def test_odd_markup_and_names():
+    assert page_templates.main_texts(["<p>a <svg-icon></svg-icon> b</p><p>c</p>"]) == ["a\n\nb\n\nc"]
+    assert page_templates.main_texts(["<p>x <img alt=\"a > b\" src='>'> y</p>"]) == ["x y"]
+    assert page_templates.main_texts(["<p>x <b title=\"open>y</b></p>"]) == ["x y"]
+    assert page_templates.main_texts(["<div class='content search'><p>found</p></div>"]) == ["found"]
+
+
 def test_items_of_lists_have_slots_of_their_own():
     item = ["li", "b", "/b", "/li"]
     one, two = page_templates.nested_slots([["ul", *item * 2, "/ul"], ["ul", *item * 3, "/ul"]])
@@ -62,6 +89,16 @@ def test_chats_come_back_whole(spark):
     assert counts == {1: 200, 2: 1, None: 1, 3: 2}
 
 
+def test_the_mask_lies_on_the_text_itself(spark):
+    # Made-up answers that equal parts of the marks around them.
+    texts = ["end", "d", ">", "|", "\n", "assistant", "<", "", "d>\n"]
+    turns = [(1, i, "assistant", t) for i, t in enumerate(texts * 5)]
+    given = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    for r in chat.format_conversations(given).collect():
+        begins = [m.start(2) for m in chat._TURN.finditer(r["formatted"])]
+        assert [s["begin"] for s in r["loss"]] == begins
+
+
 def test_each_turn_is_rendered_after_all_before_it(spark):
     numbered = lambda turns: "".join(f"{i} {role}: {text}\n" for i, (role, text) in enumerate(turns))
     forgets = lambda turns: numbered(turns[len(turns) > 40 :])
