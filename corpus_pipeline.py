@@ -19,32 +19,54 @@ from revsense.workspace import new_folder, stage_table
 
 # Documents that share this part of their five-word shingles count as near-duplicates.
 NEAR_PERCENT = 80
+# Rows of ids that are sent to every task at most; larger tables are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows, about 24 MB."""
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    found = _small(stage_table(ids, "dropped-ids"))
+    return docs.join(found, "doc_id", "left_anti").select(*map(_quoted, docs.columns))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier rejects."""
+    """Leave out documents that the quality classifier rejects. A null text is scored like an empty one."""
     model = quality_model(spark, docs, tables_dir)
-    bad = quality.score(docs, model, keep=["doc_id"]).where("score < 0.7").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    scored = quality.score(docs.toDF(*names), model, text=names[docs.columns.index("text")])
+    return scored.where("score >= 0.7").select(*names).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    found = near_duplicates.components(docs, NEAR_PERCENT).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near-duplicates. Texts without words have none."""
+    found = near_duplicates.components(docs, NEAR_PERCENT).where(F.col("doc_id") != F.col("component_id"))
+    return _without(docs, found.select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold passages of benchmark items."""
-    found = contamination.exact_matches(docs, read(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = contamination.exact_matches(docs, read(spark, tables_dir, "benchmark"))
+    return _without(docs, found.select("doc_id").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share of the mix."""
-    times = mixing.mix(docs).where("times > 0").select("doc_id", "times")
-    taken = docs.join(times, "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select(*docs.columns)
+    """Repeat or leave out documents so that each source gets its share of the mix.
+
+    Of several rows with one ``doc_id``, all are taken as often as the first.
+    """
+    taken = mixing.mix(docs).groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("copy")
+    taken = _small(stage_table(taken, "repetitions")).select("doc_id", copies).alias("taken")
+    rows = docs.alias("docs").join(taken, F.col("docs.doc_id") == F.col("taken.doc_id"))
+    return rows.select("docs.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
