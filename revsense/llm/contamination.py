@@ -17,6 +17,8 @@ from revsense.workspace import stage_table
 PHRASE_WORDS = 10
 # Document ids are broadcast up to this number, about 16 MB; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+# The same number of phrases is broadcast; beyond it, the postings of a word are cut into so many parts.
+TERM_PARTS = 32
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -90,12 +92,21 @@ def rarest_terms(docs: DataFrame, wanted: DataFrame, exact: bool = True) -> Data
     )
 
 
+def _join_phrases(index: DataFrame, rare: DataFrame) -> DataFrame:
+    """The postings of each phrase's rarest word, without putting a frequent word's into one task."""
+    if rare.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        return index.join(F.broadcast(rare), "term")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1)))
+    index = index.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(TERM_PARTS)))
+    return index.join(rare.withColumn("part", parts), ["term", "part"]).drop("part")
+
+
 def _candidates(docs: DataFrame, wanted: DataFrame, slack: int = 0, exact: bool = True) -> DataFrame:
     """``phrase_id``, ``doc_id`` and ``start`` wherever the two rarest words stand as in the phrase."""
     rare = stage_table(rarest_terms(docs, wanted, exact), "rarest-terms")
     needed = rare.select("term").union(rare.select("next_term")).distinct()
     index = stage_table(postings(docs).join(needed, "term"), "postings")
-    first = rare.join(index.withColumnRenamed("place", "found"), "term").select(
+    first = _join_phrases(index.withColumnRenamed("place", "found"), rare).select(
         "phrase_id", "doc_id", (F.col("found") - F.col("place")).alias("start"), "next_term", "next_place"
     )
     if slack:
