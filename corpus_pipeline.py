@@ -38,11 +38,13 @@ def _quoted(name: str) -> str:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier rejects. A null text is scored like an empty one."""
-    model = quality_model(spark, docs, tables_dir)
-    names = [f"c{i}" for i in range(len(docs.columns))]
-    scored = quality.score(docs.toDF(*names), model, text=names[docs.columns.index("text")])
-    return scored.where("score >= 0.7").select(*names).toDF(*docs.columns)
+    """Leave out documents that the quality classifier rejects.
+
+    A null text is scored like an empty one; of several rows with one
+    ``doc_id``, a rejected one rejects all.
+    """
+    scored = quality.score(docs, quality_model(spark, docs, tables_dir), keep=["doc_id"])
+    return _without(docs, scored.where("score < 0.7").select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
