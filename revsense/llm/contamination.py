@@ -65,6 +65,15 @@ def postings(docs: DataFrame) -> DataFrame:
     )
 
 
+def _join_terms(index: DataFrame, few: DataFrame) -> DataFrame:
+    """Join postings with a table of terms or phrases, without putting a frequent word's into one task."""
+    if few.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        return index.join(F.broadcast(few), "term")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1)))
+    index = index.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(TERM_PARTS)))
+    return index.join(few.withColumn("part", parts), ["term", "part"]).drop("part")
+
+
 def rarest_terms(docs: DataFrame, wanted: DataFrame, exact: bool = True) -> DataFrame:
     """For each phrase, its rarest and second rarest word in the documents, with their places.
 
@@ -75,7 +84,7 @@ def rarest_terms(docs: DataFrame, wanted: DataFrame, exact: bool = True) -> Data
     terms = wanted.select("phrase_id", "phrase").distinct()
     terms = terms.select("phrase_id", F.size("phrase").alias("n"), F.posexplode("phrase").alias("place", "word"))
     terms = terms.select("phrase_id", "n", "place", F.xxhash64(F.lower("word")).alias("term"))
-    counts = postings(docs).select("term").join(terms.select("term").distinct(), "term").groupBy("term").count()
+    counts = _join_terms(postings(docs).drop("place"), terms.select("term").distinct()).groupBy("term").count()
     ranked = (
         terms.join(counts, "term")
         .groupBy("phrase_id", "n")
@@ -92,21 +101,12 @@ def rarest_terms(docs: DataFrame, wanted: DataFrame, exact: bool = True) -> Data
     )
 
 
-def _join_phrases(index: DataFrame, rare: DataFrame) -> DataFrame:
-    """The postings of each phrase's rarest word, without putting a frequent word's into one task."""
-    if rare.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        return index.join(F.broadcast(rare), "term")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1)))
-    index = index.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(TERM_PARTS)))
-    return index.join(rare.withColumn("part", parts), ["term", "part"]).drop("part")
-
-
 def _candidates(docs: DataFrame, wanted: DataFrame, slack: int = 0, exact: bool = True) -> DataFrame:
     """``phrase_id``, ``doc_id`` and ``start`` wherever the two rarest words stand as in the phrase."""
     rare = stage_table(rarest_terms(docs, wanted, exact), "rarest-terms")
     needed = rare.select("term").union(rare.select("next_term")).distinct()
-    index = stage_table(postings(docs).join(needed, "term"), "postings")
-    first = _join_phrases(index.withColumnRenamed("place", "found"), rare).select(
+    index = stage_table(_join_terms(postings(docs), needed), "postings")
+    first = _join_terms(index.withColumnRenamed("place", "found"), rare).select(
         "phrase_id", "doc_id", (F.col("found") - F.col("place")).alias("start"), "next_term", "next_place"
     )
     if slack:
