@@ -8,6 +8,7 @@ block is cut at white space and its parts are pooled by the caller.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
@@ -45,13 +46,24 @@ def add_columns(
         schema.add(f"a{i}", field.dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = arrays = None
         for batch in batches:
             arrays = [*batch.columns[:-1], *compute(batch.column(batch.num_columns - 1))]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+        del batch, arrays
+        release_memory()
 
     return source.mapInArrow(run, schema).toDF(*names, *added.names)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task, as its Python worker lives on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def flat_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each begins, with the end of the last. Null: empty."""
     if column.null_count:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revsense.llm.texts import byte_codes, flat_texts, run_hashes
+from revsense.llm.texts import byte_codes, flat_texts, release_memory, run_hashes
 
 END = 0
 CACHED_WORDS = 1 << 20
@@ -49,7 +49,7 @@ class WordEncoder:
         self.special = [str(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         # Known pieces by ascending hash: where their ids begin, how many they are, and how often slices had them.
         self.names = np.zeros(0, np.uint64)
-        self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        self.starts, self.sizes, self.uses = (np.zeros(0, np.int32) for _ in range(3))
         self.ids = np.zeros(0, np.int32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +68,7 @@ class WordEncoder:
         self.names, sizes, starts = self.names[kept], self.sizes[kept], self.starts[kept]
         ends = np.cumsum(sizes)
         self.ids = self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)]
-        self.starts, self.sizes, self.uses = ends - sizes, sizes, np.zeros(len(kept), np.int64)
+        self.starts, self.sizes, self.uses = (ends - sizes).astype(np.int32), sizes, np.zeros(len(kept), np.int32)
 
     def _learn(self, names: np.ndarray, pieces: list[str], spaced: np.ndarray) -> None:
         """Keep the ids of new pieces; those ``spaced`` stand after a space.
@@ -181,6 +181,7 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
                     names=["doc_id", "shard", "first", "n_tokens", "tokens"],
                 )
                 before += int(ends[-1])
+        release_memory()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.select("doc_id", F.col("text").cast("string").alias("text"))
