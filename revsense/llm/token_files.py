@@ -25,7 +25,7 @@ from revsense.llm.texts import byte_codes, flat_texts, release_memory, run_hashe
 
 END = 0
 CACHED_WORDS = 1 << 20
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1000
 ROW_GROUP_MB = 32
 _SPACE = r"[\x09-\x0D\x{85}\p{Z}]"
