@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from revsense.llm.components import connected
-from revsense.llm.texts import NOT_SPACE, add_columns, byte_codes, lower_ascii, mixed, word_groups
+from revsense.llm.texts import NOT_SPACE, add_columns, byte_codes, lower_ascii, mixed, short_batches, word_groups
 from revsense.workspace import stage_table
 
 SHINGLE = 5
@@ -190,7 +190,8 @@ def components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     nothing. ``docs`` needs doc_id and text; other columns are ignored.
     """
     schema = StructType().add("n", LongType()).add("name", BinaryType()).add("values", ArrayType(LongType()))
-    sketches = stage_table(add_columns(docs, "text", schema, _sketches, keep=["doc_id"]), "sketches")
+    with short_batches(docs.sparkSession):
+        sketches = stage_table(add_columns(docs, "text", schema, _sketches, keep=["doc_id"]), "sketches")
     distinct = sketches.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("id"))
     distinct = stage_table(distinct, "distinct-sets")
     firsts = sketches.join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
@@ -203,7 +204,9 @@ def components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     full = StructType().add("values", ArrayType(LongType()))
     sets = add_columns(texts, "text", full, lambda column: [_lists(shingle_sets(column))], keep=["doc_id"])
     sets = sets.select(F.col("doc_id").alias("id"), F.size("values").cast("long").alias("n"), "values")
-    found = _links(stage_table(sets, "shingle-sets"), percent)
+    with short_batches(docs.sparkSession):
+        sets = stage_table(sets, "shingle-sets")
+    found = _links(sets, percent)
     named = distinct.join(found, "id", "left").select("name", F.coalesce("component", "id").alias("component_id"))
     return sketches.join(named, "name", "left").select(
         "doc_id",

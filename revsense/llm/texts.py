@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK = 1 << 20
+# Rows of whole texts that Spark sends to Python at once inside ``short_batches``.
+BATCH_ROWS = 1000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -56,6 +59,18 @@ def add_columns(
     return source.mapInArrow(run, schema).toDF(*names, *added.names)
 
 
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Whole texts are long rows, so fewer of them are sent to Python at once while this lasts."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system at the end of a task, as its Python worker lives on."""
     pa.default_memory_pool().release_unused()

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import chain, pairwise
 from string import punctuation
 
@@ -21,12 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revsense.llm.texts import byte_codes, flat_texts, release_memory, run_hashes
+from revsense.llm.texts import byte_codes, flat_texts, release_memory, run_hashes, short_batches
 
 END = 0
 CACHED_WORDS = 1 << 20
 SLICE_BYTES = 1 << 20
-BATCH_ROWS = 1000
 ROW_GROUP_MB = 32
 _SPACE = r"[\x09-\x0D\x{85}\p{Z}]"
 _MANY_SPACES = f"{_SPACE}{{3}}|{_SPACE}{{2}}$"
@@ -194,22 +192,10 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
     writer = encoded.write.mode("errorifexists").option("parquet.writer.version", "v2")
     writer = writer.option("parquet.block.size", ROW_GROUP_MB << 20).option("parquet.enable.dictionary", "false")
     writer = writer.option("parquet.enable.dictionary#tokens.list.element", "true")
-    with _short_batches(spark):
+    with short_batches(spark):
         writer.parquet(folder)
 
 
-@contextmanager
-def _short_batches(spark: SparkSession) -> Iterator[None]:
-    """Whole texts are long rows, so fewer of them are sent to Python at once while this lasts."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 _encoders: dict[int, WordEncoder] = {}
 
 
