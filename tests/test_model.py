@@ -54,7 +54,7 @@ def test_train_save_load_predict(spark, sf001):
     with pytest.raises(mdl.ModelNotFound):
         mdl.load(root + "-absent")
     model = mdl.load(root)
-    split, _ = model_jobs._labelled_split(spark, sf001)
+    split, _ = model_jobs.labelled_split(spark, sf001)
     test = split.where(~F.col("is_train"))
     a = {(r.text, r.prediction) for r in mdl.predict(model, test, "text").collect()}
     # Saving again adds a newer version; loading takes it and predicts the same.
